@@ -20,7 +20,10 @@ MENTION_PATTERN = "(?:^|[^\\p{L}\\p{Nd}_])@(" + WORD + "+)"
 
 # Embedded poll link: the viewer path, then a guid of 8-4-4-4-12 lower-case hex digits,
 # each group after the first optionally preceded by '-'.
-POLL_LINK_PATTERN = (r"/p/poll\.aspx\?PollId=([0-9a-f]{8})-?([0-9a-f]{4})-?([0-9a-f]{4})-?([0-9a-f]{4})-?([0-9a-f]{12})")
+POLL_LINK_PATTERN = r"/p/poll\.aspx\?PollId=([0-9a-f]{8}-?[0-9a-f]{4}-?[0-9a-f]{4}-?[0-9a-f]{4}-?[0-9a-f]{12})"
+
+# White space squeezed by the clean-up: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = r"[ \t\n\x0B\f\r]+"
 
 # Entities decoded by the sanitizer, in decoding order: '&amp;' comes last, so '&amp;lt;'
 # becomes '&lt;' and every entity is decoded exactly once.
@@ -37,7 +40,7 @@ def clean_text(c: str | Column) -> Column:
     t = F.regexp_replace(t, r"(?s)<[^>]*>", "")
     for ent, ch in ENTITIES:
         t = F.regexp_replace(t, ent, ch)
-    t = F.regexp_replace(t, r"\s+", " ")
+    t = F.regexp_replace(t, WHITE_SPACE, " ")
     return F.trim(t)
 
 
@@ -53,6 +56,11 @@ def mentions(c: str | Column) -> Column:
 
 def poll_links(c: str | Column) -> Column:
     """Array of linked poll ids in canonical 8-4-4-4-12 form, one entry per link occurrence."""
-    parts = [F.regexp_extract_all(_col(c), F.lit(POLL_LINK_PATTERN), i) for i in range(1, 6)]
-    zipped = F.arrays_zip(*parts)
-    return F.transform(zipped, lambda z: F.concat_ws("-", *[z[str(i)] for i in range(5)]))
+    found = F.regexp_extract_all(_col(c), F.lit(POLL_LINK_PATTERN), 1)
+
+    def canonical(x: Column) -> Column:
+        h = F.regexp_replace(x, "-", "")
+        return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
+                           F.substring(h, 17, 4), F.substring(h, 21, 12))
+
+    return F.transform(found, canonical)
