@@ -8,6 +8,7 @@ as views under their names); the test suite checks each job against them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voxtally.operators import tally
 from voxtally.session import run_folder
@@ -107,8 +108,10 @@ def recount_answer_tallies(spark: SparkSession, tables_dir: str, out_dir: str |
     """Recount every answer's stored vote_count and write the answers table as a new version."""
     t = Tables(spark, tables_dir)
     out_dir = out_dir or run_folder(spark, "recount_answer_tallies")
-    path = write_table(tally.recount_answers(t.poll_answers, t.poll_votes), table_path(f"{out_dir}/tables", "poll_answers"))
-    return spark.read.parquet(path)
+    # The table keeps its declared int tally; the report widens it.
+    recounted = tally.recount_answers(t.poll_answers, t.poll_votes).withColumn("vote_count", F.col("vote_count").cast("int"))
+    path = write_table(recounted, table_path(f"{out_dir}/tables", "poll_answers"))
+    return spark.read.parquet(path).withColumn("vote_count", F.col("vote_count").cast("bigint"))
 
 
 RECOUNT_ANSWER_TALLIES_SQL = """
