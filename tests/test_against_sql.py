@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import assert_same, data_dir, duck
-from voxtally.plans import access, changes, documents, listing, polls, scoring, tallies, votelog
+from voxtally.plans import access, changes, community, documents, listing, polls, scoring, tallies, votelog
 
 
 def _cases(module):
@@ -14,7 +14,7 @@ def _cases(module):
     return out
 
 
-CASES = [c for m in (tallies, polls, access, scoring, listing, documents, votelog, changes) for c in _cases(m)]
+CASES = [c for m in (tallies, polls, access, scoring, listing, documents, votelog, changes, community) for c in _cases(m)]
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
