@@ -249,3 +249,9 @@ select poll_id, answer_id, voting_end_utc, final_count, poll_total,
   case when poll_total = 0 then 0 else floor((final_count::double / poll_total::double) * 100.0) end::bigint as percent
 from t
 """
+
+LIVE_TALLIES_SQL = "with " + VOTE_LOG_SQL + """
+select a.answer_id, a.poll_id, count(v.poll_id) as vote_count
+from poll_answers a left join newv v on v.poll_id = a.poll_id and v.answer_id = a.answer_id
+group by a.answer_id, a.poll_id
+"""
