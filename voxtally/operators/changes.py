@@ -209,3 +209,68 @@ def merge_users(polls: DataFrame, answers: DataFrame, votes: DataFrame, user_map
             else F.when(F.col("_new").isNotNull(), F.lit(False)).otherwise(F.col("is_indexed")).alias("is_indexed")
             if c == "is_indexed" else F.col(c) for c in polls.columns]
     return pj.select(*cols), recount_answers(answers, new_votes), new_votes
+
+
+def fresh_answer_id(edit_id: F.Column, position: F.Column) -> F.Column:
+    """A stable lower-case 8-4-4-4-12 id for an answer created by element ``position`` of an edit."""
+    h = F.sha2(F.concat_ws(":", F.lit("answer-create"), edit_id.cast("string"), position.cast("string")), 256)
+    return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
+                       F.substring(h, 17, 4), F.substring(h, 21, 12))
+
+
+def apply_answer_edits(polls: DataFrame, answers: DataFrame, votes: DataFrame, edits: DataFrame, groups: DataFrame,
+                       grants: DataFrame):
+    """Make each poll's answers equal the desired set of its last fully valid answer edit.
+
+    An answer list is the editor's whole desired set, so the last edit of a
+    poll (by submitted_utc, then edit_id) that passes the answer rules --
+    existing poll and group, editor is the author or a moderator, every
+    element named and either 'NEW' or a stored id of the poll -- supersedes
+    earlier ones.  Its diff creates answers ('NEW', zero votes, a stable new
+    id), renames stored ones and deletes the stored answers it leaves out,
+    with their votes.  Tallies are recounted; edited polls get
+    last_updated_utc = the edit's submitted_utc.
+
+    Returns (polls, answers, votes, report (edit_id, poll_id, answer_id, op, name, votes_removed)).
+    """
+    submitted = edits.filter(F.col("poll_id").isNotNull() & F.col("answers").isNotNull())
+    p = polls.select("poll_id", F.col("group_id").alias("_group"), F.col("author_user_id").alias("_author"))
+    g = groups.select(F.col("group_id").alias("_group"), F.lit(True).alias("_group_ok"))
+    mods = user_grants(grants, MODERATE).select(F.col("group_id").alias("_group"),
+                                                 F.col("user_id").alias("actor_user_id"), F.lit(True).alias("_mod"))
+    allowed = (submitted.join(p, "poll_id").join(g, "_group").join(mods, ["_group", "actor_user_id"], "left")
+               .filter((F.col("actor_user_id") == F.col("_author")) | F.col("_mod").isNotNull())
+               .select("edit_id", "poll_id", "submitted_utc"))
+    diff = answer_changeset(submitted, answers)
+    bad = (diff.filter((F.col("op") == "unknown")
+                       | ((F.col("op") != "delete") & (F.col("name").isNull() | (F.col("name") == ""))))
+           .select("edit_id"))
+    chosen = (allowed.join(bad, "edit_id", "left_anti")
+              .groupBy("poll_id").agg(F.max_by(F.struct("edit_id", "submitted_utc"),
+                                               F.struct("submitted_utc", "edit_id")).alias("_e"))
+              .select("poll_id", F.col("_e.edit_id").alias("edit_id"), F.col("_e.submitted_utc").alias("submitted_utc")))
+    plan = diff.join(chosen.select("edit_id"), "edit_id", "left_semi")
+    creates = (plan.filter(F.col("op") == "create")
+               .select("poll_id", fresh_answer_id(F.col("edit_id"), F.col("position")).alias("answer_id"), "name",
+                       F.lit(0).cast("bigint").alias("vote_count")))
+    renames = plan.filter(F.col("op") == "update").select("answer_id", F.col("name").alias("_new_name"))
+    deletes = plan.filter(F.col("op") == "delete").select("poll_id", "answer_id")
+    kept_votes = votes.join(deletes, ["poll_id", "answer_id"], "left_anti")
+    removed = count_votes(votes.join(deletes, ["poll_id", "answer_id"], "left_semi"))
+    kept_answers = (answers.join(deletes.select("answer_id"), "answer_id", "left_anti")
+                    .join(renames, "answer_id", "left")
+                    .withColumn("name", F.coalesce("_new_name", "name")).drop("_new_name"))
+    new_answers = recount_answers(kept_answers.unionByName(creates.withColumn("vote_count", F.col("vote_count")
+                                                                              .cast("int"))), kept_votes)
+    touched = chosen.select("poll_id", "submitted_utc").withColumn("_hit", F.lit(True))
+    cols = [F.when(F.col("_hit"), F.col("submitted_utc")).otherwise(F.col("last_updated_utc")).alias("last_updated_utc")
+            if c == "last_updated_utc" else F.col(c) for c in polls.columns]
+    new_polls = polls.join(touched, "poll_id", "left").select(*cols)
+    report = (plan.withColumn("answer_id", F.when(F.col("op") == "create",
+                                                  fresh_answer_id(F.col("edit_id"), F.col("position")))
+                              .otherwise(F.col("answer_id")))
+              .join(removed, ["poll_id", "answer_id"], "left")
+              .select("edit_id", "poll_id", "answer_id", "op", "name",
+                      F.when(F.col("op") == "delete", F.coalesce("vote_count", F.lit(0)))
+                      .otherwise(F.lit(0)).cast("bigint").alias("votes_removed")))
+    return new_polls, new_answers, kept_votes, report

@@ -182,3 +182,11 @@ def merge_vote_conflicts(spark: SparkSession, tables_dir: str, user_map: DataFra
     """Polls where both an old account and the account it merges into have voted."""
     t = Tables(spark, tables_dir)
     return changes.merge_conflicts(t.poll_votes, user_map)
+
+
+def apply_answer_edits(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply each poll's last fully valid answer edit: creates, renames and deletes with their votes."""
+    t = Tables(spark, tables_dir)
+    p, a, v, report = changes.apply_answer_edits(t.polls, t.poll_answers, t.poll_votes, t.poll_edits,
+                                                 t.community_groups, t.permission_grants)
+    return _commit(out_dir or run_folder(spark, "apply_answer_edits"), p, a, v, report, "answer_changes")

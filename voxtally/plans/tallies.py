@@ -134,3 +134,32 @@ with c as (
   group by a.answer_id, a.poll_id, a.vote_count)
 select answer_id, poll_id, stored, recounted, stored - recounted as drift from c where stored <> recounted
 """
+
+
+def masked_answer_shares(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Result-bar percentages over the counts a viewer is shown: all zero while a poll hides its results."""
+    t = Tables(spark, tables_dir)
+    shown = (tally.masked_counts(tally.vote_counts(t.poll_answers, t.poll_votes), t.polls, as_of)
+             .select("answer_id", "poll_id", F.col("shown_count").alias("vote_count")))
+    return (tally.answer_shares(shown, t.polls)
+            .select("answer_id", "poll_id", F.col("vote_count").alias("shown_count"),
+                    F.col("poll_total").alias("shown_total"), "percent", "bar_width"))
+
+
+MASKED_ANSWER_SHARES_SQL = """
+with c as (
+  select a.answer_id, a.poll_id, count(v.poll_id) as n
+  from poll_answers a left join poll_votes v on v.poll_id = a.poll_id and v.answer_id = a.answer_id
+  group by a.answer_id, a.poll_id),
+s as (
+  select c.answer_id, c.poll_id,
+    case when coalesce(p.hide_results, false) and p.voting_end_utc is not null
+              and p.voting_end_utc > timestamptz '2026-05-01 00:00:00+00' then 0 else c.n end as shown_count
+  from c join polls p on p.poll_id = c.poll_id),
+t as (select *, sum(shown_count) over (partition by poll_id)::bigint as shown_total from s)
+select answer_id, poll_id, shown_count, shown_total,
+  case when shown_total = 0 then 0 else floor((shown_count::double / shown_total::double) * 100.0) end::bigint as percent,
+  greatest(1, case when shown_total = 0 then 0
+                   else floor((shown_count::double / shown_total::double) * 100.0) end)::bigint as bar_width
+from t
+"""

@@ -3,139 +3,36 @@
 Landed vote-action files are read as a file stream with the declared schema.
 Each micro-batch is validated against the static tables (stream-static
 joins), so rejected actions never enter a user's sequence; they go to a
-quarantine file sink with their reason.  Accepted actions are grouped by
-(poll_id, user_id) into ``applyInPandasWithState``: the state of a key is
-its accepted history, so a late action (one that arrives after later actions
-of the same key) is slotted into place and the ops from that point on are
-recomputed, and a retried copy (same action_id) is ignored.  Ops therefore
-follow action order, never arrival order, and the final rows equal the
-batch change feed.
+quarantine file sink with their reason.  Accepted actions feed a streaming
+aggregation keyed by (poll_id, user_id) whose state is the key's accepted
+history (``collect_list`` in update mode, kept by Spark's state store, JVM
+side).  Every micro-batch therefore sees, for each key it touched, the
+key's whole history, including a late action that arrived after later
+actions of the key; ``foreachBatch`` runs the batch change-feed operator over
+exactly those keys.  Retried copies (same action, same row) collapse with
+``array_distinct``.  Ops follow action order, never arrival order, and the
+final rows equal the batch change feed.
 
 Each micro-batch appends *revisions* keyed by its batch id: the recomputed
-change rows and one summary row per touched key.  A replayed micro-batch
-(after a crash) overwrites only its own batch partition with identical rows,
-and the state store restores the state of the previous batch, so restarts
-neither lose nor repeat work.  The current tables are the latest revision
-per key: the change feed per action_id, the key summaries per (poll, user);
-the score queue, story times and live tallies are roll-ups of the summaries.
+change rows of the touched keys and one summary row per touched key.  A
+replayed micro-batch (after a crash) restores the aggregation state of the
+previous batch and overwrites only its own batch partition with identical
+rows, so restarts neither lose nor repeat work.  The current tables are the
+latest revision per key: the change feed per action_id, the key summaries
+per (poll, user); the score queue, story times and live tallies are roll-ups
+of the summaries.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from voxtally.operators import tally
-from voxtally.operators.votelog import validate_actions
+from voxtally.operators.votelog import validate_actions, vote_changes
 from voxtally.sources.tables import SCHEMAS, Tables
 
-OUTPUT_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType()),
-    T.StructField("poll_id", T.StringType()),
-    T.StructField("user_id", T.LongType()),
-    T.StructField("action_id", T.LongType()),
-    T.StructField("action_utc", T.TimestampType()),
-    T.StructField("op", T.StringType()),
-    T.StructField("old_answer_id", T.StringType()),
-    T.StructField("new_answer_id", T.StringType()),
-    T.StructField("creates", T.LongType()),
-    T.StructField("last_create_utc", T.TimestampType()),
-    T.StructField("changes", T.LongType()),
-    T.StructField("last_change_utc", T.TimestampType()),
-    T.StructField("start_answer_id", T.StringType()),
-    T.StructField("final_answer_id", T.StringType()),
-])
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("start_answer_id", T.StringType()),
-    T.StructField("action_ids", T.ArrayType(T.LongType())),
-    T.StructField("action_micros", T.ArrayType(T.LongType())),
-    T.StructField("is_vote", T.ArrayType(T.BooleanType())),
-    T.StructField("answer_ids", T.ArrayType(T.StringType())),
-])
-
-_OUT_COLS = OUTPUT_SCHEMA.fieldNames()
-
-# The fold runs in Python workers; ship this module's code with the function so
-# executors need only pandas and numpy, not this package on their path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _fold_key(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge the new accepted actions of one (poll, user) into its history and emit the revised rows."""
-    poll_id, user_id = key
-    if state.exists:
-        start, ids, micros, votes, answers = state.get
-        ids, micros, votes, answers = list(ids), list(micros), list(votes), list(answers)
-    else:
-        start, ids, micros, votes, answers = None, [], [], [], []
-    known = set(ids)
-    first_new = None
-    for pdf in batches:
-        if not state.exists and start is None and len(pdf) and pdf["start_answer_id"].notna().any():
-            start = pdf["start_answer_id"].dropna().iloc[0]
-        utc = pdf["action_utc"].astype("datetime64[us]").astype(np.int64)
-        for aid, us, act, ans in zip(pdf["action_id"], utc, pdf["action"], pdf["answer_id"]):
-            aid = int(aid)
-            if aid in known:
-                continue
-            known.add(aid)
-            ids.append(aid)
-            micros.append(int(us))
-            votes.append(act == "vote")
-            answers.append(None if pd.isna(ans) else ans)
-            first_new = (int(us), aid) if first_new is None else min(first_new, (int(us), aid))
-    if first_new is None:
-        return
-    order = sorted(range(len(ids)), key=lambda i: (micros[i], ids[i]))
-    ids = [ids[i] for i in order]
-    micros = [micros[i] for i in order]
-    votes = [votes[i] for i in order]
-    answers = [answers[i] for i in order]
-    state.update((start, ids, micros, votes, answers))
-
-    rows = []
-    cur = start
-    creates = changes = 0
-    last_create = last_change = None
-    for aid, us, is_vote, ans in zip(ids, micros, votes, answers):
-        if is_vote:
-            op = "create" if cur is None else ("noop" if cur == ans else "update")
-            new = ans
-        else:
-            op = "delete" if cur is not None else "noop"
-            new = None
-        if (us, aid) >= first_new:
-            rows.append(("change", poll_id, user_id, aid, us, op, cur, new))
-        if op != "noop":
-            changes += 1
-            last_change = us
-            if op == "create":
-                creates += 1
-                last_create = us
-        cur = new
-    out = pd.DataFrame(rows, columns=["kind", "poll_id", "user_id", "action_id", "action_utc", "op", "old_answer_id",
-                                      "new_answer_id"])
-    summary = pd.DataFrame([("key", poll_id, user_id, creates, last_create, changes, last_change, start, cur)],
-                           columns=["kind", "poll_id", "user_id", "creates", "last_create_utc", "changes",
-                                    "last_change_utc", "start_answer_id", "final_answer_id"])
-    out = pd.concat([out, summary], ignore_index=True)
-    for c in ("action_utc", "last_create_utc", "last_change_utc"):
-        out[c] = pd.to_datetime(out[c].astype("float64"), unit="us")
-    for c in ("action_id", "creates", "changes", "user_id"):
-        out[c] = out[c].astype("Int64")
-    yield out[_OUT_COLS]
-
-
 def action_stream(spark: SparkSession, source_dir: str, pattern: str = "vote_actions*.parquet",
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed vote-action files as a stream, read with the declared schema, oldest file first."""
@@ -165,22 +62,41 @@ class VoteStream:
         return validate_actions(stream, t.polls, t.poll_answers, t.community_groups, t.site_users,
                                 t.permission_grants)
 
-    def _write_revisions(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id", "kind").parquet(f"{self.out_dir}/revisions"))
+    def _fold_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Recompute the change feed of the keys touched by this micro-batch and append it as revisions."""
+        rows = (batch.select("poll_id", "user_id", "start_answer_id", F.explode(F.array_distinct("history")).alias("h"))
+                .select("poll_id", "user_id", "start_answer_id", "h.*"))
+        start = rows.filter(F.col("start_answer_id").isNotNull()).select(
+            "poll_id", "user_id", F.col("start_answer_id").alias("answer_id")).distinct()
+        changes = vote_changes(rows.drop("start_answer_id"), start).persist()
+        order = F.struct("action_utc", "action_id")
+        effective = F.col("op") != "noop"
+        summaries = (changes.join(start.withColumnRenamed("answer_id", "start_answer_id"), ["poll_id", "user_id"], "left")
+                     .groupBy("poll_id", "user_id").agg(
+                         F.count(F.when(F.col("op") == "create", 1)).alias("creates"),
+                         F.max(F.when(F.col("op") == "create", F.col("action_utc"))).alias("last_create_utc"),
+                         F.count(F.when(effective, 1)).alias("changes"),
+                         F.max(F.when(effective, F.col("action_utc"))).alias("last_change_utc"),
+                         F.first("start_answer_id").alias("start_answer_id"),
+                         F.max_by("new_answer_id", order).alias("final_answer_id")))
+        tag = F.lit(batch_id).cast("bigint")
+        out = f"{self.out_dir}/revisions"
+        for kind, df in (("change", changes.drop("group_id")), ("key", summaries)):
+            (df.withColumn("batch_id", tag).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(f"{out}/{kind}"))
+        changes.unpersist()
 
     def start(self, available_now: bool = True) -> list[StreamingQuery]:
         """Start the fold query and the quarantine query."""
         validated = self._validated()
         start = self.tables.poll_votes.select("poll_id", "user_id", F.col("answer_id").alias("start_answer_id"))
-        accepted = (validated.filter(F.col("reject_reason").isNull())
-                    .select("action_id", "action_utc", "poll_id", "user_id", "answer_id", "action")
-                    .join(start, ["poll_id", "user_id"], "left"))
-        folded = accepted.groupBy("poll_id", "user_id").applyInPandasWithState(
-            _fold_key, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        history = (validated.filter(F.col("reject_reason").isNull())
+                   .join(start, ["poll_id", "user_id"], "left")
+                   .groupBy("poll_id", "user_id")
+                   .agg(F.collect_list(F.struct("action_id", "action_utc", "answer_id", "action")).alias("history"),
+                        F.max("start_answer_id").alias("start_answer_id")))
         trig = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
-        fold_q = (folded.writeStream.foreachBatch(self._write_revisions)
+        fold_q = (history.writeStream.outputMode("update").foreachBatch(self._fold_batch)
                   .option("checkpointLocation", f"{self.out_dir}/checkpoints/fold").trigger(**trig).start())
         rejected = validated.filter(F.col("reject_reason").isNotNull()).select(
             "action_id", "action_utc", "received_utc", "poll_id", "user_id", "answer_id", "action", "reject_reason")
@@ -197,7 +113,7 @@ class VoteStream:
     # Current tables: the latest revision per key.
 
     def _revisions(self, kind: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.out_dir}/revisions").filter(F.col("kind") == kind)
+        return self.spark.read.parquet(f"{self.out_dir}/revisions/{kind}")
 
     def changes(self) -> DataFrame:
         """The change feed: the latest revision of every accepted action."""
