@@ -6,6 +6,8 @@ they run inside whole-stage code generation over whole texts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -64,3 +66,10 @@ def poll_links(c: str | Column) -> Column:
                            F.substring(h, 17, 4), F.substring(h, 21, 12))
 
     return F.transform(found, canonical)
+
+
+def rendered(c: str | Column, target: str, renderers: dict[str, Callable[[Column], Column]]) -> Column:
+    """Text as shown on ``target``: its renderer's rewrite, or the stored text for 'raw' and unknown targets."""
+    if target == "raw" or target not in renderers:
+        return _col(c)
+    return renderers[target](_col(c))

@@ -24,6 +24,8 @@ round is checkpointed, so lineage stays one round long.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -95,13 +97,18 @@ def _validate(df: DataFrame, groups: DataFrame, grants: DataFrame) -> DataFrame:
     return j.withColumn("reject_reason", reason).drop("_group_ok", "can_read", "can_moderate")
 
 
-def apply_edits(edits: DataFrame, polls: DataFrame, groups: DataFrame, users: DataFrame, grants: DataFrame):
+def apply_edits(edits: DataFrame, polls: DataFrame, groups: DataFrame, users: DataFrame, grants: DataFrame,
+                before_hooks: Sequence[Callable[[DataFrame], DataFrame]] = ()):
     """Validate and apply poll edits in order. Returns (results, new_polls).
 
     ``results`` has one row per edit (rejected ones carry only edit_id and
     reject_reason); ``new_polls`` is the polls table after every accepted
-    edit, with the created polls appended.
+    edit, with the created polls appended.  ``before_hooks`` are transforms of
+    the submitted edits (same columns) run before validation, for example to
+    rewrite names or defaults the way a site's plug-ins would.
     """
+    for hook in before_hooks:
+        edits = hook(edits)
     o = polls.select("poll_id", F.col("name").alias("_o_name"), F.col("description").alias("_o_desc"),
                      F.col("group_id").alias("_o_group"), F.col("author_user_id").alias("_o_author"),
                      F.col("hide_results").alias("_o_hide"), F.col("voting_end_utc").alias("_o_end"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from voxtally.sources.sinks import write_table, write_tables_together
 from voxtally.sources.tables import Tables
 
 
-def apply_poll_edits(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def apply_poll_edits(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                     before_hooks: Sequence[Callable[[DataFrame], DataFrame]] = ()) -> DataFrame:
     """Apply every poll edit in submission order; returns one outcome row per edit.
 
     Writes, as one committed change set, the new polls table and the
@@ -20,7 +23,8 @@ def apply_poll_edits(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """
     t = Tables(spark, tables_dir)
     out_dir = out_dir or run_folder(spark, "apply_poll_edits")
-    results, new_polls = apply_edits(t.poll_edits, t.polls, t.community_groups, t.site_users, t.permission_grants)
+    results, new_polls = apply_edits(t.poll_edits, t.polls, t.community_groups, t.site_users, t.permission_grants,
+                                     before_hooks)
     results = spark.read.parquet(write_table(results, f"{out_dir}/edit_outcomes"))
     rejected = t.poll_edits.join(results.filter(F.col("reject_reason").isNotNull())
                                  .select("edit_id", "reject_reason"), "edit_id")

@@ -5,24 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voxtally.functions.scoring import DEFAULT_HALF_LIFE_DAYS, DEFAULT_SATURATION
-from voxtally.operators import scoring, tally
+from voxtally.operators import scoring
+from voxtally.operators.scoring import ScoreSpec
 from voxtally.operators.listing import clamp_page, top_polls_page
 from voxtally.session import run_folder
 from voxtally.sources.sinks import write_table
-
 from voxtally.sources.tables import Tables
 
 DEFAULT_SCORE_AS_OF = "2026-06-01T00:00:00Z"
 
 
 def _metrics(t: Tables, saturation: float = DEFAULT_SATURATION) -> dict[str, DataFrame]:
-    totals = tally.total_votes(t.polls, tally.vote_counts(t.poll_answers, t.poll_votes))
-    return {
-        "votes_metric": scoring.votes_metric(t.polls, totals, saturation),
-        "likes_metric": scoring.likes_metric(t.polls, t.poll_likes, saturation),
-        "tags_metric": scoring.tags_metric(t.polls, t.poll_tags, saturation),
-        "comments_metric": scoring.comments_metric(t.polls, t.poll_comments, saturation),
-    }
+    frames = ScoreSpec(saturation=saturation).metric_frames(t)
+    return {f"{name}_metric": df for name, df in frames.items()}
 
 
 def votes_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,10 +42,11 @@ def comments_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def poll_score(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_SCORE_AS_OF,
-               half_life_days: float = DEFAULT_HALF_LIFE_DAYS, decay: bool = True) -> DataFrame:
-    """Mean of the four metrics, decayed by poll age with a half-life in days."""
-    t = Tables(spark, tables_dir)
-    return scoring.poll_score(t.polls, list(_metrics(t).values()), as_of, half_life_days, decay)
+               half_life_days: float = DEFAULT_HALF_LIFE_DAYS, decay: bool = True,
+               spec: ScoreSpec | None = None) -> DataFrame:
+    """Mean of the metrics (the four standard ones by default), decayed by poll age with a half-life in days."""
+    spec = spec or ScoreSpec(half_life_days=half_life_days, decay=decay)
+    return spec.score(Tables(spark, tables_dir), as_of)
 
 
 def refresh_top_polls(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_SCORE_AS_OF, size: int = 3,
