@@ -21,8 +21,11 @@ def publish_group_poll_pages(spark: SparkSession, tables_dir: str, as_of: str =
     size, index = clamp_page(size, index)
     pages = group_poll_pages(t.polls, t.poll_answers, t.poll_votes, as_of, size, index)
     out_dir = out_dir or run_folder(spark, "publish_group_poll_pages")
-    # One writer per group: each group's (small) page lands in a single file of its partition.
-    path = write_table(pages.repartition("group_id"), f"{out_dir}/group_poll_pages", partition_by=["group_id"])
+    # Each group's (small) page goes to one writer, so its partition gets one file; the explicit
+    # count keeps the writers parallel instead of letting small shuffles coalesce into one task.
+    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = write_table(pages.repartition(writers, "group_id"), f"{out_dir}/group_poll_pages",
+                       partition_by=["group_id"])
     return spark.read.schema(pages.schema).parquet(path).select(*PAGE_COLUMNS)
 
 
