@@ -29,7 +29,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voxtally.operators.access import with_access, with_system_flag
+from voxtally.operators.access import MODERATE, READ, with_access, with_system_flag
 from voxtally.session import checkpointed
 
 EDIT_RESULT_COLUMNS = ["edit_id", "poll_id", "reject_reason", "name", "description", "group_id", "author_user_id",
@@ -126,8 +126,11 @@ def apply_edits(edits: DataFrame, polls: DataFrame, groups: DataFrame, users: Da
                .withColumn("_hide", F.coalesce("hide_results", F.lit(False)) & F.col("voting_end_utc").isNotNull()))
     creates = _validate(creates, groups, grants)
 
+    # The grant facts every round joins against, distinct and materialized once.
+    grants = checkpointed(grants.filter(F.col("permission").isin(READ, MODERATE))
+                          .select("group_id", "user_id", "permission").distinct())
     keep = updates.columns
-    state = checkpointed(updates.withColumn("_acc", F.lit(True)))
+    state = updates.withColumn("_acc", F.lit(True))
     while True:
         rnd = _validate(_seen_state(state), groups, grants)
         rnd = checkpointed(rnd.withColumn("_next", F.col("reject_reason").isNull()))
