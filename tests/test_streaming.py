@@ -68,3 +68,16 @@ def test_stream_with_restart_equals_batch(spark, dataset):
 def test_stream_job_single_pass(spark):
     d = data_dir("sf0.001")
     assert_same(jobs.stream_vote_changes(spark, d), duck(d), votelog.VOTE_CHANGES_SQL)
+
+
+def test_continuous_mode_equals_batch(spark):
+    d = data_dir("odd")
+    stream = VoteStream(spark, d, d, tempfile.mkdtemp(prefix="run-live-"))
+    queries = stream.start(interval="1 second")
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    assert_same(stream.changes(), duck(d), votelog.VOTE_CHANGES_SQL)

@@ -1,17 +1,21 @@
-"""The vote log as a Structured Streaming job.
-
-Landed vote-action files are read as a file stream with the declared schema.
-Each micro-batch is validated against the static tables (stream-static
-joins), so rejected actions never enter a user's sequence; they go to a
-quarantine file sink with their reason.  Accepted actions feed a streaming
-aggregation keyed by (poll_id, user_id) whose state is the key's accepted
-history (``collect_list`` in update mode, kept by Spark's state store, JVM
-side).  Every micro-batch therefore sees, for each key it touched, the
-key's whole history, including a late action that arrived after later
-actions of the key; ``foreachBatch`` runs the batch change-feed operator over
-exactly those keys.  Retried copies (same action, same row) collapse with
-``array_distinct``.  Ops follow action order, never arrival order, and the
-final rows equal the batch change feed.
+"""The vote log as a two-stage Structured Streaming job.
+
+Stage 1 reads landed vote-action files as a file stream with the declared
+schema and validates each action once against the static tables
+(stream-static joins), writing every action with its reject_reason to a
+file sink partitioned by outcome: ``outcome=rejected`` is the quarantine,
+``outcome=accepted`` the accepted log.  Rejected actions therefore never
+enter a user's sequence.
+
+Stage 2 reads the accepted log as a stream (the file sink's commit log makes
+this exactly-once) into a streaming aggregation keyed by (poll_id, user_id)
+whose state is the key's accepted history (``collect_list`` in update mode,
+kept by Spark's state store, JVM side).  Every micro-batch therefore sees,
+for each key it touched, the key's whole history, including a late action
+that arrived after later actions of the key; ``foreachBatch`` runs the batch
+change-feed operator over exactly those keys.  Retried copies (same action,
+same row) collapse with ``array_distinct``.  Ops follow action order, never
+arrival order, and the final rows equal the batch change feed.
 
 Each micro-batch appends *revisions* keyed by its batch id: the recomputed
 change rows of the touched keys and one summary row per touched key.  A
@@ -27,12 +31,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from voxtally.operators import tally
 from voxtally.operators.votelog import validate_actions, vote_changes
 from voxtally.sources.tables import SCHEMAS, Tables
 
+# Stage 1's output: each landed action with its reject_reason, partitioned by outcome.
+VALIDATED_SCHEMA = T.StructType(
+    [f for f in SCHEMAS["vote_actions"].fields if f.name != "client"]
+    + [T.StructField("reject_reason", T.StringType()), T.StructField("outcome", T.StringType())])
+
 def action_stream(spark: SparkSession, source_dir: str, pattern: str = "vote_actions*.parquet",
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed vote-action files as a stream, read with the declared schema, oldest file first."""
@@ -46,7 +56,7 @@ class VoteStream:
     """The streaming vote pipeline over a landing folder, with its outputs under ``out_dir``.
 
     ``out_dir`` must be a shared folder: it holds the checkpoints, the
-    quarantine and the revision tables.
+    validated actions (accepted and quarantined) and the revision tables.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, source_dir: str, out_dir: str,
@@ -86,29 +96,40 @@ class VoteStream:
              .partitionBy("batch_id").parquet(f"{out}/{kind}"))
         changes.unpersist()
 
-    def start(self, available_now: bool = True) -> list[StreamingQuery]:
-        """Start the fold query and the quarantine query."""
-        validated = self._validated()
+    def _validate_query(self, trigger: dict) -> StreamingQuery:
+        """Stage 1: validate each landed action once; write it with its outcome (the quarantine is 'rejected')."""
+        validated = self._validated().select(
+            "action_id", "action_utc", "received_utc", "poll_id", "user_id", "answer_id", "action", "reject_reason",
+            F.when(F.col("reject_reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"))
+        return (validated.writeStream.format("parquet").partitionBy("outcome")
+                .option("path", f"{self.out_dir}/validated")
+                .option("checkpointLocation", f"{self.out_dir}/checkpoints/validate").trigger(**trigger).start())
+
+    def _fold_query(self, trigger: dict) -> StreamingQuery:
+        """Stage 2: keep each key's accepted history in aggregation state and fold the touched keys per batch."""
+        accepted = (self.spark.readStream.schema(VALIDATED_SCHEMA).parquet(f"{self.out_dir}/validated")
+                    .filter(F.col("outcome") == "accepted"))
         start = self.tables.poll_votes.select("poll_id", "user_id", F.col("answer_id").alias("start_answer_id"))
-        history = (validated.filter(F.col("reject_reason").isNull())
-                   .join(start, ["poll_id", "user_id"], "left")
+        history = (accepted.join(start, ["poll_id", "user_id"], "left")
                    .groupBy("poll_id", "user_id")
                    .agg(F.collect_list(F.struct("action_id", "action_utc", "answer_id", "action")).alias("history"),
                         F.max("start_answer_id").alias("start_answer_id")))
-        trig = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
-        fold_q = (history.writeStream.outputMode("update").foreachBatch(self._fold_batch)
-                  .option("checkpointLocation", f"{self.out_dir}/checkpoints/fold").trigger(**trig).start())
-        rejected = validated.filter(F.col("reject_reason").isNotNull()).select(
-            "action_id", "action_utc", "received_utc", "poll_id", "user_id", "answer_id", "action", "reject_reason")
-        quarantine_q = (rejected.writeStream.format("parquet").option("path", f"{self.out_dir}/quarantine")
-                        .option("checkpointLocation", f"{self.out_dir}/checkpoints/quarantine")
-                        .trigger(**trig).start())
-        return [fold_q, quarantine_q]
+        return (history.writeStream.outputMode("update").foreachBatch(self._fold_batch)
+                .option("checkpointLocation", f"{self.out_dir}/checkpoints/fold").trigger(**trigger).start())
+
+    def start(self, interval: str = "30 seconds") -> list[StreamingQuery]:
+        """Run both stages continuously, one micro-batch per ``interval`` (stage 2 follows stage 1's commits)."""
+        trigger = {"processingTime": interval}
+        first = self._validate_query(trigger)
+        # Stage 2 needs stage 1's output folder to exist before it can be read as a stream.
+        while not first.recentProgress:
+            first.awaitTermination(1)
+        return [first, self._fold_query(trigger)]
 
     def run_available(self) -> None:
-        """Process every landed file, then stop (a restartable batch-style run)."""
-        for q in self.start(available_now=True):
-            q.awaitTermination()
+        """Process every landed file through both stages, then stop (a restartable batch-style run)."""
+        self._validate_query({"availableNow": True}).awaitTermination()
+        self._fold_query({"availableNow": True}).awaitTermination()
 
     # Current tables: the latest revision per key.
 
@@ -127,8 +148,9 @@ class VoteStream:
         return self._revisions("key").withColumn("_rn", F.row_number().over(latest)).filter("_rn = 1").drop("_rn")
 
     def quarantine(self) -> DataFrame:
-        """Rejected actions with their reason, one row per action_id."""
-        return self.spark.read.parquet(f"{self.out_dir}/quarantine").dropDuplicates(["action_id"])
+        """Rejected actions with their reason, one row per action_id (retried copies collapse)."""
+        return (self.spark.read.schema(VALIDATED_SCHEMA).parquet(f"{self.out_dir}/validated")
+                .filter(F.col("outcome") == "rejected").drop("outcome").dropDuplicates(["action_id"]))
 
     def score_queue(self) -> DataFrame:
         """Polls to rescore: (poll_id, changes, last_change_utc) over keys with effective changes."""
