@@ -61,6 +61,12 @@ def vote_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return changes.select(*CHANGE_COLUMNS)
 
 
+def folded_votes(t: Tables, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The change feed (written) and the current votes after it, for reports that need no new table version."""
+    _, changes = change_feed(t, out_dir)
+    return changes, votelog.fold_votes(t.poll_votes, changes)
+
+
 def apply_log(t: Tables, out_dir: str) -> dict[str, DataFrame]:
     """Apply the accepted log: new votes, recounted answers, bumped polls, committed together."""
     _, changes = change_feed(t, out_dir)
@@ -97,9 +103,9 @@ def activity_stories(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Activity story of each enabled poll with its author, group and vote total after the log; written."""
     t = Tables(spark, tables_dir)
     out_dir = out_dir or run_folder(spark, "activity_stories")
-    applied = apply_log(t, out_dir)
-    stories = votelog.story_updates(t.polls, applied["vote_changes"])
-    totals = tally.poll_totals(tally.vote_counts(t.poll_answers, applied["poll_votes"])).select("poll_id", "total_votes")
+    changes, new_votes = folded_votes(t, out_dir)
+    stories = votelog.story_updates(t.polls, changes)
+    totals = tally.poll_totals(tally.vote_counts(t.poll_answers, new_votes)).select("poll_id", "total_votes")
     authors = t.site_users.select(F.col("user_id").alias("primary_user_id"),
                                   F.coalesce("display_name", "username").alias("author_name"))
     groups = t.community_groups.select("group_id", F.col("name").alias("group_name"))
@@ -124,10 +130,10 @@ def results_at_close(spark: SparkSession, tables_dir: str, from_utc: str = DEFAU
     """Final count and share per answer of polls whose voting closed in [from_utc, to_utc)."""
     from voxtally.functions.visibility import ts_lit
     t = Tables(spark, tables_dir)
-    applied = apply_log(t, out_dir or run_folder(spark, "results_at_close"))
+    _, new_votes = folded_votes(t, out_dir or run_folder(spark, "results_at_close"))
     closed = t.polls.filter((F.col("voting_end_utc") >= ts_lit(from_utc)) & (F.col("voting_end_utc") < ts_lit(to_utc)))
     answers = t.poll_answers.join(closed.select("poll_id"), "poll_id", "left_semi")
-    votes = applied["poll_votes"].join(closed.select("poll_id"), "poll_id", "left_semi")
+    votes = new_votes.join(closed.select("poll_id"), "poll_id", "left_semi")
     counts = tally.vote_counts(answers, votes).withColumnRenamed("vote_count", "final_count")
     shares = tally.answer_shares(counts.withColumnRenamed("final_count", "vote_count"), closed)
     return (shares.join(closed.select("poll_id", "voting_end_utc"), "poll_id")
