@@ -20,15 +20,20 @@ from pyspark.sql import functions as F
 from voxtally.operators.access import READ, public_groups, user_grants, with_system_flag
 from voxtally.session import bounded_broadcast
 
-ACTION_COLUMNS = ["action_id", "action_utc", "received_utc", "poll_id", "user_id", "answer_id", "action"]
 CHANGE_COLUMNS = ["action_id", "poll_id", "user_id", "action_utc", "op", "old_answer_id", "new_answer_id"]
 # Groups are a bounded dimension of the site; above this many rows the join is left to the planner.
 GROUP_BROADCAST_ROWS = 100_000
 
 
 def distinct_actions(actions: DataFrame) -> DataFrame:
-    """One row per action_id: retried deliveries repeat a whole row, so any copy will do."""
-    return actions.dropDuplicates(["action_id"])
+    """One row per action_id.
+
+    A retried delivery repeats the whole row (rows equal in action_id are
+    copies), so a plain ``distinct`` drops them; it plans as a hash aggregate
+    with partial aggregation, where de-duplicating on the id alone would need
+    a sort-based aggregate to carry the string columns along.
+    """
+    return actions.distinct()
 
 
 def validate_actions(actions: DataFrame, polls: DataFrame, answers: DataFrame, groups: DataFrame,
@@ -63,8 +68,7 @@ def validate_actions(actions: DataFrame, polls: DataFrame, answers: DataFrame, g
               .when(is_vote & F.col("_answer").isNull(), F.lit("answer_not_on_poll"))
               .when(F.col("_group").isNull(), F.lit("group_missing"))
               .when(F.col("is_system") | ~can_read, F.lit("no_permission")))
-    keep = [c for c in actions.columns]
-    return j.select(*keep, F.col("group_id"), reason.alias("reject_reason"))
+    return j.select(*actions.columns, F.col("group_id"), reason.alias("reject_reason"))
 
 
 def vote_changes(accepted: DataFrame, votes: DataFrame) -> DataFrame:
@@ -130,15 +134,6 @@ def bump_polls(polls: DataFrame, touched: DataFrame) -> DataFrame:
     return polls.join(t, "poll_id", "left").select(*cols)
 
 
-def set_last_updated(polls: DataFrame, poll_ids: DataFrame, ts) -> DataFrame:
-    """Polls whose id is in ``poll_ids`` get ``last_updated_utc = ts``; others are unchanged."""
-    from voxtally.functions.visibility import ts_lit
-    ids = poll_ids.select("poll_id").distinct().withColumn("_hit", F.lit(True))
-    cols = [F.when(F.col("_hit"), ts_lit(ts)).otherwise(F.col("last_updated_utc")).alias("last_updated_utc")
-            if c == "last_updated_utc" else F.col(c) for c in polls.columns]
-    return polls.join(ids, "poll_id", "left").select(*cols)
-
-
 def effective_touches(changes: DataFrame) -> DataFrame:
     """(poll_id, touched_utc) of every non-noop change."""
     return changes.filter(F.col("op") != "noop").select("poll_id", F.col("action_utc").alias("touched_utc"))
