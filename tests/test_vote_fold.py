@@ -70,3 +70,26 @@ def test_creates_minus_deletes_law(spark):
     bad = (per_key.join(votes, ["poll_id", "user_id"], "left")
            .selectExpr("`sum(d)` + coalesce(existed, 0) as after").filter("after not in (0, 1)").count())
     assert bad == 0
+
+
+def test_applying_the_log_twice_changes_nothing(spark):
+    import os
+    import shutil
+    import tempfile
+
+    d = data_dir("odd")
+    first = tempfile.mkdtemp(prefix="run-apply1-")
+    votelog.apply_vote_log(spark, d, out_dir=first)
+    # The next input folder: the new votes, answers and polls, with every other table as it was.
+    again = tempfile.mkdtemp(prefix="run-apply-in-")
+    for f in os.listdir(d):
+        if f.endswith(".parquet") and f not in ("poll_votes.parquet", "poll_answers.parquet", "polls.parquet"):
+            shutil.copy(os.path.join(d, f), again)
+    for name in ("poll_votes", "poll_answers", "polls"):
+        shutil.copytree(os.path.join(first, "tables", f"{name}.parquet"), os.path.join(again, f"{name}.parquet"))
+    second = tempfile.mkdtemp(prefix="run-apply2-")
+    votelog.apply_vote_log(spark, again, out_dir=second)
+    for name in ("poll_votes", "poll_answers", "polls"):
+        a = spark.read.parquet(os.path.join(first, "tables", f"{name}.parquet"))
+        b = spark.read.parquet(os.path.join(second, "tables", f"{name}.parquet"))
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
