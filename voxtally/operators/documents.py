@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxtally.functions import text
@@ -41,13 +41,12 @@ def search_documents(polls: DataFrame, users: DataFrame, groups: DataFrame, tags
 def reindex_batch(polls: DataFrame, size: int, index: int) -> DataFrame:
     """Unindexed polls numbered ``(size*index, size*(index+1)]`` by last update, oldest first, ties by id.
 
-    ``orderBy().limit()`` is a distributed top-k (each partition keeps its
-    best ``size*(index+1)`` rows); only that bounded set is numbered.
+    ``orderBy().offset().limit()`` plans as one distributed top-k
+    (TakeOrderedAndProject): each partition keeps only its best
+    ``size*(index+1)`` rows, so nothing is ranked globally on one task.
     """
-    hi = size * (index + 1)
-    top = polls.filter(~F.col("is_indexed")).orderBy("last_updated_utc", "poll_id").limit(hi)
-    numbered = top.withColumn("_rn", F.row_number().over(Window.orderBy("last_updated_utc", "poll_id")))
-    return numbered.filter(F.col("_rn") > size * index).drop("_rn")
+    return (polls.filter(~F.col("is_indexed")).orderBy("last_updated_utc", "poll_id")
+            .offset(size * index).limit(size))
 
 
 def mark_indexed(polls: DataFrame, ids: DataFrame) -> DataFrame:
