@@ -61,7 +61,7 @@ def refresh_top_polls(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT
     scores = spark.read.parquet(write_table(scoring.poll_score(t.polls, list(metrics.values()), as_of),
                                             f"{out_dir}/poll_score"))
     page = top_polls_page(scores, t.polls, size, index)
-    return spark.read.parquet(write_table(page, f"{out_dir}/top_polls", partition_by=None)).select(
+    return spark.read.parquet(write_table(page, f"{out_dir}/top_polls")).select(
         "group_id", "position", "poll_id", "name", "score", "total_count")
 
 
