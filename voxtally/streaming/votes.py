@@ -20,8 +20,9 @@ arrival order, and the final rows equal the batch change feed.
 Each micro-batch appends *revisions* keyed by its batch id: the recomputed
 change rows of the touched keys and one summary row per touched key.  A
 replayed micro-batch (after a crash) restores the aggregation state of the
-previous batch and overwrites only its own batch partition with identical
-rows, so restarts neither lose nor repeat work.  The current tables are the
+previous batch and appends the very same rows again under the same batch id;
+the current-table views keep one row per key, so a replay changes nothing
+and nothing is ever deleted.  The current tables are the
 latest revision per key: the change feed per action_id, the key summaries
 per (poll, user); the score queue, story times and live tallies are roll-ups
 of the summaries.
@@ -92,8 +93,7 @@ class VoteStream:
         tag = F.lit(batch_id).cast("bigint")
         out = f"{self.out_dir}/revisions"
         for kind, df in (("change", changes.drop("group_id")), ("key", summaries)):
-            (df.withColumn("batch_id", tag).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(f"{out}/{kind}"))
+            df.withColumn("batch_id", tag).write.mode("append").partitionBy("batch_id").parquet(f"{out}/{kind}")
         changes.unpersist()
 
     def _validate_query(self, trigger: dict) -> StreamingQuery:
