@@ -35,6 +35,8 @@ def spark():
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.checkpoint.dir", work)
                .config("spark.driver.memory", "4g")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session

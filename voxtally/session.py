@@ -65,7 +65,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 def build_session(app: str = "voxtally", master: str | None = None, shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE with skew-join splitting, no UI."""
+    """A session with the settings the jobs assume: UTC, AQE with skew-join splitting, RocksDB state, no UI."""
     b = SparkSession.builder.appName(app)
     if master:
         b = b.master(master)
@@ -76,6 +76,10 @@ def build_session(app: str = "voxtally", master: str | None = None, shuffle_part
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # Streaming key state lives off-heap in RocksDB with changelog checkpoints, so it can outgrow memory.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

@@ -75,6 +75,8 @@ class VoteStream:
 
     def _fold_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Recompute the change feed of the keys touched by this micro-batch and append it as revisions."""
+        # Both outputs derive from the batch; keep it so the stateful aggregate runs once per micro-batch.
+        batch = batch.persist()
         rows = (batch.select("poll_id", "user_id", "start_answer_id", F.explode(F.array_distinct("history")).alias("h"))
                 .select("poll_id", "user_id", "start_answer_id", "h.*"))
         start = rows.filter(F.col("start_answer_id").isNotNull()).select(
@@ -95,6 +97,7 @@ class VoteStream:
         for kind, df in (("change", changes.drop("group_id")), ("key", summaries)):
             df.withColumn("batch_id", tag).write.mode("append").partitionBy("batch_id").parquet(f"{out}/{kind}")
         changes.unpersist()
+        batch.unpersist()
 
     def _validate_query(self, trigger: dict) -> StreamingQuery:
         """Stage 1: validate each landed action once; write it with its outcome (the quarantine is 'rejected')."""
