@@ -81,3 +81,28 @@ def test_continuous_mode_equals_batch(spark):
         for q in queries:
             q.stop()
     assert_same(stream.changes(), duck(d), votelog.VOTE_CHANGES_SQL)
+
+
+def test_replayed_micro_batch_changes_nothing(spark):
+    from datetime import datetime, timezone
+
+    from pyspark.sql import functions as F
+
+    d = data_dir("odd")
+    stream = VoteStream(spark, d, d, tempfile.mkdtemp(prefix="run-replay-"))
+    t = [datetime(2026, 4, 2, h, tzinfo=timezone.utc) for h in range(4)]
+    # Made-up micro-batch: two keys with their accepted histories, one with a repeated (retried) action.
+    batch = spark.createDataFrame(
+        [("p", 1, None, [(10, t[1], "a", "vote"), (11, t[2], "b", "vote"), (11, t[2], "b", "vote")]),
+         ("p", 2, "a", [(12, t[3], None, "delete")])],
+        "poll_id string, user_id long, start_answer_id string, "
+        "history array<struct<action_id:long, action_utc:timestamp, answer_id:string, action:string>>")
+    stream._fold_batch(batch, 0)
+    once = sorted(tuple(r) for r in stream.changes().collect())
+    stream._fold_batch(batch, 0)
+    twice = sorted(tuple(r) for r in stream.changes().collect())
+    assert once == twice and len(once) == 3
+    assert sorted(r.op for r in stream.changes().collect()) == ["create", "delete", "update"]
+    tallies = stream.key_summaries().select("poll_id", "user_id", "final_answer_id").collect()
+    assert sorted(tuple(r) for r in tallies) == [("p", 1, "b"), ("p", 2, None)]
+    assert stream.key_summaries().filter(F.col("changes") > 0).count() == 2
