@@ -1,10 +1,13 @@
-"""Listing job: one page of enabled polls per group, newest first, written partitioned by group."""
+"""Listing jobs: one page of enabled polls per group (written partitioned by group), and each poll's results page."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from voxtally.operators import tally
 from voxtally.operators.listing import clamp_page, group_poll_pages
+from voxtally.operators.polls import poll_status
 from voxtally.session import run_folder
 from voxtally.sources.sinks import write_table
 from voxtally.sources.tables import Tables
@@ -51,3 +54,50 @@ select pg.group_id, 0 as page_index, 20 as page_size, pg.position, pg.total_coun
   coalesce(l.total_votes, 0) as total_votes, coalesce(l.answers, []) as answers
 from pg left join l on l.poll_id = pg.poll_id
 """
+
+
+def poll_result_pages(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """What each poll's page shows at ``as_of``: status, unmasked total, and per answer the shown count and bar.
+
+    Bars are computed from the shown (masked) counts, as the page draws
+    them, so a poll hiding its results shows every bar at zero percent.
+    """
+    t = Tables(spark, tables_dir)
+    counts = tally.vote_counts(t.poll_answers, t.poll_votes)
+    shown = (tally.masked_counts(counts, t.polls, as_of)
+             .select("answer_id", "poll_id", F.col("shown_count").alias("vote_count")))
+    bars = (tally.answer_shares(shown, t.polls).join(t.poll_answers.select("answer_id", "name"), "answer_id")
+            .groupBy("poll_id").agg(F.array_sort(F.collect_list(F.struct(
+                "answer_id", "name", F.col("vote_count").alias("shown_count"), "percent", "bar_width"))).alias("answers")))
+    totals = tally.poll_totals(counts).select("poll_id", "total_votes")
+    empty = F.array().cast("array<struct<answer_id:string,name:string,shown_count:bigint,percent:bigint,"
+                           "bar_width:bigint>>")
+    return (poll_status(t.polls, as_of).join(totals, "poll_id", "left").join(bars, "poll_id", "left")
+            .select("poll_id", "status", "can_show_results", "can_vote",
+                    F.coalesce("total_votes", F.lit(0)).cast("bigint").alias("total_votes"),
+                    F.coalesce("answers", empty).alias("answers")))
+
+
+POLL_RESULT_PAGES_SQL = """
+with c as (
+  select a.answer_id, a.poll_id, a.name, count(v.poll_id) as n
+  from poll_answers a left join poll_votes v on v.poll_id = a.poll_id and v.answer_id = a.answer_id
+  group by a.answer_id, a.poll_id, a.name),
+p as (select poll_id, coalesce(hide_results, false) as h, voting_end_utc as e,
+             timestamptz '2026-05-01 00:00:00+00' as t from polls),
+s as (select c.*, case when p.h and p.e is not null and p.e > p.t then 0 else c.n end as shown
+      from c join p on p.poll_id = c.poll_id),
+b as (select *, sum(shown) over (partition by poll_id) as st from s),
+l as (
+  select poll_id, sum(n)::bigint as total_votes,
+    list({'answer_id': answer_id, 'name': name, 'shown_count': shown,
+          'percent': (case when st = 0 then 0 else floor((shown::double / st::double) * 100.0) end)::bigint,
+          'bar_width': greatest(1, case when st = 0 then 0 else floor((shown::double / st::double) * 100.0) end)::bigint}
+         order by answer_id) as answers
+  from b group by poll_id)
+select p.poll_id,
+  case when e is null then 'no_deadline' when t > e then 'ended' when h then 'open_hidden' else 'open' end as status,
+  (e is null or t > e or not h) as can_show_results, (e is null or e >= t) as can_vote,
+  coalesce(l.total_votes, 0) as total_votes, coalesce(l.answers, []) as answers
+from p left join l on l.poll_id = p.poll_id
+"""
