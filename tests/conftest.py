@@ -1,4 +1,4 @@
-"""Shared fixtures: a local Spark session, the test-data folders and a SQL reference engine."""
+"""Shared fixtures: a local Spark session, the test-data folders and an independent SQL engine."""
 
 from __future__ import annotations
 
