@@ -5,6 +5,7 @@ import tempfile
 import pytest
 
 from conftest import data_dir
+from voxtally.sources.sinks import committed_tables_dir
 from voxtally.plans import changes
 from voxtally.sources.tables import Tables
 
@@ -33,7 +34,7 @@ def test_answer_edits_make_answers_equal_last_valid_set(spark, dataset):
     out = tempfile.mkdtemp(prefix="run-answers-")
     report = changes.apply_answer_edits(spark, d, out_dir=out)
     new = {}
-    for a in spark.read.parquet(out + "/tables/poll_answers.parquet").collect():
+    for a in spark.read.parquet(committed_tables_dir(spark, out) + "/poll_answers.parquet").collect():
         new.setdefault(a.poll_id, {})[a.answer_id] = a.name
     for pid, e in chosen.items():
         want = sorted(x.name for x in e.answers)
@@ -43,7 +44,7 @@ def test_answer_edits_make_answers_equal_last_valid_set(spark, dataset):
     for pid, answers in stored.items():
         if pid not in chosen:
             assert new.get(pid) == answers, pid
-    votes = spark.read.parquet(out + "/tables/poll_votes.parquet")
+    votes = spark.read.parquet(committed_tables_dir(spark, out) + "/poll_votes.parquet")
     gone = report.filter("op = 'delete'").select("poll_id", "answer_id")
     assert votes.join(gone, ["poll_id", "answer_id"], "left_semi").count() == 0
     removed = report.groupBy().sum("votes_removed").first()[0] or 0

@@ -5,6 +5,7 @@ import tempfile
 import pytest
 
 from conftest import data_dir
+from voxtally.sources.sinks import committed_tables_dir
 from voxtally.plans import edits
 from voxtally.sources.tables import Tables
 
@@ -73,7 +74,7 @@ def test_edits_match_sequential_rules(spark, dataset):
                               r.voting_end_utc, r.last_updated_utc)
     assert got == want
 
-    new_polls = {p.poll_id: p for p in spark.read.parquet(out + "/tables/polls.parquet").collect()}
+    new_polls = {p.poll_id: p for p in spark.read.parquet(committed_tables_dir(spark, out) + "/polls.parquet").collect()}
     old_polls = {p.poll_id: p for p in t.polls.collect()}
     for pid, state in final.items():
         p = new_polls[pid]

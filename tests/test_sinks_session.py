@@ -5,7 +5,7 @@ import tempfile
 import pytest
 
 from voxtally.session import bounded_broadcast, run_folder, shared_folder
-from voxtally.sources.sinks import read_committed, write_table, write_tables_together
+from voxtally.sources.sinks import committed_tables_dir, read_committed, write_table, write_tables_together
 
 
 def test_change_set_visible_only_after_commit(spark):
@@ -21,6 +21,10 @@ def test_change_set_visible_only_after_commit(spark):
     assert read_committed(spark, f"{run}/full", "poll_votes").count() == 3
     with pytest.raises(KeyError):
         read_committed(spark, f"{run}/full", "poll_answers")
+    # A rerun into the same run folder writes a new attempt instead of failing or deleting the first.
+    write_tables_together(f"{run}/full", {"polls": a, "poll_votes": b})
+    assert read_committed(spark, f"{run}/full", "polls").count() == 5
+    assert committed_tables_dir(spark, f"{run}/full").endswith("/tables")
 
 
 def test_run_folders_are_fresh_and_shared(spark):

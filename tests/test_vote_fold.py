@@ -5,6 +5,7 @@ from collections import defaultdict
 import pytest
 
 from conftest import data_dir
+from voxtally.sources.sinks import committed_tables_dir
 from voxtally.plans import votelog
 from voxtally.sources.tables import Tables
 
@@ -86,10 +87,10 @@ def test_applying_the_log_twice_changes_nothing(spark):
         if f.endswith(".parquet") and f not in ("poll_votes.parquet", "poll_answers.parquet", "polls.parquet"):
             shutil.copy(os.path.join(d, f), again)
     for name in ("poll_votes", "poll_answers", "polls"):
-        shutil.copytree(os.path.join(first, "tables", f"{name}.parquet"), os.path.join(again, f"{name}.parquet"))
+        shutil.copytree(os.path.join(committed_tables_dir(spark, first), f"{name}.parquet"), os.path.join(again, f"{name}.parquet"))
     second = tempfile.mkdtemp(prefix="run-apply2-")
     votelog.apply_vote_log(spark, again, out_dir=second)
     for name in ("poll_votes", "poll_answers", "polls"):
-        a = spark.read.parquet(os.path.join(first, "tables", f"{name}.parquet"))
-        b = spark.read.parquet(os.path.join(second, "tables", f"{name}.parquet"))
+        a = spark.read.parquet(os.path.join(committed_tables_dir(spark, first), f"{name}.parquet"))
+        b = spark.read.parquet(os.path.join(committed_tables_dir(spark, second), f"{name}.parquet"))
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from voxtally.functions.visibility import ts_lit
 from voxtally.operators import changes
 from voxtally.session import run_folder
-from voxtally.sources.sinks import write_table, write_tables_together
+from voxtally.sources.sinks import read_committed, write_table, write_tables_together
 from voxtally.sources.tables import Tables
 
 DEFAULT_TS = "2026-06-01T00:00:00Z"
@@ -175,7 +175,7 @@ def merge_users(spark: SparkSession, tables_dir: str, user_map: DataFrame, out_d
     p, a, v = changes.merge_users(t.polls, t.poll_answers, t.poll_votes, user_map)
     out_dir = out_dir or run_folder(spark, "merge_users")
     write_tables_together(out_dir, {"polls": p, "poll_answers": _int_tally(a), "poll_votes": v})
-    return spark.read.parquet(f"{out_dir}/tables/poll_votes.parquet")
+    return read_committed(spark, out_dir, "poll_votes")
 
 
 def merge_vote_conflicts(spark: SparkSession, tables_dir: str, user_map: DataFrame) -> DataFrame:

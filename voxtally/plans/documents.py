@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from voxtally.operators import documents as docs
 from voxtally.session import run_folder
-from voxtally.sources.sinks import write_table
-from voxtally.sources.tables import Tables, table_path
+from voxtally.sources.sinks import write_table, write_tables_together
+from voxtally.sources.tables import Tables
 
 INDEX_BATCH = 500
 
@@ -61,7 +61,7 @@ def search_index_run(spark: SparkSession, tables_dir: str, size: int = INDEX_BAT
     batch = docs.reindex_batch(t.polls, size, index)
     documents = docs.search_documents(batch, t.site_users, t.community_groups, t.poll_tags)
     written = spark.read.parquet(write_table(documents, f"{out_dir}/documents"))
-    write_table(docs.mark_indexed(t.polls, written.select("poll_id")), table_path(f"{out_dir}/tables", "polls"))
+    write_tables_together(out_dir, {"polls": docs.mark_indexed(t.polls, written.select("poll_id"))})
     waiting = t.polls.filter(~F.col("is_indexed")).count()
     return written.withColumn("total_count", F.lit(waiting).cast("bigint"))
 

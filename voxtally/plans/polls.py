@@ -9,8 +9,8 @@ from voxtally.functions.visibility import hide_flag
 from voxtally.operators import polls as ops
 from voxtally.operators import tally
 from voxtally.session import run_folder
-from voxtally.sources.sinks import write_table
-from voxtally.sources.tables import SCHEMAS, Tables, table_path
+from voxtally.sources.sinks import read_committed, write_tables_together
+from voxtally.sources.tables import Tables
 
 DEFAULT_AS_OF = "2026-05-01T00:00:00Z"
 
@@ -19,8 +19,8 @@ def normalize_polls(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Read polls with the declared schema, apply stored-value defaults and write a typed snapshot."""
     t = Tables(spark, tables_dir)
     out_dir = out_dir or run_folder(spark, "normalize_polls")
-    path = write_table(ops.normalize_polls(t.polls), table_path(f"{out_dir}/tables", "polls"))
-    return spark.read.schema(SCHEMAS["polls"]).parquet(path)
+    write_tables_together(out_dir, {"polls": ops.normalize_polls(t.polls)})
+    return read_committed(spark, out_dir, "polls")
 
 
 NORMALIZE_POLLS_SQL = """

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from voxtally.operators import tally
 from voxtally.session import run_folder
-from voxtally.sources.sinks import write_table
-from voxtally.sources.tables import Tables, table_path
+from voxtally.sources.sinks import read_committed, write_tables_together
+from voxtally.sources.tables import Tables
 
 DEFAULT_AS_OF = "2026-05-01T00:00:00Z"
 
@@ -110,8 +110,8 @@ def recount_answer_tallies(spark: SparkSession, tables_dir: str, out_dir: str |
     out_dir = out_dir or run_folder(spark, "recount_answer_tallies")
     # The table keeps its declared int tally; the report widens it.
     recounted = tally.recount_answers(t.poll_answers, t.poll_votes).withColumn("vote_count", F.col("vote_count").cast("int"))
-    path = write_table(recounted, table_path(f"{out_dir}/tables", "poll_answers"))
-    return spark.read.parquet(path).withColumn("vote_count", F.col("vote_count").cast("bigint"))
+    write_tables_together(out_dir, {"poll_answers": recounted})
+    return read_committed(spark, out_dir, "poll_answers").withColumn("vote_count", F.col("vote_count").cast("bigint"))
 
 
 RECOUNT_ANSWER_TALLIES_SQL = """

@@ -1,17 +1,22 @@
 """Sinks: table versions written as folders, committed together by a marker.
 
-A job never rewrites its input.  It writes each new table version to
-``<run>/tables/<name>.parquet`` -- the same layout :mod:`voxtally.sources.tables`
-reads, so a run's output folder is the input folder of the next job -- and
-only then writes ``<run>/_commit``.  Readers of a multi-table change set
-check the marker first, so a crash between tables leaves no half-applied
-version: either every table of the set is visible or none is.
+A job never rewrites its input.  A change set (several tables that must
+appear together) is written by one *attempt* into its own folder,
+``<run>/attempt-<id>/tables/<name>.parquet`` -- the layout
+:mod:`voxtally.sources.tables` reads -- and only then is the marker
+``<run>/_commit-<id>`` written, naming the attempt and its tables.  Readers
+go through a marker, so a crash between tables leaves no half-applied
+version visible, and a rerun into the same run folder simply writes a new
+attempt: nothing is deleted or overwritten.  Attempts of the same job on the
+same input are identical, so any committed attempt may be read.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from voxtally.sources.tables import table_path
@@ -27,20 +32,35 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 
 def write_tables_together(run_dir: str, tables: dict[str, DataFrame]) -> dict[str, str]:
-    """Write several tables of one change set, then the commit marker listing them."""
-    paths = {}
-    for name, df in tables.items():
-        paths[name] = write_table(df, table_path(f"{run_dir}/tables", name))
+    """Write the tables of one change set as a new attempt, then the marker that commits them."""
+    attempt = uuid.uuid4().hex[:12]
+    base = f"{run_dir}/attempt-{attempt}/tables"
+    paths = {name: write_table(df, table_path(base, name)) for name, df in tables.items()}
     spark = next(iter(tables.values())).sparkSession
-    marker = json.dumps({"tables": sorted(tables)})
+    marker = json.dumps({"attempt": attempt, "tables": sorted(tables)})
     spark.createDataFrame([(marker,)], "commit string").coalesce(1).write.mode("errorifexists").text(
-        f"{run_dir}/_commit")
+        f"{run_dir}/_commit-{attempt}")
     return paths
 
 
+def _latest_commit(spark: SparkSession, run_dir: str) -> dict:
+    try:
+        rows = [json.loads(r[0]) for r in spark.read.text(f"{run_dir}/_commit-*").collect()]
+    except AnalysisException:
+        rows = []
+    if not rows:
+        raise FileNotFoundError(f"no committed change set in {run_dir}")
+    return max(rows, key=lambda r: r["attempt"])
+
+
+def committed_tables_dir(spark: SparkSession, run_dir: str) -> str:
+    """The tables folder of a committed attempt of ``run_dir``: the input folder for the next job."""
+    return f"{run_dir}/attempt-{_latest_commit(spark, run_dir)['attempt']}/tables"
+
+
 def read_committed(spark: SparkSession, run_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` of a committed change set; fails when the set was never committed."""
-    marker = json.loads(spark.read.text(f"{run_dir}/_commit").first()[0])
-    if name not in marker["tables"]:
+    """Read table ``name`` of the committed change set in ``run_dir``."""
+    latest = _latest_commit(spark, run_dir)
+    if name not in latest["tables"]:
         raise KeyError(f"{name} is not part of the change set at {run_dir}")
-    return spark.read.parquet(table_path(f"{run_dir}/tables", name))
+    return spark.read.parquet(table_path(f"{run_dir}/attempt-{latest['attempt']}/tables", name))
