@@ -106,3 +106,25 @@ def test_replayed_micro_batch_changes_nothing(spark):
     tallies = stream.key_summaries().select("poll_id", "user_id", "final_answer_id").collect()
     assert sorted(tuple(r) for r in tallies) == [("p", 1, "b"), ("p", 2, None)]
     assert stream.key_summaries().filter(F.col("changes") > 0).count() == 2
+
+
+def test_compaction_keeps_current_tables(spark):
+    d = data_dir("odd")
+    tables = tempfile.mkdtemp(prefix="run-ctables-")
+    stage(d, tables)
+    landing, split = tempfile.mkdtemp(prefix="run-clanding-"), tempfile.mkdtemp(prefix="run-csplit-")
+    files = land_in_arrival_order(d, split, 4)
+    stream = VoteStream(spark, tables, landing, tempfile.mkdtemp(prefix="run-cout-"), max_files_per_trigger=1)
+    for f in files[:2]:
+        shutil.copy2(f, landing)
+    stream.run_available()
+    before = sorted(tuple(r) for r in stream.changes().collect())
+    assert stream.compact() is not None
+    assert sorted(tuple(r) for r in stream.changes().collect()) == before
+    for f in files[2:]:
+        shutil.copy2(f, landing)
+    stream.run_available()
+    stream.compact()
+    con = duck(d)
+    assert_same(stream.changes(), con, votelog.VOTE_CHANGES_SQL)
+    assert_same(stream.tallies(), con, votelog.LIVE_TALLIES_SQL)

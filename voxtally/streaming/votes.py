@@ -25,11 +25,16 @@ the current-table views keep one row per key, so a replay changes nothing
 and nothing is ever deleted.  The current tables are the
 latest revision per key: the change feed per action_id, the key summaries
 per (poll, user); the score queue, story times and live tallies are roll-ups
-of the summaries.
+of the summaries.  ``compact`` folds the revisions so far into a snapshot
+(committed by a marker, nothing deleted), after which reads scan the snapshot
+and only the newer revision partitions.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,6 +49,10 @@ VALIDATED_SCHEMA = T.StructType(
     [f for f in SCHEMAS["vote_actions"].fields if f.name != "client"]
     + [T.StructField("reject_reason", T.StringType()), T.StructField("outcome", T.StringType())])
 
+# Key of each revision kind: the current table keeps the latest revision per key.
+REVISION_KEYS = {"change": ["action_id"], "key": ["poll_id", "user_id"]}
+
+
 def action_stream(spark: SparkSession, source_dir: str, pattern: str = "vote_actions*.parquet",
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed vote-action files as a stream, read with the declared schema, oldest file first."""
@@ -136,19 +145,60 @@ class VoteStream:
 
     # Current tables: the latest revision per key.
 
+    def _snapshot(self) -> tuple[int, str] | None:
+        """(batch id covered, attempt) of the latest committed compaction, if any."""
+        try:
+            marks = self.spark.read.text(f"{self.out_dir}/snapshots/_upto-*").collect()
+        except AnalysisException:
+            return None
+        found = [(int(upto), attempt) for upto, attempt in (r[0].split() for r in marks)]
+        return max(found) if found else None
+
     def _revisions(self, kind: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.out_dir}/revisions/{kind}")
+        """The latest snapshot of ``kind`` (if any) plus every revision appended after it."""
+        log = self.spark.read.parquet(f"{self.out_dir}/revisions/{kind}")
+        snapshot = self._snapshot()
+        if snapshot is None:
+            return log
+        upto, attempt = snapshot
+        snap = self.spark.read.parquet(f"{self.out_dir}/snapshots/{attempt}/{kind}")
+        return snap.unionByName(log.filter(F.col("batch_id") > upto))
+
+    def _latest(self, kind: str, upto: int | None = None) -> DataFrame:
+        revisions = self._revisions(kind)
+        if upto is not None:
+            revisions = revisions.filter(F.col("batch_id") <= upto)
+        latest = Window.partitionBy(*REVISION_KEYS[kind]).orderBy(F.col("batch_id").desc())
+        return revisions.withColumn("_rn", F.row_number().over(latest)).filter("_rn = 1").drop("_rn")
+
+    def compact(self) -> int | None:
+        """Fold every revision so far into a snapshot, so later reads skip the older revision files.
+
+        Safe while the stream runs: revisions appended after the snapshot's
+        batch are still read from the log.  A compaction is committed by its
+        marker, written last, so an interrupted one is simply ignored.
+        Returns the batch id covered.
+        """
+        upto = self.spark.read.parquet(f"{self.out_dir}/revisions/change").agg(F.max("batch_id")).first()[0]
+        done = self._snapshot()
+        if upto is None or (done is not None and done[0] >= upto):
+            return upto
+        attempt = uuid.uuid4().hex[:12]
+        for kind in REVISION_KEYS:
+            self._latest(kind, upto).write.mode("errorifexists").parquet(
+                f"{self.out_dir}/snapshots/{attempt}/{kind}")
+        self.spark.createDataFrame([(f"{upto} {attempt}",)], "mark string").coalesce(1).write.mode(
+            "errorifexists").text(f"{self.out_dir}/snapshots/_upto-{upto}-{attempt}")
+        return upto
 
     def changes(self) -> DataFrame:
         """The change feed: the latest revision of every accepted action."""
-        latest = Window.partitionBy("action_id").orderBy(F.col("batch_id").desc())
-        return (self._revisions("change").withColumn("_rn", F.row_number().over(latest)).filter("_rn = 1")
-                .select("action_id", "poll_id", "user_id", "action_utc", "op", "old_answer_id", "new_answer_id"))
+        return self._latest("change").select("action_id", "poll_id", "user_id", "action_utc", "op", "old_answer_id",
+                                             "new_answer_id")
 
     def key_summaries(self) -> DataFrame:
         """Per (poll, user): creates, last create, effective changes, last change, start and final answer."""
-        latest = Window.partitionBy("poll_id", "user_id").orderBy(F.col("batch_id").desc())
-        return self._revisions("key").withColumn("_rn", F.row_number().over(latest)).filter("_rn = 1").drop("_rn")
+        return self._latest("key")
 
     def quarantine(self) -> DataFrame:
         """Rejected actions with their reason, one row per action_id (retried copies collapse)."""
