@@ -9,12 +9,13 @@ enter a user's sequence.
 
 Stage 2 reads the accepted log as a stream (the file sink's commit log makes
 this exactly-once) into a streaming aggregation keyed by (poll_id, user_id)
-whose state is the key's accepted history (``collect_list`` in update mode,
+whose state is the key's accepted history (``collect_set`` in update mode,
 kept by Spark's state store, JVM side).  Every micro-batch therefore sees,
 for each key it touched, the key's whole history, including a late action
 that arrived after later actions of the key; ``foreachBatch`` runs the batch
 change-feed operator over exactly those keys.  Retried copies (same action,
-same row) collapse with ``array_distinct``.  Ops follow action order, never
+same row) are dropped in stage 1 when they arrive within the retry window
+and collapse in the history set otherwise.  Ops follow action order, never
 arrival order, and the final rows equal the batch change feed.
 
 Each micro-batch appends *revisions* keyed by its batch id: the recomputed
@@ -70,15 +71,21 @@ class VoteStream:
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, source_dir: str, out_dir: str,
-                 pattern: str = "vote_actions*.parquet", max_files_per_trigger: int | None = None):
+                 pattern: str = "vote_actions*.parquet", max_files_per_trigger: int | None = None,
+                 retry_window: str = "1 hour"):
         self.spark = spark
+        self.retry_window = retry_window
         self.tables = Tables(spark, tables_dir)
         self.source_dir, self.pattern, self.max_files = source_dir, pattern, max_files_per_trigger
         self.out_dir = out_dir.rstrip("/")
 
     def _validated(self) -> DataFrame:
         t = self.tables
-        stream = action_stream(self.spark, self.source_dir, self.pattern, self.max_files)
+        # Retried copies arrive close together: drop them early with bounded state.  Copies arriving
+        # further apart are still exact, since the key history is a set and the quarantine is read distinct.
+        stream = (action_stream(self.spark, self.source_dir, self.pattern, self.max_files)
+                  .withWatermark("received_utc", self.retry_window)
+                  .dropDuplicatesWithinWatermark(["action_id"]))
         return validate_actions(stream, t.polls, t.poll_answers, t.community_groups, t.site_users,
                                 t.permission_grants)
 
@@ -124,7 +131,7 @@ class VoteStream:
         start = self.tables.poll_votes.select("poll_id", "user_id", F.col("answer_id").alias("start_answer_id"))
         history = (accepted.join(start, ["poll_id", "user_id"], "left")
                    .groupBy("poll_id", "user_id")
-                   .agg(F.collect_list(F.struct("action_id", "action_utc", "answer_id", "action")).alias("history"),
+                   .agg(F.collect_set(F.struct("action_id", "action_utc", "answer_id", "action")).alias("history"),
                         F.max("start_answer_id").alias("start_answer_id")))
         return (history.writeStream.outputMode("update").foreachBatch(self._fold_batch)
                 .option("checkpointLocation", f"{self.out_dir}/checkpoints/fold").trigger(**trigger).start())
