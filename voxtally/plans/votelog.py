@@ -39,11 +39,18 @@ def write_validated(t: Tables, out_dir: str) -> DataFrame:
     return t.spark.read.parquet(write_table(validated, f"{out_dir}/validated_actions", partition_by=["outcome"]))
 
 
-def change_feed(t: Tables, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Write the validated actions and the change feed; return both read back."""
+def change_feed(t: Tables, out_dir: str, keep_validated: bool = True) -> tuple[DataFrame | None, DataFrame]:
+    """Write the change feed (and, when kept, the validated actions); return them read back.
+
+    Jobs that need only the feed skip writing the validated actions; the
+    feed itself is always written once, since every output of a job reads it.
+    """
     spark = t.spark
-    validated = write_validated(t, out_dir)
-    accepted = validated.filter(F.col("outcome") == "accepted")
+    if keep_validated:
+        validated = write_validated(t, out_dir)
+        accepted = validated.filter(F.col("outcome") == "accepted")
+    else:
+        validated, accepted = None, validated_actions(t).filter(F.col("reject_reason").isNull())
     cpath = write_table(votelog.vote_changes(accepted, t.poll_votes), f"{out_dir}/vote_changes")
     return validated, spark.read.parquet(cpath)
 
@@ -57,19 +64,19 @@ def ingest_vote_actions(spark: SparkSession, tables_dir: str, out_dir: str | Non
 def vote_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The effective change feed of the accepted vote log."""
     t = Tables(spark, tables_dir)
-    _, changes = change_feed(t, out_dir or run_folder(spark, "vote_changes"))
+    _, changes = change_feed(t, out_dir or run_folder(spark, "vote_changes"), keep_validated=False)
     return changes.select(*CHANGE_COLUMNS)
 
 
 def folded_votes(t: Tables, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """The change feed (written) and the current votes after it, for reports that need no new table version."""
-    _, changes = change_feed(t, out_dir)
+    _, changes = change_feed(t, out_dir, keep_validated=False)
     return changes, votelog.fold_votes(t.poll_votes, changes)
 
 
 def apply_log(t: Tables, out_dir: str) -> dict[str, DataFrame]:
     """Apply the accepted log: new votes, recounted answers, bumped polls, committed together."""
-    _, changes = change_feed(t, out_dir)
+    _, changes = change_feed(t, out_dir, keep_validated=False)
     new_votes = votelog.fold_votes(t.poll_votes, changes)
     answers = tally.recount_answers(t.poll_answers, new_votes).withColumn("vote_count", F.col("vote_count").cast("int"))
     polls = votelog.bump_polls(t.polls, votelog.effective_touches(changes))
@@ -88,14 +95,14 @@ def apply_vote_log(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 def unscored_polls(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Polls whose score must be recalculated after effective vote changes."""
     t = Tables(spark, tables_dir)
-    _, changes = change_feed(t, out_dir or run_folder(spark, "unscored_polls"))
+    _, changes = change_feed(t, out_dir or run_folder(spark, "unscored_polls"), keep_validated=False)
     return votelog.unscored_polls(changes)
 
 
 def story_updates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Activity-story update time and new-vote count per enabled poll."""
     t = Tables(spark, tables_dir)
-    _, changes = change_feed(t, out_dir or run_folder(spark, "story_updates"))
+    _, changes = change_feed(t, out_dir or run_folder(spark, "story_updates"), keep_validated=False)
     return votelog.story_updates(t.polls, changes)
 
 
