@@ -174,3 +174,27 @@ def test_normalize_keeps_text_and_fixes_flags(spark):
     got = {r.poll_id: (r.name, r.description, r.hide_results) for r in normalize_polls(polls).collect()}
     assert got == {"p": ("  Pad\t", "", False), "q": ("x", "d", False)}
     assert normalize_polls(polls).filter(F.col("voting_end_utc").isNull()).count() == 1
+
+
+def test_answer_listed_twice_is_renamed_once(spark):
+    polls = polls_df(spark, [("p", "n", None, 5, 1, True, True, T0, T0, False, None)])
+    answers = spark.createDataFrame([("a", "p", "x", 0), ("b", "p", "y", 0)],
+                                    "answer_id string, poll_id string, name string, vote_count int")
+    votes = spark.createDataFrame([("p", 1, "b", T0, T0)], "poll_id string, user_id long, answer_id string, "
+                                                           "created_utc timestamp, last_updated_utc timestamp")
+    groups = spark.createDataFrame([(1, "g", None, "PublicOpen", T0)],
+                                   "group_id long, name string, parent_group_id long, group_type string, created_utc timestamp")
+    grants = spark.createDataFrame([], "group_id long, role_id long, user_id long, permission string, granted_utc timestamp")
+    later = datetime(2026, 4, 5, tzinfo=UTC)
+    edits = spark.createDataFrame(
+        [(1, later, 5, "p", None, None, None, None, None, None, None,
+          [("a", "first"), ("a", "second"), ("NEW", "z")])],
+        "edit_id long, submitted_utc timestamp, actor_user_id long, poll_id string, name string, description string, "
+        "group_id long, author_user_id long, hide_results boolean, voting_end_utc timestamp, clear_voting_end boolean, "
+        "answers array<struct<answer_id:string,name:string>>")
+    p, a, v, report = changes.apply_answer_edits(polls, answers, votes, edits, groups, grants)
+    names = sorted(r.name for r in a.collect())
+    assert names == ["second", "z"]          # 'b' left out: deleted with its vote
+    assert v.count() == 0
+    assert p.first().last_updated_utc.replace(tzinfo=UTC) == later
+    assert {r.op for r in report.collect()} == {"update", "create", "delete"}

@@ -253,7 +253,9 @@ def apply_answer_edits(polls: DataFrame, answers: DataFrame, votes: DataFrame, e
     creates = (plan.filter(F.col("op") == "create")
                .select("poll_id", fresh_answer_id(F.col("edit_id"), F.col("position")).alias("answer_id"), "name",
                        F.lit(0).cast("bigint").alias("vote_count")))
-    renames = plan.filter(F.col("op") == "update").select("answer_id", F.col("name").alias("_new_name"))
+    # An id listed twice in one desired set is renamed once, to its last listed name.
+    renames = (plan.filter(F.col("op") == "update").groupBy("answer_id")
+               .agg(F.max_by("name", "position").alias("_new_name")))
     deletes = plan.filter(F.col("op") == "delete").select("poll_id", "answer_id")
     kept_votes = votes.join(deletes, ["poll_id", "answer_id"], "left_anti")
     removed = count_votes(votes.join(deletes, ["poll_id", "answer_id"], "left_semi"))
