@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from voxtally.functions.visibility import results_hidden
 from voxtally.operators.polls import enabled_polls
 from voxtally.operators.tally import poll_totals, vote_counts
+from voxtally.session import checkpointed
 
 DEFAULT_PAGE_SIZE = 20
 MAX_PAGE_SIZE = 100
@@ -46,8 +47,9 @@ def group_poll_pages(polls: DataFrame, answers: DataFrame, votes: DataFrame, as_
     counting, so the work after ranking is proportional to the page, not to
     the whole vote table.
     """
-    ranked = ranked_page(enabled_polls(polls), ["group_id"],
-                         [F.col("created_utc").desc(), F.col("poll_id").asc()], size, index)
+    # The page (at most size rows per group) feeds four joins below: rank once and keep it.
+    ranked = checkpointed(ranked_page(enabled_polls(polls), ["group_id"],
+                                      [F.col("created_utc").desc(), F.col("poll_id").asc()], size, index))
     page_ids = ranked.select("poll_id")
     page_answers = answers.join(page_ids, "poll_id", "left_semi")
     page_votes = votes.join(page_ids, "poll_id", "left_semi")
