@@ -72,9 +72,12 @@ class VoteStream:
 
     def __init__(self, spark: SparkSession, tables_dir: str, source_dir: str, out_dir: str,
                  pattern: str = "vote_actions*.parquet", max_files_per_trigger: int | None = None,
-                 retry_window: str = "1 hour"):
+                 retry_window: str = "1 hour", partitions: int | None = None):
         self.spark = spark
         self.retry_window = retry_window
+        # Shuffle and state-store partitions of both stages (streaming plans do not coalesce them at run
+        # time); by default one per core of the cluster.  Fixed in the checkpoint at the first run.
+        self.partitions = partitions or spark.sparkContext.defaultParallelism
         self.tables = Tables(spark, tables_dir)
         self.source_dir, self.pattern, self.max_files = source_dir, pattern, max_files_per_trigger
         self.out_dir = out_dir.rstrip("/")
@@ -115,14 +118,24 @@ class VoteStream:
         changes.unpersist()
         batch.unpersist()
 
+    def _start(self, writer) -> StreamingQuery:
+        """Start a query with this stream's partition count (the query keeps its own copy of the settings)."""
+        key = "spark.sql.shuffle.partitions"
+        before = self.spark.conf.get(key)
+        self.spark.conf.set(key, str(self.partitions))
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(key, before)
+
     def _validate_query(self, trigger: dict) -> StreamingQuery:
         """Stage 1: validate each landed action once; write it with its outcome (the quarantine is 'rejected')."""
         validated = self._validated().select(
             "action_id", "action_utc", "received_utc", "poll_id", "user_id", "answer_id", "action", "reject_reason",
             F.when(F.col("reject_reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"))
-        return (validated.writeStream.format("parquet").partitionBy("outcome")
-                .option("path", f"{self.out_dir}/validated")
-                .option("checkpointLocation", f"{self.out_dir}/checkpoints/validate").trigger(**trigger).start())
+        return self._start(validated.writeStream.format("parquet").partitionBy("outcome")
+                           .option("path", f"{self.out_dir}/validated")
+                           .option("checkpointLocation", f"{self.out_dir}/checkpoints/validate").trigger(**trigger))
 
     def _fold_query(self, trigger: dict) -> StreamingQuery:
         """Stage 2: keep each key's accepted history in aggregation state and fold the touched keys per batch."""
@@ -133,8 +146,8 @@ class VoteStream:
                    .groupBy("poll_id", "user_id")
                    .agg(F.collect_set(F.struct("action_id", "action_utc", "answer_id", "action")).alias("history"),
                         F.max("start_answer_id").alias("start_answer_id")))
-        return (history.writeStream.outputMode("update").foreachBatch(self._fold_batch)
-                .option("checkpointLocation", f"{self.out_dir}/checkpoints/fold").trigger(**trigger).start())
+        return self._start(history.writeStream.outputMode("update").foreachBatch(self._fold_batch)
+                           .option("checkpointLocation", f"{self.out_dir}/checkpoints/fold").trigger(**trigger))
 
     def start(self, interval: str = "30 seconds") -> list[StreamingQuery]:
         """Run both stages continuously, one micro-batch per ``interval`` (stage 2 follows stage 1's commits)."""
