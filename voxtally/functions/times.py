@@ -13,8 +13,10 @@ WINDOWS_ZONES = {
     "W. Europe Standard Time": "Europe/Berlin",
 }
 
-# IANA names known to the tz database shipped with Python; 'Factory' and 'localtime' are not real zones.
-IANA_ZONES = sorted(z for z in zoneinfo.available_timezones() if z not in {"Factory", "localtime"})
+# IANA names known to the tz database shipped with Python, less names Spark cannot convert:
+# 'Factory' and 'localtime' are not real zones, and 'ROC' is a legacy link the JVM's zone database lacks.
+NOT_CONVERTIBLE = {"Factory", "localtime", "ROC"}
+IANA_ZONES = sorted(z for z in zoneinfo.available_timezones() if z not in NOT_CONVERTIBLE)
 
 
 def _col(c: str | Column) -> Column:
