@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from voxtally.functions.times import utc_date, utc_wall
 from voxtally.operators.access import READ, public_groups, user_grants, with_system_flag
 from voxtally.session import bounded_broadcast
 
@@ -163,7 +164,6 @@ def daily_activity(validated: DataFrame, changes: DataFrame) -> DataFrame:
     are unioned and counted in one aggregate instead of being joined on
     action_id.
     """
-    from voxtally.functions.times import utc_date
     rejected = (validated.filter(F.col("reject_reason").isNotNull())
                 .select("group_id", "action_utc", F.lit("rejected").alias("kind")))
     accepted = changes.select("group_id", "action_utc", F.col("op").alias("kind"))
@@ -172,3 +172,29 @@ def daily_activity(validated: DataFrame, changes: DataFrame) -> DataFrame:
               for k, name in [("create", "creates"), ("update", "updates"), ("delete", "deletes"),
                               ("noop", "noops"), ("rejected", "rejected")]]
     return rows.groupBy("group_id", "day").agg(*counts)
+
+
+def hourly_velocity(changes: DataFrame) -> DataFrame:
+    """Per poll and UTC hour of action: effective creates, updates and deletes (noops excluded)."""
+    hour = F.date_trunc("hour", utc_wall("action_utc")).alias("hour_utc")
+    counts = [F.count(F.when(F.col("op") == k, 1)).cast("bigint").alias(name)
+              for k, name in [("create", "creates"), ("update", "updates"), ("delete", "deletes")]]
+    return changes.filter(F.col("op") != "noop").groupBy("poll_id", hour).agg(*counts)
+
+
+def late_arrivals(actions: DataFrame) -> DataFrame:
+    """Per client and UTC arrival day: actions, how many arrived after a later action of their (poll, user), and the
+    largest arrival delay in seconds.
+
+    An action is late when some action of the same key that comes after it in
+    action order (action_utc, action_id) was received before it: the minimum
+    arrival time over the following rows of the key's window tells.
+    """
+    later = (Window.partitionBy("poll_id", "user_id").orderBy("action_utc", "action_id")
+             .rowsBetween(1, Window.unboundedFollowing))
+    flagged = actions.withColumn("_late", F.coalesce(F.min("received_utc").over(later) < F.col("received_utc"),
+                                                      F.lit(False)))
+    delay = (F.unix_micros("received_utc") - F.unix_micros("action_utc")).cast("double") / F.lit(1_000_000.0)
+    return (flagged.groupBy("client", utc_date("received_utc").alias("day"))
+            .agg(F.count(F.lit(1)).alias("actions"), F.count(F.when(F.col("_late"), 1)).alias("late_actions"),
+                 F.max(delay).alias("max_delay_seconds")))

@@ -132,6 +132,19 @@ def daily_vote_activity(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return votelog.daily_activity(validated, changes)
 
 
+def hourly_vote_velocity(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per poll and hour: effective creates, changes and withdrawals, for spotting trending polls."""
+    t = Tables(spark, tables_dir)
+    _, changes = change_feed(t, out_dir or run_folder(spark, "hourly_vote_velocity"), keep_validated=False)
+    return votelog.hourly_velocity(changes)
+
+
+def late_arrivals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client and arrival day: actions, late ones (arrived after a later action of the same key), worst delay."""
+    t = Tables(spark, tables_dir)
+    return votelog.late_arrivals(votelog.distinct_actions(t.vote_actions))
+
+
 def results_at_close(spark: SparkSession, tables_dir: str, from_utc: str = DEFAULT_FROM, to_utc: str = DEFAULT_TO,
                      out_dir: str | None = None) -> DataFrame:
     """Final count and share per answer of polls whose voting closed in [from_utc, to_utc)."""
@@ -268,3 +281,23 @@ select a.answer_id, a.poll_id, count(v.poll_id) as vote_count
 from poll_answers a left join newv v on v.poll_id = a.poll_id and v.answer_id = a.answer_id
 group by a.answer_id, a.poll_id
 """
+
+HOURLY_VOTE_VELOCITY_SQL = "with " + VOTE_LOG_SQL + """
+select poll_id, date_trunc('hour', timezone('UTC', action_utc)) as hour_utc,
+  count(*) filter (where op = 'create') as creates, count(*) filter (where op = 'update') as updates,
+  count(*) filter (where op = 'delete') as deletes
+from chg where op <> 'noop' group by 1, 2
+"""
+
+LATE_ARRIVALS_REPORT_SQL = """
+with va as (select distinct * from vote_actions),
+f as (
+  select *, coalesce(min(received_utc) over (partition by poll_id, user_id order by action_utc, action_id
+                                            rows between 1 following and unbounded following) < received_utc, false)
+    as late
+  from va)
+select client, cast(timezone('UTC', received_utc) as date) as day, count(*) as actions,
+  count(*) filter (where late) as late_actions,
+  max((epoch_us(received_utc) - epoch_us(action_utc)) / 1000000.0) as max_delay_seconds
+from f group by 1, 2
+"""
