@@ -6,6 +6,7 @@ import pytest
 
 from conftest import data_dir
 from voxtally.sources.sinks import committed_tables_dir
+from voxtally.operators import votelog as votelog_ops
 from voxtally.plans import votelog
 from voxtally.sources.tables import Tables
 
@@ -94,3 +95,30 @@ def test_applying_the_log_twice_changes_nothing(spark):
         a = spark.read.parquet(os.path.join(committed_tables_dir(spark, first), f"{name}.parquet"))
         b = spark.read.parquet(os.path.join(committed_tables_dir(spark, second), f"{name}.parquet"))
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+
+
+def test_fold_with_one_poll_holding_a_third_of_the_log(spark):
+    from pyspark.sql import functions as F
+
+    d = data_dir("odd")
+    t = Tables(spark, d)
+    # Made-up skew: every third action is re-pointed at one poll and one of its answers.
+    public = t.permission_grants.filter("permission = 'Group_ReadGroup' and user_id is null").select("group_id")
+    open_polls = (t.polls.filter("voting_end_utc is null").join(public, "group_id", "left_semi")
+                  .join(t.community_groups.select("group_id"), "group_id", "left_semi").select("poll_id"))
+    hot = t.poll_answers.join(open_polls, "poll_id").orderBy("poll_id", "answer_id").first()
+    pick = F.col("action_id") % 3 == 0
+    actions = (votelog_ops.distinct_actions(t.vote_actions)
+               .withColumn("poll_id", F.when(pick, F.lit(hot.poll_id)).otherwise(F.col("poll_id")))
+               .withColumn("answer_id", F.when(pick & (F.col("action") == "vote"), F.lit(hot.answer_id))
+                           .otherwise(F.col("answer_id"))))
+    validated = votelog_ops.validate_actions(actions, t.polls, t.poll_answers, t.community_groups, t.site_users,
+                                             t.permission_grants)
+    accepted = validated.filter("reject_reason is null")
+    got = {r.action_id: (r.op, r.old_answer_id, r.new_answer_id)
+           for r in votelog_ops.vote_changes(accepted, t.poll_votes).collect()}
+    start = {(v.poll_id, v.user_id): (v.answer_id, v.created_utc, v.last_updated_utc) for v in t.poll_votes.collect()}
+    want, _ = brute_force([r.asDict() for r in accepted.collect()], start)
+    assert got == want
+    on_hot = accepted.filter(F.col("poll_id") == hot.poll_id).count()
+    assert on_hot > len(got) / 10, (on_hot, hot.poll_id)
