@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m voxtally JOB TABLES_DIR [--out FOLDER] [--show N] [--set name=value ...] [--master URL]
+    python -m voxtally JOB TABLES_DIR [--out FOLDER | --explain] [--show N] [--set name=value ...] [--master URL]
 
 JOB is any job of :mod:`voxtally.plans` or :mod:`voxtally.streaming.jobs`
 (``python -m voxtally --list`` prints them).  Parameters are passed with
@@ -53,6 +53,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="job parameter")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; omit on a cluster")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--explain", action="store_true", help="print the result's formatted physical plan instead of computing it "
+                             "(jobs that write tables still write them)")
     args = parser.parse_args(argv)
     if args.list or not args.job:
         for name, fn in sorted(jobs.items()):
@@ -73,7 +75,9 @@ def main(argv: list[str] | None = None) -> int:
     # DataFrame parameters (such as a merge's user map) are given as parquet paths.
     kwargs = {k: spark.read.parquet(v) if annotations.get(k) == "DataFrame" else _value(v) for k, v in params.items()}
     result = fn(spark, args.tables_dir, **kwargs)
-    if args.out:
+    if args.explain:
+        result.explain("formatted")
+    elif args.out:
         result.write.mode("errorifexists").parquet(args.out)
         print(args.out)
     else:
