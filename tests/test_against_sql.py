@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same, data_dir, duck
+from table_checks import assert_same, data_dir, duck
 from voxtally.plans import access, changes, community, documents, listing, polls, scoring, tallies, votelog
 
 

@@ -4,7 +4,7 @@ import tempfile
 
 import pytest
 
-from conftest import data_dir
+from table_checks import data_dir
 from voxtally.sources.sinks import committed_tables_dir
 from voxtally.plans import changes
 from voxtally.sources.tables import Tables

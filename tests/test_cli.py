@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-from conftest import data_dir
+from table_checks import data_dir
 from voxtally.__main__ import available_jobs, main
 
 

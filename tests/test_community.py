@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from conftest import data_dir, duck
+from table_checks import data_dir, duck
 from voxtally.plans import community
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from voxtally.functions.text import clean_text, rendered
 from voxtally.operators.scoring import ScoreSpec, register_metric
 from voxtally.plans import edits

@@ -1,6 +1,6 @@
 """Paging parameters: later pages and clamping."""
 
-from conftest import data_dir
+from table_checks import data_dir
 from voxtally.operators.listing import clamp_page
 from voxtally.plans import documents, listing
 from voxtally.sources.tables import Tables

@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from voxtally.operators import documents, listing, votelog
 from voxtally.operators.polls import enabled_polls
 from voxtally.plans import access, tallies

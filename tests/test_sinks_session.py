@@ -39,3 +39,11 @@ def test_bounded_broadcast_checks_size(spark):
     hinted = bounded_broadcast(small, 100)
     assert hinted is not small and hinted.count() == 10
     assert bounded_broadcast(big, 100) is big
+
+
+def test_reruns_are_read_back_in_order(spark):
+    run = tempfile.mkdtemp(prefix="run-order-")
+    for n in range(1, 6):
+        write_tables_together(run, {"polls": spark.range(n)})
+        assert read_committed(spark, run, "polls").count() == n
+    assert write_table(spark.range(1), f"{run}/report") != write_table(spark.range(2), f"{run}/report")

@@ -7,7 +7,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same, data_dir, duck
+from table_checks import assert_same, data_dir, duck
 from voxtally.plans import votelog
 from voxtally.streaming import jobs
 from voxtally.streaming.votes import VoteStream
@@ -128,3 +128,32 @@ def test_compaction_keeps_current_tables(spark):
     con = duck(d)
     assert_same(stream.changes(), con, votelog.VOTE_CHANGES_SQL)
     assert_same(stream.tallies(), con, votelog.LIVE_TALLIES_SQL)
+
+
+def test_late_files_lose_no_action(spark):
+    d = data_dir("sf0.001")
+    tables, landing, split = (tempfile.mkdtemp(prefix=f"run-l{n}-") for n in ("tables", "landing", "split"))
+    stage(d, tables)
+    files = land_in_arrival_order(d, split, 4)
+    stream = VoteStream(spark, tables, landing, tempfile.mkdtemp(prefix="run-lout-"), max_files_per_trigger=1)
+    for i in (0, 3, 1, 2):
+        shutil.copy2(files[i], landing)
+        stream.run_available()
+    con = duck(d)
+    assert_same(stream.changes(), con, votelog.VOTE_CHANGES_SQL)
+    landed = con.execute("select count(distinct action_id) from vote_actions").fetchall()[0][0]
+    assert stream.changes().count() + stream.quarantine().count() == landed
+
+
+def test_table_stored_as_folder_and_empty_log(spark):
+    d = data_dir("odd")
+    tables = tempfile.mkdtemp(prefix="run-ftables-")
+    stage(d, tables)
+    actions = spark.read.parquet(f"{d}/vote_actions.parquet")
+    actions.repartition(3).write.parquet(f"{tables}/vote_actions.parquet")
+    assert_same(jobs.stream_vote_changes(spark, tables), duck(d), votelog.VOTE_CHANGES_SQL)
+    empty = tempfile.mkdtemp(prefix="run-etables-")
+    stage(d, empty)
+    actions.limit(0).write.parquet(f"{empty}/vote_actions.parquet")
+    assert votelog.ingest_vote_actions(spark, empty).count() == 0
+    assert jobs.stream_vote_changes(spark, empty).count() == 0

@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-from conftest import data_dir
+from table_checks import data_dir
 from voxtally.plans import polls as poll_jobs
 from voxtally.sources.tables import SCHEMAS, Tables
 

@@ -1,6 +1,6 @@
 """Laws of the tally jobs."""
 
-from conftest import data_dir
+from table_checks import data_dir
 from voxtally.plans import tallies
 
 

@@ -34,3 +34,14 @@ def test_utc_date_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert str(d) == "2026-05-01"
+
+
+def test_hour_that_clocks_repeat(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        instants = F.explode(F.array(*[F.lit(datetime(2026, 11, 1, h, 30, tzinfo=timezone.utc)) for h in (4, 5, 6)]))
+        rows = spark.range(1).select(instants.alias("t")).select(local_wall("t", F.lit("UTC")).alias("utc")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [r.utc for r in rows] == [datetime(2026, 11, 1, h, 30) for h in (4, 5, 6)]

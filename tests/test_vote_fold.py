@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from conftest import data_dir
+from table_checks import data_dir
 from voxtally.sources.sinks import committed_tables_dir
 from voxtally.operators import votelog as votelog_ops
 from voxtally.plans import votelog

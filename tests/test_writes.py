@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-from conftest import data_dir
+from table_checks import data_dir
 from voxtally.plans import documents, listing
 from voxtally.sources.sinks import read_committed
 from voxtally.sources.tables import Tables

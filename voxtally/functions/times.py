@@ -25,7 +25,8 @@ def _col(c: str | Column) -> Column:
 
 def utc_wall(ts: str | Column) -> Column:
     """The UTC wall-clock time of an instant as ``timestamp_ntz``, whatever the session zone."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
+    seconds = (F.unix_micros(_col(ts).cast("timestamp")) / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def utc_date(ts: str | Column) -> Column:
@@ -35,6 +36,8 @@ def utc_date(ts: str | Column) -> Column:
 
 def zone_name(zone: str | Column) -> Column:
     """A usable IANA zone: IANA names pass, known Windows names map, anything else is 'UTC'."""
+    if not IANA_ZONES:
+        raise RuntimeError("this machine has no time-zone database; install the tzdata package")
     z = _col(zone)
     mapped = F.lit(None).cast("string")
     for win, iana in WINDOWS_ZONES.items():
@@ -44,4 +47,4 @@ def zone_name(zone: str | Column) -> Column:
 
 def local_wall(ts: str | Column, zone: str | Column) -> Column:
     """Wall-clock time of an instant in ``zone`` (daylight saving applied) as ``timestamp_ntz``."""
-    return F.convert_timezone(F.current_timezone(), _col(zone), _col(ts).cast("timestamp_ntz"))
+    return F.convert_timezone(F.lit("UTC"), _col(zone), utc_wall(ts))

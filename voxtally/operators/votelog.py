@@ -29,12 +29,12 @@ GROUP_BROADCAST_ROWS = 100_000
 def distinct_actions(actions: DataFrame) -> DataFrame:
     """One row per action_id.
 
-    A retried delivery repeats the whole row (rows equal in action_id are
-    copies), so a plain ``distinct`` drops them; it plans as a hash aggregate
-    with partial aggregation, where de-duplicating on the id alone would need
-    a sort-based aggregate to carry the string columns along.
+    Of retried deliveries the first to arrive counts, also if a later one
+    differs from it.
     """
-    return actions.distinct()
+    others = [c for c in actions.columns if c not in ("action_id", "received_utc")]
+    first = F.min(F.struct("received_utc", *others)).alias("first")
+    return actions.groupBy("action_id").agg(first).select("action_id", "first.*").select(*actions.columns)
 
 
 def validate_actions(actions: DataFrame, polls: DataFrame, answers: DataFrame, groups: DataFrame,

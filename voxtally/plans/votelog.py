@@ -36,7 +36,8 @@ def write_validated(t: Tables, out_dir: str) -> DataFrame:
     """
     validated = validated_actions(t).withColumn(
         "outcome", F.when(F.col("reject_reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")))
-    return t.spark.read.parquet(write_table(validated, f"{out_dir}/validated_actions", partition_by=["outcome"]))
+    path = write_table(validated, f"{out_dir}/validated_actions", partition_by=["outcome"])
+    return t.spark.read.schema(validated.schema).parquet(path)  # an empty log leaves no file to infer it from
 
 
 def change_feed(t: Tables, out_dir: str, keep_validated: bool = True) -> tuple[DataFrame | None, DataFrame]:

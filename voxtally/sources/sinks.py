@@ -7,8 +7,8 @@ appear together) is written by one *attempt* into its own folder,
 ``<run>/_commit-<id>`` written, naming the attempt and its tables.  Readers
 go through a marker, so a crash between tables leaves no half-applied
 version visible, and a rerun into the same run folder simply writes a new
-attempt: nothing is deleted or overwritten.  Attempts of the same job on the
-same input are identical, so any committed attempt may be read.
+attempt: nothing is deleted or overwritten.  Attempts are numbered, and
+readers get the last committed one.
 """
 
 from __future__ import annotations
@@ -22,35 +22,52 @@ from pyspark.sql import DataFrame, SparkSession
 from voxtally.sources.tables import table_path
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> str:
-    """Write ``df`` as parquet at ``path`` (a new folder by default) and return the path."""
-    w = df.write.mode(mode)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    return path
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as parquet to a new folder and return its path.
+
+    That is ``path``, or ``path-2``, ``path-3``, ... where earlier runs have
+    left something there.
+    """
+    number = 1
+    while True:
+        target = path if number == 1 else f"{path}-{number}"
+        w = df.write.mode("errorifexists")
+        if partition_by:
+            w = w.partitionBy(*partition_by)
+        try:
+            w.parquet(target)
+            return target
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_ALREADY_EXISTS":
+                raise
+            number += 1
 
 
 def write_tables_together(run_dir: str, tables: dict[str, DataFrame]) -> dict[str, str]:
     """Write the tables of one change set as a new attempt, then the marker that commits them."""
-    attempt = uuid.uuid4().hex[:12]
+    spark = next(iter(tables.values())).sparkSession
+    number = max((c["number"] for c in _commits(spark, run_dir)), default=0) + 1
+    attempt = f"{number:06d}-{uuid.uuid4().hex[:12]}"
     base = f"{run_dir}/attempt-{attempt}/tables"
     paths = {name: write_table(df, table_path(base, name)) for name, df in tables.items()}
-    spark = next(iter(tables.values())).sparkSession
-    marker = json.dumps({"attempt": attempt, "tables": sorted(tables)})
+    marker = json.dumps({"number": number, "attempt": attempt, "tables": sorted(tables)})
     spark.createDataFrame([(marker,)], "commit string").coalesce(1).write.mode("errorifexists").text(
         f"{run_dir}/_commit-{attempt}")
     return paths
 
 
-def _latest_commit(spark: SparkSession, run_dir: str) -> dict:
+def _commits(spark: SparkSession, run_dir: str) -> list[dict]:
     try:
-        rows = [json.loads(r[0]) for r in spark.read.text(f"{run_dir}/_commit-*").collect()]
+        return [json.loads(r[0]) for r in spark.read.text(f"{run_dir}/_commit-*").collect()]
     except AnalysisException:
-        rows = []
+        return []
+
+
+def _latest_commit(spark: SparkSession, run_dir: str) -> dict:
+    rows = _commits(spark, run_dir)
     if not rows:
         raise FileNotFoundError(f"no committed change set in {run_dir}")
-    return max(rows, key=lambda r: r["attempt"])
+    return max(rows, key=lambda r: (r["number"], r["attempt"]))
 
 
 def committed_tables_dir(spark: SparkSession, run_dir: str) -> str:

@@ -14,8 +14,7 @@ kept by Spark's state store, JVM side).  Every micro-batch therefore sees,
 for each key it touched, the key's whole history, including a late action
 that arrived after later actions of the key; ``foreachBatch`` runs the batch
 change-feed operator over exactly those keys.  Retried copies (same action,
-same row) are dropped in stage 1 when they arrive within the retry window
-and collapse in the history set otherwise.  Ops follow action order, never
+same row) collapse in the history set.  Ops follow action order, never
 arrival order, and the final rows equal the batch change feed.
 
 Each micro-batch appends *revisions* keyed by its batch id: the recomputed
@@ -52,15 +51,20 @@ VALIDATED_SCHEMA = T.StructType(
 
 # Key of each revision kind: the current table keeps the latest revision per key.
 REVISION_KEYS = {"change": ["action_id"], "key": ["poll_id", "user_id"]}
+REVISION_SCHEMAS = {
+    "change": "action_id long, poll_id string, user_id long, action_utc timestamp, op string, old_answer_id string, "
+              "new_answer_id string, batch_id long",
+    "key": "poll_id string, user_id long, creates long, last_create_utc timestamp, changes long, "
+           "last_change_utc timestamp, start_answer_id string, final_answer_id string, batch_id long"}
 
 
 def action_stream(spark: SparkSession, source_dir: str, pattern: str = "vote_actions*.parquet",
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed vote-action files as a stream, read with the declared schema, oldest file first."""
-    reader = spark.readStream.schema(SCHEMAS["vote_actions"]).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(SCHEMAS["vote_actions"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{pattern}")  # files, or folders of part files
 
 
 class VoteStream:
@@ -72,9 +76,8 @@ class VoteStream:
 
     def __init__(self, spark: SparkSession, tables_dir: str, source_dir: str, out_dir: str,
                  pattern: str = "vote_actions*.parquet", max_files_per_trigger: int | None = None,
-                 retry_window: str = "1 hour", partitions: int | None = None):
+                 partitions: int | None = None):
         self.spark = spark
-        self.retry_window = retry_window
         # Shuffle and state-store partitions of both stages (streaming plans do not coalesce them at run
         # time); by default one per core of the cluster.  Fixed in the checkpoint at the first run.
         self.partitions = partitions or spark.sparkContext.defaultParallelism
@@ -84,11 +87,9 @@ class VoteStream:
 
     def _validated(self) -> DataFrame:
         t = self.tables
-        # Retried copies arrive close together: drop them early with bounded state.  Copies arriving
-        # further apart are still exact, since the key history is a set and the quarantine is read distinct.
-        stream = (action_stream(self.spark, self.source_dir, self.pattern, self.max_files)
-                  .withWatermark("received_utc", self.retry_window)
-                  .dropDuplicatesWithinWatermark(["action_id"]))
+        # No watermark: it would drop actions that land late.  Retried copies are harmless, since the key
+        # history is a set and the quarantine is read distinct.
+        stream = action_stream(self.spark, self.source_dir, self.pattern, self.max_files)
         return validate_actions(stream, t.polls, t.poll_answers, t.community_groups, t.site_users,
                                 t.permission_grants)
 
@@ -176,7 +177,13 @@ class VoteStream:
 
     def _revisions(self, kind: str) -> DataFrame:
         """The latest snapshot of ``kind`` (if any) plus every revision appended after it."""
-        log = self.spark.read.parquet(f"{self.out_dir}/revisions/{kind}")
+        path = f"{self.out_dir}/revisions/{kind}"
+        try:
+            log = self.spark.read.schema(REVISION_SCHEMAS[kind]).parquet(path)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            log = self.spark.createDataFrame([], REVISION_SCHEMAS[kind])  # no action has been accepted yet
         snapshot = self._snapshot()
         if snapshot is None:
             return log
@@ -199,7 +206,8 @@ class VoteStream:
         marker, written last, so an interrupted one is simply ignored.
         Returns the batch id covered.
         """
-        upto = self.spark.read.parquet(f"{self.out_dir}/revisions/change").agg(F.max("batch_id")).first()[0]
+        # A batch writes its keys last, so one whose keys are there is complete.
+        upto = self._revisions("key").agg(F.max("batch_id")).first()[0]
         done = self._snapshot()
         if upto is None or (done is not None and done[0] >= upto):
             return upto
