@@ -89,7 +89,7 @@ def converted_archives(spark: SparkSession, archives: DataFrame, out_dir: str |
     The records' HTTP headers hold the page number as ``X-Page-Id``; of equal
     payloads the one with the largest number is stored.
     """
-    page = lambda headers: F.regexp_extract(headers, r"(?m)^X-Page-Id: (-?\d+)", 1).cast("long")
+    page = lambda headers: F.regexp_extract(headers, r"(?m)^X-Page-Id: (-?\d+)", 1).try_cast("long")
     path = out_dir or run_folder(spark, "converted_archives")
     write_warc(to_warc(read_arc(archives), page(http_parts()[0])), path)
     headers, payload = http_parts()
