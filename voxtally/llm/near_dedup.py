@@ -107,6 +107,7 @@ def _banded(words: int, bands: int, rows: int):
 
 
 def _bag(words: int):
+    """The shingles of each text as 32-bit hashes, copies numbered: overlaps of multisets become overlaps of sets."""
     def bags(texts: pa.Array) -> pa.Array:
         parts = []
         for part in slices(texts):
@@ -115,9 +116,9 @@ def _bag(words: int):
             elements = mix(np.repeat(element, weight) + copy.astype(np.uint64) * _STEP)
             sizes = np.bincount(text, weights=weight, minlength=len(part)).astype(np.int64)
             parts.append(pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32),
-                                                  pa.array(elements.view(np.int64))))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
-    return F.arrow_udf(bags, "array<bigint>")
+                                                  pa.array((elements >> np.uint64(32)).astype(np.uint32).view(np.int32))))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+    return F.arrow_udf(bags, "array<int>")
 
 
 def _bridges(threshold: float):
@@ -161,7 +162,7 @@ def near_duplicate_documents(documents: DataFrame, threshold: float = 0.8, words
     is verified on the full texts.
 
     Equal texts are one entry while searching.  In each bucket all texts are
-    first compared with the one of smallest id; only buckets that still hold
+    first compared with those of smallest id; only buckets that still hold
     several components are then compared further, in blocks, so a large group
     of near copies takes time in proportion to its size.
 
@@ -183,10 +184,20 @@ def near_duplicate_documents(documents: DataFrame, threshold: float = 0.8, words
     bags = checkpointed(texts.join(wanted, ["doc_id", "key"], "left_semi")
                         .select(F.col("doc_id").alias("rep"), _bag(words)("text").alias("bag")).dropDuplicates(["rep"]))
     shared = F.size(F.array_intersect("bag", "other"))
-    links = checkpointed(
-        pairs.join(bags, "rep").join(bags.select(F.col("rep").alias("pivot"), F.col("bag").alias("other")), "pivot")
-        .filter(shared >= F.lit(threshold) * (F.size("bag") + F.size("other") - shared))
-        .select(F.col("rep").alias("a"), F.col("pivot").alias("b")))
+
+    def verified(some: DataFrame) -> DataFrame:
+        return checkpointed(
+            some.join(bags, "rep").join(bags.select(F.col("rep").alias("pivot"), F.col("bag").alias("other")), "pivot")
+            .filter(shared >= F.lit(threshold) * (F.size("bag") + F.size("other") - shared))
+            .select(F.col("rep").alias("a"), F.col("pivot").alias("b")))
+
+    # Most texts are linked by their first pair; the others are looked at only where they could join components.
+    links = verified(pairs.groupBy("rep").agg(F.min("pivot").alias("pivot")))
+    components = connected_components(links, "a", "b").withColumnRenamed("node", "rep")
+    ends = components.select(F.col("rep").alias("pivot"), F.col("component").alias("other"))
+    apart = (pairs.join(components, "rep", "left").join(ends, "pivot", "left")
+             .filter(F.coalesce("component", "rep") != F.coalesce("other", "pivot")).select("rep", "pivot"))
+    links = links.unionByName(verified(apart))
     components = connected_components(links, "a", "b").withColumnRenamed("node", "rep")
 
     placed = (entries.join(lowest.select("bucket"), "bucket", "left_semi").join(components, "rep", "left")
