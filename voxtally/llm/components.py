@@ -29,12 +29,16 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
         if state == before or not state[0]:
             break
         before = state
+        # A small table in many partitions would cost more in files than in data.
+        parts = -(-state[0] // 200_000)
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.filter("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        lowest = large.groupBy("u").agg(F.min("v").alias("m"))
+        lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")).coalesce(parts)
+        large = (both.filter("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .coalesce(parts).distinct().coalesce(parts))
+        lowest = large.groupBy("u").agg(F.min("v").alias("m")).coalesce(parts)
         small = large.join(lowest, "u").filter("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = checkpointed(small.unionByName(lowest.withColumnRenamed("m", "v")).distinct())
+        small = small.coalesce(parts).unionByName(lowest.withColumnRenamed("m", "v"))
+        edges = checkpointed(small.distinct().coalesce(parts))
     roots = edges.select(F.col("v").alias("node")).distinct().withColumn("component", F.col("node"))
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
 
