@@ -23,7 +23,7 @@ from voxtally.llm.simple8b import pack, unpack
 from voxtally.llm.token_files import read_token_files, write_token_files
 from voxtally.llm.vector_dedup import near_duplicate_vectors
 from voxtally.llm.vector_search import top_inner_products
-from voxtally.llm.word_pieces import decode_texts, encode_texts, encode_word, encode_words, load_pieces
+from voxtally.llm.word_pieces import decode_texts, encode_and_decode, encode_texts, encode_word, encode_words, load_pieces
 
 DOCS = "doc_id long, text string, lang string, source string, kept string, label long"
 ODD_TEXTS = [None, "", "  \n ", "word", "don't STOP, it's.", "a\x1cb İ Σ,", "日本 ,, x²", "<|endoftext|> é, ,́", "z" * 5000, "a\r\n\tb"]
@@ -181,7 +181,9 @@ def test_pieces_equal_the_library(spark):
     assert {r.word: [i for t in r.tokens for i in ([t.id] if t.id is not None else [pieces.byte_ids[b] for b in t.piece.encode()])]
             for r in folded} == own
     texts = [*ODD_TEXTS, " lead", "two  blanks ", *sentences(12, 5)]
-    for r in decode_texts(encode_texts(documents(spark, texts), file), file).collect():
+    apart = decode_texts(encode_texts(documents(spark, texts), file), file)
+    assert sorted(encode_and_decode(documents(spark, texts), file).collect(), key=str) == sorted(apart.collect(), key=str)
+    for r in apart.collect():
         assert r.ids == model.encode(texts[r.doc_id] or "") and r.decoded == (texts[r.doc_id] or "")
 
 

@@ -16,7 +16,7 @@ from voxtally.llm.token_files import read_token_files, write_token_files
 from voxtally.llm.vector_dedup import near_duplicate_vectors
 from voxtally.llm.vector_search import top_inner_products
 from voxtally.llm.web_archive import http_parts, read_arc, read_warc, to_warc, write_warc
-from voxtally.llm.word_pieces import decode_texts, encode_texts
+from voxtally.llm.word_pieces import encode_and_decode
 from voxtally.session import run_folder
 from voxtally.sources.tables import table_path
 
@@ -69,7 +69,7 @@ def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
     """The SentencePiece ids of every document, and the text that they decode to."""
     model = tokenizer_file("piece_bpe_32k.model", tokenizers)
-    return decode_texts(encode_texts(_table(spark, tables_dir, "documents").select("doc_id", "text"), model), model).drop("text")
+    return encode_and_decode(_table(spark, tables_dir, "documents").select("doc_id", "text"), model).drop("text")
 
 
 def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
