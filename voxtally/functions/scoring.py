@@ -24,6 +24,19 @@ def age_days(created: Column, as_of) -> Column:
     return F.greatest(F.lit(0.0), micros.cast("double") / F.lit(86_400_000_000.0))
 
 
+def decay_order(units: Column, created: Column, as_of, half_life_days: float = DEFAULT_HALF_LIFE_DAYS) -> Column:
+    """Orders polls as their decayed scores do; scores that are equal in exact arithmetic are equal here.
+
+    ``units`` is the undecayed score in whole units.  Twice the units one
+    half-life older is the same score, so factors of two become time.
+    """
+    low = units.bitwiseAND(-units)
+    half_life = F.lit(half_life_days * 86_400_000_000.0)
+    age = F.greatest(F.lit(0), F.unix_micros(ts_lit(as_of)) - F.unix_micros(created))
+    newer = (F.round(F.log2(low)) * half_life - age) / half_life
+    return F.when(units == 0, F.lit(0.0)).otherwise(units / low * F.pow(F.lit(2.0), newer))
+
+
 def decayed(value: Column, created: Column, as_of, half_life_days: float = DEFAULT_HALF_LIFE_DAYS,
             decay: bool = True) -> Column:
     """value * 0.5 ^ (age_days / half_life_days), or value itself without decay."""

@@ -10,9 +10,11 @@ moving rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from voxtally.operators.access import public_groups
+from voxtally.operators.tally import count_votes
 from voxtally.session import checkpointed
 
 
@@ -58,8 +60,8 @@ def subtree_totals(groups: DataFrame, polls: DataFrame, answers: DataFrame, vote
     shape = anc.groupBy("group_id").agg(F.max("distance").alias("depth"),
                                         F.max_by("ancestor_id", "distance").alias("_root"))
     enabled = polls.filter(F.col("is_enabled")).select("poll_id", "group_id")
-    per_poll_votes = matching_votes(votes, answers).join(enabled.select("poll_id"), "poll_id", "left_semi") \
-        .groupBy("poll_id").agg(F.count(F.lit(1)).alias("_v"))
+    per_poll_votes = (matching_votes(count_votes(votes), answers)
+                      .groupBy("poll_id").agg(F.sum("vote_count").alias("_v")))
     own = (enabled.join(per_poll_votes, "poll_id", "left").groupBy("group_id")
            .agg(F.count(F.lit(1)).alias("_p"), F.coalesce(F.sum("_v"), F.lit(0)).alias("_v")))
     # Each group's own counts go to itself and to every ancestor.
@@ -82,9 +84,9 @@ def group_activity(polls: DataFrame, answers: DataFrame, votes: DataFrame, comme
     base = polls.groupBy("group_id").agg(F.count(F.lit(1)).alias("polls"),
                                          F.count(F.when(F.col("is_enabled"), 1)).alias("enabled_polls"))
     n_answers = answers.join(pg, "poll_id").groupBy("group_id").agg(F.count(F.lit(1)).alias("answers"))
-    gv = matching_votes(votes, answers).join(pg, "poll_id")
-    n_votes = gv.groupBy("group_id").agg(F.count(F.lit(1)).alias("votes"))
-    n_voters = gv.select("group_id", "user_id").distinct().groupBy("group_id").agg(F.count(F.lit(1)).alias("voters"))
+    n_votes = (matching_votes(count_votes(votes), answers).join(pg, "poll_id")
+               .groupBy("group_id").agg(F.sum("vote_count").alias("votes")))
+    n_voters = matching_votes(votes, answers).join(pg, "poll_id").select("group_id", "user_id").distinct().groupBy("group_id").agg(F.count(F.lit(1)).alias("voters"))
     n_comments = comments.join(pg, "poll_id").groupBy("group_id").agg(F.count(F.lit(1)).alias("comments"))
     n_likes = (likes.select("poll_id", "user_id").distinct().join(pg, "poll_id").groupBy("group_id")
                .agg(F.count(F.lit(1)).alias("likes")))
@@ -118,3 +120,25 @@ def delay_quantiles(actions: DataFrame, accuracy: int = 10_000) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("actions"), q.alias("_q"), F.max(delay).alias("max_delay"))
             .select("client", "actions", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p99"),
                     F.col("_q")[2].alias("p999"), "max_delay"))
+
+
+def related_polls(polls: DataFrame, votes: DataFrame, grants: DataFrame, size: int) -> DataFrame:
+    """For each enabled poll, the ``size`` others that share most of its voters.
+
+    Similarity is the number of common voters over that of all voters of the
+    two.  Only polls of groups that everybody may read are suggested.  Votes
+    meet by user, and common voters are summed before the shuffle by poll.
+    """
+    enabled = polls.filter("is_enabled").select("poll_id", "group_id")
+    voters = votes.select("poll_id", "user_id").distinct()
+    sizes = voters.groupBy("poll_id").agg(F.count("*").alias("voters"))
+    known = voters.join(enabled.join(sizes, "poll_id"), "poll_id")
+    others = known.join(public_groups(grants), "group_id", "left_semi").select(
+        "user_id", F.col("poll_id").alias("related_poll_id"), F.col("voters").alias("related_voters"))
+    pairs = (known.join(others, "user_id").filter("poll_id != related_poll_id")
+             .groupBy("poll_id", "voters", "related_poll_id", "related_voters").agg(F.count("*").alias("common_voters")))
+    similarity = F.col("common_voters") / (F.col("voters") + F.col("related_voters") - F.col("common_voters"))
+    best = Window.partitionBy("poll_id").orderBy(F.desc("similarity"), F.desc("common_voters"), "related_poll_id")
+    return (pairs.withColumn("similarity", similarity).withColumn("position", F.row_number().over(best))
+            .filter(F.col("position") <= size)
+            .select("poll_id", "position", "related_poll_id", "common_voters", "similarity"))

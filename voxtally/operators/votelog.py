@@ -198,3 +198,19 @@ def late_arrivals(actions: DataFrame) -> DataFrame:
     return (flagged.groupBy("client", utc_date("received_utc").alias("day"))
             .agg(F.count(F.lit(1)).alias("actions"), F.count(F.when(F.col("_late"), 1)).alias("late_actions"),
                  F.max(delay).alias("max_delay_seconds")))
+
+
+def tally_history(changes: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per answer and UTC day with changes: votes gained and lost, and the count at the end of the day.
+
+    ``counts`` has each answer's count before the first change.
+    """
+    gain = F.when(F.col("op").isin("create", "update"), F.struct(F.col("new_answer_id").alias("answer_id"), F.lit(1).alias("gained"), F.lit(0).alias("lost")))
+    loss = F.when(F.col("op").isin("update", "delete"), F.struct(F.col("old_answer_id").alias("answer_id"), F.lit(0).alias("gained"), F.lit(1).alias("lost")))
+    days = (changes.filter("op != 'noop'").select("poll_id", utc_date("action_utc").alias("day"), F.explode(F.array(gain, loss)).alias("c"))
+            .filter("c is not null").groupBy("poll_id", "c.answer_id", "day")
+            .agg(F.sum("c.gained").alias("gained"), F.sum("c.lost").alias("lost")))
+    so_far = Window.partitionBy("poll_id", "answer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return (days.join(counts, ["poll_id", "answer_id"])
+            .withColumn("closing_count", F.col("vote_count") + F.sum(F.col("gained") - F.col("lost")).over(so_far))
+            .select("answer_id", "day", "poll_id", "gained", "lost", "closing_count"))

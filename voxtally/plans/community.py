@@ -97,3 +97,25 @@ ACTION_DELAYS_SQL = """
 select client, (epoch_us(received_utc) - epoch_us(action_utc)) / 1000000.0 as delay
 from (select distinct on (action_id) * from vote_actions order by action_id)
 """
+
+
+def related_polls(spark: SparkSession, tables_dir: str, size: int = 10) -> DataFrame:
+    """For each enabled poll, up to ``size`` public polls that share most of its voters."""
+    t = Tables(spark, tables_dir)
+    return community.related_polls(t.polls, t.poll_votes, t.permission_grants, size)
+
+
+RELATED_POLLS_SQL = """
+with e as (select poll_id, group_id from polls where is_enabled),
+v as (select distinct v.poll_id, v.user_id, e.group_id from poll_votes v join e on e.poll_id = v.poll_id),
+n as (select poll_id, count(*) as n from v group by poll_id),
+c as (select a.poll_id, b.poll_id as related_poll_id, count(*) as common_voters
+      from v a join v b on b.user_id = a.user_id and b.poll_id <> a.poll_id
+      where b.group_id in (select group_id from permission_grants where permission = 'Group_ReadGroup' and user_id is null)
+      group by a.poll_id, b.poll_id),
+s as (select c.*, common_voters::double / (a.n + b.n - common_voters) as similarity
+      from c join n a on a.poll_id = c.poll_id join n b on b.poll_id = c.related_poll_id)
+select * from (
+  select poll_id, row_number() over (partition by poll_id order by similarity desc, common_voters desc, related_poll_id)
+    as position, related_poll_id, common_voters, similarity from s) where position <= 10
+"""

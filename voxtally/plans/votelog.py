@@ -302,3 +302,24 @@ select client, cast(timezone('UTC', received_utc) as date) as day, count(*) as a
   max((epoch_us(received_utc) - epoch_us(action_utc)) / 1000000.0) as max_delay_seconds
 from f group by 1, 2
 """
+
+
+def answer_tally_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day by day, the votes that each answer gained and lost and its count at the end of the day."""
+    t = Tables(spark, tables_dir)
+    changes = votelog.vote_changes(validated_actions(t).filter(F.col("reject_reason").isNull()), t.poll_votes)
+    return votelog.tally_history(changes, tally.vote_counts(t.poll_answers, t.poll_votes))
+
+
+ANSWER_TALLY_HISTORY_SQL = "with " + VOTE_LOG_SQL + """,
+d as (
+  select poll_id, new_answer_id as answer_id, action_utc::date as day, 1 as g, 0 as l from chg where op in ('create', 'update')
+  union all
+  select poll_id, old_answer_id, action_utc::date, 0, 1 from chg where op in ('update', 'delete')),
+n as (select a.answer_id, a.poll_id, count(v.poll_id) as n
+      from poll_answers a left join poll_votes v on v.poll_id = a.poll_id and v.answer_id = a.answer_id
+      group by a.answer_id, a.poll_id)
+select d.answer_id, day, d.poll_id, sum(g)::bigint as gained, sum(l)::bigint as lost,
+  (n.n + sum(sum(g) - sum(l)) over (partition by d.poll_id, d.answer_id order by day))::bigint as closing_count
+from d join n on n.poll_id = d.poll_id and n.answer_id = d.answer_id group by d.answer_id, day, d.poll_id, n.n
+"""
