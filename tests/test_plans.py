@@ -10,6 +10,7 @@ from table_checks import data_dir
 from voxtally.operators import documents, listing, votelog
 from voxtally.operators.polls import enabled_polls
 from voxtally.plans import access, tallies
+from voxtally.plans import votelog as votelog_jobs
 from voxtally.sources.tables import Tables
 
 
@@ -60,3 +61,16 @@ def test_no_nested_loop_or_cartesian_joins(spark):
     for df in (access.comment_permissions(spark, d), access.votable_polls(spark, d), tallies.answer_shares(spark, d)):
         p = plan(df)
         assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
+
+
+def test_vote_log_is_shuffled_four_times_at_most(spark):
+    t = Tables(spark, data_dir("sf0.01"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        p = plan(votelog_jobs.unwritten_feed(t, t.vote_actions, t.poll_votes))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # The log is the left side of every join, so its scan is the first one in the plan.
+    shuffles = p[:p.index("FileScan")].count("Exchange hashpartitioning")
+    assert "action_utc" in p[p.index("FileScan"):].splitlines()[0]
+    assert 1 <= shuffles <= 4, p

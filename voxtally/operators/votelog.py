@@ -22,7 +22,7 @@ from voxtally.operators.access import READ, public_groups, user_grants, with_sys
 from voxtally.session import bounded_broadcast
 
 CHANGE_COLUMNS = ["action_id", "poll_id", "user_id", "action_utc", "op", "old_answer_id", "new_answer_id"]
-# Groups are a bounded dimension of the site; above this many rows the join is left to the planner.
+# Groups and system accounts are bounded dimensions of the site; above this many rows the join is left to the planner.
 GROUP_BROADCAST_ROWS = 100_000
 
 
@@ -45,28 +45,31 @@ def validate_actions(actions: DataFrame, polls: DataFrame, answers: DataFrame, g
     strictly before the action; equal is allowed), answer_not_on_poll (votes
     only), group_missing, no_permission (system account, or no read grant for
     the user or for everyone).  The enabled flag plays no part.
+
+    All that a poll decides, its answers and its group included, is put on
+    the poll first, so the log is joined by poll only once.
     """
     p = polls.select("poll_id", F.col("voting_end_utc").alias("_end"), F.col("group_id"),
                      F.lit(True).alias("_poll"))
-    a = answers.select("poll_id", "answer_id", F.lit(True).alias("_answer"))
+    a = answers.groupBy("poll_id").agg(F.collect_set("answer_id").alias("_answers"))
     g = bounded_broadcast(groups.select(F.col("group_id").alias("_g"), F.lit(True).alias("_group")),
                           GROUP_BROADCAST_ROWS)
     pub = public_groups(grants).select(F.col("group_id").alias("_pg"), F.lit(True).alias("_public"))
     readers = user_grants(grants, READ).select(F.col("group_id").alias("_rg"), F.col("user_id").alias("_ru"),
                                                F.lit(True).alias("_reader"))
-    j = (actions.join(p, "poll_id", "left")
-         .join(a, ["poll_id", "answer_id"], "left")
-         .join(g, F.col("group_id") == F.col("_g"), "left")
-         .join(pub, F.col("group_id") == F.col("_pg"), "left")
+    facts = (p.join(a, "poll_id", "left").join(g, F.col("group_id") == F.col("_g"), "left")
+             .join(pub, F.col("group_id") == F.col("_pg"), "left"))
+    j = (actions.join(facts, "poll_id", "left")
+         .withColumn("_answer", F.array_contains("_answers", F.col("answer_id"))).drop("_answers")
          .join(readers, (F.col("group_id") == F.col("_rg")) & (F.col("user_id") == F.col("_ru")), "left"))
-    j = with_system_flag(j, users)
+    j = with_system_flag(j, bounded_broadcast(users.filter("is_system"), GROUP_BROADCAST_ROWS))
     is_vote = F.col("action") == "vote"
     malformed = ~F.coalesce(F.col("action").isin("vote", "delete"), F.lit(False)) | (is_vote & F.col("answer_id").isNull())
     can_read = F.coalesce("_public", F.lit(False)) | F.coalesce("_reader", F.lit(False))
     reason = (F.when(malformed, F.lit("malformed"))
               .when(F.col("_poll").isNull(), F.lit("poll_missing"))
               .when(F.col("_end").isNotNull() & (F.col("_end") < F.col("action_utc")), F.lit("voting_ended"))
-              .when(is_vote & F.col("_answer").isNull(), F.lit("answer_not_on_poll"))
+              .when(is_vote & ~F.coalesce("_answer", F.lit(False)), F.lit("answer_not_on_poll"))
               .when(F.col("_group").isNull(), F.lit("group_missing"))
               .when(F.col("is_system") | ~can_read, F.lit("no_permission")))
     return j.select(*actions.columns, F.col("group_id"), reason.alias("reject_reason"))

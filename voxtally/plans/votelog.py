@@ -1,8 +1,8 @@
 """Vote-log jobs: ingest, change feed, applying the log, and the reports built on the feed.
 
-The accepted log is validated once per job and its change feed is written
-to the run folder before anything else reads it, so the several outputs of
-one job share one computation and a short lineage.
+The accepted log is validated once per job.  Where several outputs of a job
+read its change feed, it is written to the run folder first, so that they
+share one computation and a short lineage.
 """
 
 from __future__ import annotations
@@ -22,9 +22,9 @@ DEFAULT_FROM = "2026-04-01T00:00:00Z"
 DEFAULT_TO = "2026-06-01T00:00:00Z"
 
 
-def validated_actions(t: Tables) -> DataFrame:
-    """Distinct actions with the poll's group_id and their reject_reason (null when accepted)."""
-    return votelog.validate_actions(votelog.distinct_actions(t.vote_actions), t.polls, t.poll_answers,
+def validated_actions(t: Tables, actions: DataFrame | None = None) -> DataFrame:
+    """Distinct actions (by default the whole log) with the poll's group_id and their reject_reason (null when accepted)."""
+    return votelog.validate_actions(votelog.distinct_actions(t.vote_actions if actions is None else actions), t.polls, t.poll_answers,
                                     t.community_groups, t.site_users, t.permission_grants)
 
 
@@ -56,6 +56,11 @@ def change_feed(t: Tables, out_dir: str, keep_validated: bool = True) -> tuple[D
     return validated, spark.read.parquet(cpath)
 
 
+def unwritten_feed(t: Tables, actions: DataFrame, votes: DataFrame) -> DataFrame:
+    """The change feed of ``actions`` on ``votes``, for jobs that read it once."""
+    return votelog.vote_changes(validated_actions(t, actions).filter(F.col("reject_reason").isNull()), votes)
+
+
 def ingest_vote_actions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the landed actions with the declared schema, drop retried copies, validate, split the outcome."""
     t = Tables(spark, tables_dir)
@@ -93,17 +98,17 @@ def apply_vote_log(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return out["poll_votes"].select(*SCHEMAS["poll_votes"].fieldNames())
 
 
-def unscored_polls(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def unscored_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Polls whose score must be recalculated after effective vote changes."""
     t = Tables(spark, tables_dir)
-    _, changes = change_feed(t, out_dir or run_folder(spark, "unscored_polls"), keep_validated=False)
+    changes = unwritten_feed(t, t.vote_actions, t.poll_votes)
     return votelog.unscored_polls(changes)
 
 
-def story_updates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def story_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Activity-story update time and new-vote count per enabled poll."""
     t = Tables(spark, tables_dir)
-    _, changes = change_feed(t, out_dir or run_folder(spark, "story_updates"), keep_validated=False)
+    changes = unwritten_feed(t, t.vote_actions, t.poll_votes)
     return votelog.story_updates(t.polls, changes)
 
 
@@ -133,10 +138,10 @@ def daily_vote_activity(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return votelog.daily_activity(validated, changes)
 
 
-def hourly_vote_velocity(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def hourly_vote_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per poll and hour: effective creates, changes and withdrawals, for spotting trending polls."""
     t = Tables(spark, tables_dir)
-    _, changes = change_feed(t, out_dir or run_folder(spark, "hourly_vote_velocity"), keep_validated=False)
+    changes = unwritten_feed(t, t.vote_actions, t.poll_votes)
     return votelog.hourly_velocity(changes)
 
 
@@ -146,16 +151,14 @@ def late_arrivals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return votelog.late_arrivals(votelog.distinct_actions(t.vote_actions))
 
 
-def results_at_close(spark: SparkSession, tables_dir: str, from_utc: str = DEFAULT_FROM, to_utc: str = DEFAULT_TO,
-                     out_dir: str | None = None) -> DataFrame:
+def results_at_close(spark: SparkSession, tables_dir: str, from_utc: str = DEFAULT_FROM, to_utc: str = DEFAULT_TO) -> DataFrame:
     """Final count and share per answer of polls whose voting closed in [from_utc, to_utc)."""
     from voxtally.functions.visibility import ts_lit
     t = Tables(spark, tables_dir)
-    _, new_votes = folded_votes(t, out_dir or run_folder(spark, "results_at_close"))
     closed = t.polls.filter((F.col("voting_end_utc") >= ts_lit(from_utc)) & (F.col("voting_end_utc") < ts_lit(to_utc)))
     answers = t.poll_answers.join(closed.select("poll_id"), "poll_id", "left_semi")
-    votes = new_votes.join(closed.select("poll_id"), "poll_id", "left_semi")
-    counts = tally.vote_counts(answers, votes).withColumnRenamed("vote_count", "final_count")
+    actions, votes = (rows.join(closed.select("poll_id"), "poll_id", "left_semi") for rows in (t.vote_actions, t.poll_votes))
+    counts = tally.vote_counts(answers, votelog.fold_votes(votes, unwritten_feed(t, actions, votes))).withColumnRenamed("vote_count", "final_count")
     shares = tally.answer_shares(counts.withColumnRenamed("final_count", "vote_count"), closed)
     return (shares.join(closed.select("poll_id", "voting_end_utc"), "poll_id")
             .select("poll_id", "answer_id", "voting_end_utc", F.col("vote_count").alias("final_count"), "poll_total",
@@ -307,7 +310,7 @@ from f group by 1, 2
 def answer_tally_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day by day, the votes that each answer gained and lost and its count at the end of the day."""
     t = Tables(spark, tables_dir)
-    changes = votelog.vote_changes(validated_actions(t).filter(F.col("reject_reason").isNull()), t.poll_votes)
+    changes = unwritten_feed(t, t.vote_actions, t.poll_votes)
     return votelog.tally_history(changes, tally.vote_counts(t.poll_answers, t.poll_votes))
 
 
