@@ -43,11 +43,16 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def train_trigrams(labelled: DataFrame, text: str, language: str, sample: int = 4_000) -> tuple[list[str], np.ndarray]:
     """Languages and their log-likelihoods by trigram feature, from at most ``sample`` labelled texts.
 
-    The texts are those with the smallest hashes, so reruns agree.  The last
-    row is ``UNKNOWN``: every trigram is equally likely.
+    The texts are those with the smallest hashes, so reruns agree; repeated
+    ones count once.  Only texts below a hash that leaves about twice the
+    sample are ordered, so what reaches the driver doesn't grow with the table.
+    The last row is ``UNKNOWN``: every trigram is equally likely.
     """
-    rows = (labelled.filter(F.col(text).isNotNull() & F.col(language).isNotNull())
-            .select(F.col(text).alias("t"), F.lower(language).alias("l")).orderBy(F.xxhash64("t"), "l").limit(sample)
+    share = min(1.0, 2 * sample / max(1, labelled.filter(F.col(language).isNotNull()).count()))
+    drawn = F.pmod(F.xxhash64(text), F.lit(1 << 52)) <= F.lit(int(share * (1 << 52)))
+    order = F.pmod(F.xxhash64("t"), F.lit(1 << 52))
+    rows = (labelled.filter(F.col(text).isNotNull() & F.col(language).isNotNull() & drawn)
+            .select(F.col(text).alias("t"), F.lower(language).alias("l")).distinct().orderBy(order, "l").limit(sample)
             .toPandas())  # bounded by `sample`
     names = sorted(set(rows["l"]) - {UNKNOWN})
     table = np.full((len(names) + 1, _FEATURES), -np.log(_FEATURES / 2))
