@@ -3,13 +3,17 @@
 import os
 import shutil
 import tempfile
+from datetime import datetime, timezone
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from table_checks import assert_same, data_dir, duck
 from voxtally.plans import votelog
 from voxtally.streaming import jobs
+from voxtally.streaming.differences import EventTable
 from voxtally.streaming.votes import VoteStream
 
 SMALL = {"sf0.001", "odd"}
@@ -83,50 +87,66 @@ def test_continuous_mode_equals_batch(spark):
     assert_same(stream.changes(), duck(d), votelog.VOTE_CHANGES_SQL)
 
 
-def test_replayed_micro_batch_changes_nothing(spark):
-    from datetime import datetime, timezone
-
-    from pyspark.sql import functions as F
-
+T = [datetime(2026, 4, 2, h, tzinfo=timezone.utc) for h in range(6)]
+KEYS = ("poll_id string, user_id long, start_answer_id string, batch_time timestamp, history array<struct<"
+        "action_id:long, action_utc:timestamp, answer_id:string, action:string, batch_time:timestamp>>")
+
+
+def test_micro_batches_update_tables_and_tell_consumers(spark):
+    """A late action undoes a poll's last change; each batch is also repeated, as after a crash."""
+    tables = tempfile.mkdtemp(prefix="run-small-")
+    pq.write_table(pa.table({"answer_id": ["a", "b"], "poll_id": ["p", "p"]}), f"{tables}/poll_answers.parquet")
+    pq.write_table(pa.table({"poll_id": ["p"], "user_id": [2], "answer_id": ["a"]}), f"{tables}/poll_votes.parquet")
+    told = []
+    stream = VoteStream(spark, tables, tables, tempfile.mkdtemp(prefix="run-replay-"),
+                        consumers=[lambda events, batch: told.append((batch, sorted(tuple(r)[:5] for r in events.collect())))])
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    # Made-up actions of three users; the second batch brings a retry of 10, and 13, which comes before 11.
+    one = [(10, T[1], "a", "vote", T[0]), (11, T[3], "b", "vote", T[0])]
+    first = spark.createDataFrame([("p", 1, None, T[0], one), ("p", 2, "a", T[0], [(12, T[2], None, "delete", T[0])])], KEYS)
+    second = spark.createDataFrame([("p", 1, None, T[5], one + [(10, T[1], "a", "vote", T[5]), (13, T[2], "b", "vote", T[5])])], KEYS)
+    for _ in range(2):
+        stream._fold_batch(first, 0)
+        assert rows(stream.tallies()) == [("a", "p", 0), ("b", "p", 1)]
+        assert [(r.changes, r.creates) for r in stream.poll_activity().collect()] == [(3, 1)]
+        assert stream.score_queue().first().last_change_utc.hour == T[3].astimezone().hour
+    for _ in range(2):
+        stream._fold_batch(second, 1)
+        assert rows(stream.tallies()) == [("a", "p", 0), ("b", "p", 1)]
+        assert [(r.changes, r.creates) for r in stream.poll_activity().collect()] == [(3, 1)]
+        assert stream.score_queue().first().last_change_utc.hour == T[2].astimezone().hour
+    assert [(r.action_id, r.op) for r in stream.changes().sort("action_id").collect()] == [
+        (10, "create"), (11, "noop"), (12, "delete"), (13, "update")]
+    assert told[0] == told[1] == (0, [(10, "AfterCreate", "p", 1, "a"), (11, "AfterUpdate", "p", 1, "b"), (12, "AfterDelete", "p", 2, "a")])
+    assert told[2] == told[3] == (1, [(11, "Withdrawn", "p", 1, "b"), (13, "AfterUpdate", "p", 1, "b")])
+
+
+def test_consumer_that_fails_once_misses_no_event(spark):
     d = data_dir("odd")
-    stream = VoteStream(spark, d, d, tempfile.mkdtemp(prefix="run-replay-"))
-    t = [datetime(2026, 4, 2, h, tzinfo=timezone.utc) for h in range(4)]
-    # Made-up micro-batch: two keys with their accepted histories, one with a repeated (retried) action.
-    batch = spark.createDataFrame(
-        [("p", 1, None, [(10, t[1], "a", "vote"), (11, t[2], "b", "vote"), (11, t[2], "b", "vote")]),
-         ("p", 2, "a", [(12, t[3], None, "delete")])],
-        "poll_id string, user_id long, start_answer_id string, "
-        "history array<struct<action_id:long, action_utc:timestamp, answer_id:string, action:string>>")
-    stream._fold_batch(batch, 0)
-    once = sorted(tuple(r) for r in stream.changes().collect())
-    stream._fold_batch(batch, 0)
-    twice = sorted(tuple(r) for r in stream.changes().collect())
-    assert once == twice and len(once) == 3
-    assert sorted(r.op for r in stream.changes().collect()) == ["create", "delete", "update"]
-    tallies = stream.key_summaries().select("poll_id", "user_id", "final_answer_id").collect()
-    assert sorted(tuple(r) for r in tallies) == [("p", 1, "b"), ("p", 2, None)]
-    assert stream.key_summaries().filter(F.col("changes") > 0).count() == 2
-
-
-def test_compaction_keeps_current_tables(spark):
-    d = data_dir("odd")
-    tables = tempfile.mkdtemp(prefix="run-ctables-")
+    tables, landing, split, out = (tempfile.mkdtemp(prefix=f"run-e{n}-") for n in ("tables", "landing", "split", "out"))
     stage(d, tables)
-    landing, split = tempfile.mkdtemp(prefix="run-clanding-"), tempfile.mkdtemp(prefix="run-csplit-")
-    files = land_in_arrival_order(d, split, 4)
-    stream = VoteStream(spark, tables, landing, tempfile.mkdtemp(prefix="run-cout-"), max_files_per_trigger=1)
-    for f in files[:2]:
-        shutil.copy2(f, landing)
-    stream.run_available()
-    before = sorted(tuple(r) for r in stream.changes().collect())
-    assert stream.compact() is not None
-    assert sorted(tuple(r) for r in stream.changes().collect()) == before
-    for f in files[2:]:
-        shutil.copy2(f, landing)
-    stream.run_available()
-    stream.compact()
+    files = land_in_arrival_order(d, split, 3)
+    table, failed = EventTable(spark, f"{out}/events"), []
+
+    def fails_once(events, batch):
+        if batch == 1 and not failed:
+            failed.append(batch)
+            raise RuntimeError("made up: the consumer is not reachable")
+
+    stream = VoteStream(spark, tables, landing, out, max_files_per_trigger=1, consumers=[table, fails_once])
+    for i in (0, 2, 1):
+        shutil.copy2(files[i], landing)
+        try:
+            stream.run_available()
+        except StreamingQueryException:
+            stream.run_available()
+    assert failed
     con = duck(d)
-    assert_same(stream.changes(), con, votelog.VOTE_CHANGES_SQL)
+    assert_same(table.read(), con, votelog.VOTE_EVENTS_SQL)
+    assert_same(stream.score_queue(), con, votelog.UNSCORED_POLLS_SQL)
     assert_same(stream.tallies(), con, votelog.LIVE_TALLIES_SQL)
 
 

@@ -280,6 +280,12 @@ select poll_id, answer_id, voting_end_utc, final_count, poll_total,
 from t
 """
 
+VOTE_EVENTS_SQL = "with " + VOTE_LOG_SQL + """
+select action_id, case op when 'create' then 'AfterCreate' when 'update' then 'AfterUpdate' else 'AfterDelete' end as event,
+  poll_id, user_id, case when op = 'delete' then old_answer_id else new_answer_id end as answer_id, action_utc as last_updated_utc
+from eff
+"""
+
 LIVE_TALLIES_SQL = "with " + VOTE_LOG_SQL + """
 select a.answer_id, a.poll_id, count(v.poll_id) as vote_count
 from poll_answers a left join newv v on v.poll_id = a.poll_id and v.answer_id = a.answer_id

@@ -43,10 +43,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
             number += 1
 
 
-def write_tables_together(run_dir: str, tables: dict[str, DataFrame]) -> dict[str, str]:
-    """Write the tables of one change set as a new attempt, then the marker that commits them."""
+def write_tables_together(run_dir: str, tables: dict[str, DataFrame], number: int | None = None) -> dict[str, str]:
+    """Write the tables of one change set as a new attempt, then the marker that commits them.
+
+    ``number`` is by default one more than the last attempt's.
+    """
     spark = next(iter(tables.values())).sparkSession
-    number = max((c["number"] for c in _commits(spark, run_dir)), default=0) + 1
+    if number is None:
+        number = latest_number(spark, run_dir, default=0) + 1
     attempt = f"{number:06d}-{uuid.uuid4().hex[:12]}"
     base = f"{run_dir}/attempt-{attempt}/tables"
     paths = {name: write_table(df, table_path(base, name)) for name, df in tables.items()}
@@ -63,6 +67,11 @@ def _commits(spark: SparkSession, run_dir: str) -> list[dict]:
         return []
 
 
+def latest_number(spark: SparkSession, run_dir: str, default: int) -> int:
+    """The highest number committed in ``run_dir``, which may be a pattern of folders."""
+    return max((c["number"] for c in _commits(spark, run_dir)), default=default)
+
+
 def _latest_commit(spark: SparkSession, run_dir: str) -> dict:
     rows = _commits(spark, run_dir)
     if not rows:

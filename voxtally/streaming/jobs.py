@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voxtally.session import run_folder
+from voxtally.streaming.differences import EventTable
 from voxtally.streaming.votes import VoteStream
 
 
@@ -43,3 +44,13 @@ def live_tallies_stream(spark: SparkSession, tables_dir: str, out_dir: str | Non
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-answer tallies kept current from the current-votes counts and the streamed changes."""
     return _run(spark, tables_dir, "live_tallies_stream", out_dir, max_files_per_trigger).tallies()
+
+
+def stream_vote_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """The events of effective vote changes, as a consumer that keeps a table of them holds them."""
+    out_dir = out_dir or run_folder(spark, "stream_vote_events")
+    table = EventTable(spark, f"{out_dir}/events")
+    VoteStream(spark, tables_dir, tables_dir, out_dir, max_files_per_trigger=max_files_per_trigger,
+               consumers=[table]).run_available()
+    return table.read()

@@ -10,52 +10,50 @@ enter a user's sequence.
 Stage 2 reads the accepted log as a stream (the file sink's commit log makes
 this exactly-once) into a streaming aggregation keyed by (poll_id, user_id)
 whose state is the key's accepted history (``collect_set`` in update mode,
-kept by Spark's state store, JVM side).  Every micro-batch therefore sees,
-for each key it touched, the key's whole history, including a late action
-that arrived after later actions of the key; ``foreachBatch`` runs the batch
-change-feed operator over exactly those keys.  Retried copies (same action,
-same row) collapse in the history set.  Ops follow action order, never
-arrival order, and the final rows equal the batch change feed.
-
-Each micro-batch appends *revisions* keyed by its batch id: the recomputed
-change rows of the touched keys and one summary row per touched key.  A
-replayed micro-batch (after a crash) restores the aggregation state of the
-previous batch and appends the very same rows again under the same batch id;
-the current-table views keep one row per key, so a replay changes nothing
-and nothing is ever deleted.  The current tables are the
-latest revision per key: the change feed per action_id, the key summaries
-per (poll, user); the score queue, story times and live tallies are roll-ups
-of the summaries.  ``compact`` folds the revisions so far into a snapshot
-(committed by a marker, nothing deleted), after which reads scan the snapshot
-and only the newer revision partitions.
+kept by Spark's state store, JVM side), each action with the time of the
+batch that brought it.  ``foreachBatch`` therefore knows, for each key it
+touched, the change feed with and without the batch's own actions, and works
+on the difference.  A late action that arrives after later actions of its key
+changes their rows too.  Ops follow action order, never arrival order, and
+retried copies make no difference.
+
+Each micro-batch then does three things, in this order:
+
+* it appends the new and changed rows of the feed, under its batch id;
+* it writes the next version of the tables that follow from the feed: votes
+  per answer, and per poll the changes to score and the votes for its story;
+* it hands the events to the registered consumers.
+
+A micro-batch repeated after a crash sees the same state and the same batch
+time.  It starts from the version before its own, and gives the same rows
+under the same batch id, so nothing counts twice.  Nothing is ever deleted;
+versions older than the last one may be removed by a retention job.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from voxtally.operators import tally
-from voxtally.operators.votelog import validate_actions, vote_changes
+from voxtally.operators.votelog import validate_actions
+from voxtally.sources.sinks import latest_number, read_committed, write_tables_together
 from voxtally.sources.tables import SCHEMAS, Tables
+from voxtally.streaming.differences import (added_activity, added_counts, feed_differences, latest_rows, vote_events)
 
 # Stage 1's output: each landed action with its reject_reason, partitioned by outcome.
 VALIDATED_SCHEMA = T.StructType(
     [f for f in SCHEMAS["vote_actions"].fields if f.name != "client"]
     + [T.StructField("reject_reason", T.StringType()), T.StructField("outcome", T.StringType())])
 
-# Key of each revision kind: the current table keeps the latest revision per key.
-REVISION_KEYS = {"change": ["action_id"], "key": ["poll_id", "user_id"]}
-REVISION_SCHEMAS = {
-    "change": "action_id long, poll_id string, user_id long, action_utc timestamp, op string, old_answer_id string, "
-              "new_answer_id string, batch_id long",
-    "key": "poll_id string, user_id long, creates long, last_create_utc timestamp, changes long, "
-           "last_change_utc timestamp, start_answer_id string, final_answer_id string, batch_id long"}
+FEED_SCHEMA = ("action_id long, poll_id string, user_id long, action_utc timestamp, op string, old_answer_id string, "
+               "new_answer_id string, batch_id long")
+NO_ACTIVITY = "poll_id string, changes long, last_change_utc timestamp, creates long, last_create_utc timestamp"
 
 
 def action_stream(spark: SparkSession, source_dir: str, pattern: str = "vote_actions*.parquet",
@@ -71,13 +69,19 @@ class VoteStream:
     """The streaming vote pipeline over a landing folder, with its outputs under ``out_dir``.
 
     ``out_dir`` must be a shared folder: it holds the checkpoints, the
-    validated actions (accepted and quarantined) and the revision tables.
+    validated actions (accepted and quarantined), the feed and the table versions.
+
+    Each of ``consumers`` is called with the events of a micro-batch (see
+    :func:`~voxtally.streaming.differences.vote_events`) and its batch id,
+    after the batch's changes are stored.  If one fails, the query stops, and
+    the next start repeats the batch: the same events under the same id.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, source_dir: str, out_dir: str,
                  pattern: str = "vote_actions*.parquet", max_files_per_trigger: int | None = None,
-                 partitions: int | None = None):
+                 partitions: int | None = None, consumers: Sequence[Callable[[DataFrame, int], None]] = ()):
         self.spark = spark
+        self.consumers = consumers
         # Shuffle and state-store partitions of both stages (streaming plans do not coalesce them at run
         # time); by default one per core of the cluster.  Fixed in the checkpoint at the first run.
         self.partitions = partitions or spark.sparkContext.defaultParallelism
@@ -94,31 +98,29 @@ class VoteStream:
                                 t.permission_grants)
 
     def _fold_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Recompute the change feed of the keys touched by this micro-batch and append it as revisions."""
-        # Both outputs derive from the batch; keep it so the stateful aggregate runs once per micro-batch.
-        batch = batch.persist()
-        rows = (batch.select("poll_id", "user_id", "start_answer_id", F.explode(F.array_distinct("history")).alias("h"))
-                .select("poll_id", "user_id", "start_answer_id", "h.*"))
-        start = rows.filter(F.col("start_answer_id").isNotNull()).select(
-            "poll_id", "user_id", F.col("start_answer_id").alias("answer_id")).distinct()
-        changes = vote_changes(rows.drop("start_answer_id"), start).persist()
-        order = F.struct("action_utc", "action_id")
-        effective = F.col("op") != "noop"
-        summaries = (changes.join(start.withColumnRenamed("answer_id", "start_answer_id"), ["poll_id", "user_id"], "left")
-                     .groupBy("poll_id", "user_id").agg(
-                         F.count(F.when(F.col("op") == "create", 1)).alias("creates"),
-                         F.max(F.when(F.col("op") == "create", F.col("action_utc"))).alias("last_create_utc"),
-                         F.count(F.when(effective, 1)).alias("changes"),
-                         F.max(F.when(effective, F.col("action_utc"))).alias("last_change_utc"),
-                         F.first("start_answer_id").alias("start_answer_id"),
-                         F.max_by("new_answer_id", order).alias("final_answer_id")))
-        tag = F.lit(batch_id).cast("bigint")
-        out = f"{self.out_dir}/revisions"
-        for kind, df in (("change", changes.drop("group_id")), ("key", summaries)):
-            df.withColumn("batch_id", tag).write.mode("append").partitionBy("batch_id").parquet(f"{out}/{kind}")
-        changes.unpersist()
+        """Store what this micro-batch changes in the feed and in the tables that follow from it; tell the consumers."""
+        differences = feed_differences(batch.persist()).persist()
+        (differences.drop("was").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("append").partitionBy("batch_id").parquet(f"{self.out_dir}/feed"))
+        counts, activity = self._version(batch_id - 1)
+        write_tables_together(f"{self.out_dir}/current/{batch_id}", {
+            "answer_counts": added_counts(counts, differences),
+            "poll_activity": added_activity(activity, differences, self.changes)}, number=batch_id)
+        if self.consumers:
+            events = vote_events(differences)
+            for consumer in self.consumers:
+                consumer(events, batch_id)
+        differences.unpersist()
         batch.unpersist()
 
+    def _version(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Votes per answer and activity per poll after a micro-batch; -1 stands for the time before the first."""
+        if batch_id < 0:
+            return (tally.vote_counts(self.tables.poll_answers, self.tables.poll_votes).select("answer_id", "poll_id", "vote_count"),
+                    self.spark.createDataFrame([], NO_ACTIVITY))
+        run = f"{self.out_dir}/current/{batch_id}"
+        return read_committed(self.spark, run, "answer_counts"), read_committed(self.spark, run, "poll_activity")
+
     def _start(self, writer) -> StreamingQuery:
         """Start a query with this stream's partition count (the query keeps its own copy of the settings)."""
         key = "spark.sql.shuffle.partitions"
@@ -143,10 +145,12 @@ class VoteStream:
         accepted = (self.spark.readStream.schema(VALIDATED_SCHEMA).parquet(f"{self.out_dir}/validated")
                     .filter(F.col("outcome") == "accepted"))
         start = self.tables.poll_votes.select("poll_id", "user_id", F.col("answer_id").alias("start_answer_id"))
-        history = (accepted.join(start, ["poll_id", "user_id"], "left")
+        # In a stream the current time is that of the micro-batch, also when the batch is repeated.
+        history = (accepted.withColumn("batch_time", F.current_timestamp()).join(start, ["poll_id", "user_id"], "left")
                    .groupBy("poll_id", "user_id")
-                   .agg(F.collect_set(F.struct("action_id", "action_utc", "answer_id", "action")).alias("history"),
-                        F.max("start_answer_id").alias("start_answer_id")))
+                   .agg(F.collect_set(F.struct("action_id", "action_utc", "answer_id", "action", "batch_time")).alias("history"),
+                        F.max("start_answer_id").alias("start_answer_id"))
+                   .withColumn("batch_time", F.current_timestamp()))
         return self._start(history.writeStream.outputMode("update").foreachBatch(self._fold_batch)
                            .option("checkpointLocation", f"{self.out_dir}/checkpoints/fold").trigger(**trigger))
 
@@ -164,99 +168,40 @@ class VoteStream:
         self._validate_query({"availableNow": True}).awaitTermination()
         self._fold_query({"availableNow": True}).awaitTermination()
 
-    # Current tables: the latest revision per key.
-
-    def _snapshot(self) -> tuple[int, str] | None:
-        """(batch id covered, attempt) of the latest committed compaction, if any."""
-        try:
-            marks = self.spark.read.text(f"{self.out_dir}/snapshots/_upto-*").collect()
-        except AnalysisException:
-            return None
-        found = [(int(upto), attempt) for upto, attempt in (r[0].split() for r in marks)]
-        return max(found) if found else None
-
-    def _revisions(self, kind: str) -> DataFrame:
-        """The latest snapshot of ``kind`` (if any) plus every revision appended after it."""
-        path = f"{self.out_dir}/revisions/{kind}"
+    def changes(self) -> DataFrame:
+        """The change feed: the latest row of every accepted action."""
         try:
-            log = self.spark.read.schema(REVISION_SCHEMAS[kind]).parquet(path)
+            feed = self.spark.read.schema(FEED_SCHEMA).parquet(f"{self.out_dir}/feed")
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
-            log = self.spark.createDataFrame([], REVISION_SCHEMAS[kind])  # no action has been accepted yet
-        snapshot = self._snapshot()
-        if snapshot is None:
-            return log
-        upto, attempt = snapshot
-        snap = self.spark.read.parquet(f"{self.out_dir}/snapshots/{attempt}/{kind}")
-        return snap.unionByName(log.filter(F.col("batch_id") > upto))
-
-    def _latest(self, kind: str, upto: int | None = None) -> DataFrame:
-        revisions = self._revisions(kind)
-        if upto is not None:
-            revisions = revisions.filter(F.col("batch_id") <= upto)
-        latest = Window.partitionBy(*REVISION_KEYS[kind]).orderBy(F.col("batch_id").desc())
-        return revisions.withColumn("_rn", F.row_number().over(latest)).filter("_rn = 1").drop("_rn")
-
-    def compact(self) -> int | None:
-        """Fold every revision so far into a snapshot, so later reads skip the older revision files.
-
-        Safe while the stream runs: revisions appended after the snapshot's
-        batch are still read from the log.  A compaction is committed by its
-        marker, written last, so an interrupted one is simply ignored.
-        Returns the batch id covered.
-        """
-        # A batch writes its keys last, so one whose keys are there is complete.
-        upto = self._revisions("key").agg(F.max("batch_id")).first()[0]
-        done = self._snapshot()
-        if upto is None or (done is not None and done[0] >= upto):
-            return upto
-        attempt = uuid.uuid4().hex[:12]
-        for kind in REVISION_KEYS:
-            self._latest(kind, upto).write.mode("errorifexists").parquet(
-                f"{self.out_dir}/snapshots/{attempt}/{kind}")
-        self.spark.createDataFrame([(f"{upto} {attempt}",)], "mark string").coalesce(1).write.mode(
-            "errorifexists").text(f"{self.out_dir}/snapshots/_upto-{upto}-{attempt}")
-        return upto
-
-    def changes(self) -> DataFrame:
-        """The change feed: the latest revision of every accepted action."""
-        return self._latest("change").select("action_id", "poll_id", "user_id", "action_utc", "op", "old_answer_id",
-                                             "new_answer_id")
-
-    def key_summaries(self) -> DataFrame:
-        """Per (poll, user): creates, last create, effective changes, last change, start and final answer."""
-        return self._latest("key")
+            feed = self.spark.createDataFrame([], FEED_SCHEMA)  # no action has been accepted yet
+        return latest_rows(feed, "action_id").select("action_id", "poll_id", "user_id", "action_utc", "op",
+                                                     "old_answer_id", "new_answer_id")
 
     def quarantine(self) -> DataFrame:
         """Rejected actions with their reason, one row per action_id (retried copies collapse)."""
         return (self.spark.read.schema(VALIDATED_SCHEMA).parquet(f"{self.out_dir}/validated")
                 .filter(F.col("outcome") == "rejected").drop("outcome").dropDuplicates(["action_id"]))
 
+    def _current(self) -> tuple[DataFrame, DataFrame]:
+        return self._version(latest_number(self.spark, f"{self.out_dir}/current/*", default=-1))
+
     def score_queue(self) -> DataFrame:
-        """Polls to rescore: (poll_id, changes, last_change_utc) over keys with effective changes."""
-        return (self.key_summaries().filter(F.col("changes") > 0).groupBy("poll_id")
-                .agg(F.sum("changes").cast("bigint").alias("changes"),
-                     F.max("last_change_utc").alias("last_change_utc")))
+        """Polls to rescore: (poll_id, changes, last_change_utc) of those with effective changes."""
+        return self._current()[1].filter("changes > 0").select("poll_id", "changes", "last_change_utc")
 
     def story_table(self) -> DataFrame:
         """Per enabled poll: last update from creation and vote creates, and the number of creates."""
-        creates = (self.key_summaries().filter(F.col("creates") > 0).groupBy("poll_id")
-                   .agg(F.sum("creates").alias("_n"), F.max("last_create_utc").alias("_last")))
         return (self.tables.polls.filter(F.col("is_enabled")).select("poll_id", "created_utc")
-                .join(creates, "poll_id", "left")
-                .select("poll_id", F.greatest("created_utc", "_last").alias("last_update_utc"),
-                        F.coalesce("_n", F.lit(0)).cast("bigint").alias("new_votes")))
+                .join(self._current()[1], "poll_id", "left")
+                .select("poll_id", F.greatest("created_utc", "last_create_utc").alias("last_update_utc"),
+                        F.coalesce("creates", F.lit(0)).cast("bigint").alias("new_votes")))
 
     def tallies(self) -> DataFrame:
-        """Per answer: the starting count plus every key's net change (+1 final answer, -1 starting answer)."""
-        t = self.tables
-        s = self.key_summaries()
-        deltas = (s.filter(F.col("final_answer_id").isNotNull())
-                  .select("poll_id", F.col("final_answer_id").alias("answer_id"), F.lit(1).alias("d"))
-                  .unionByName(s.filter(F.col("start_answer_id").isNotNull())
-                               .select("poll_id", F.col("start_answer_id").alias("answer_id"), F.lit(-1).alias("d")))
-                  .groupBy("poll_id", "answer_id").agg(F.sum("d").alias("_d")))
-        return (tally.vote_counts(t.poll_answers, t.poll_votes).join(deltas, ["poll_id", "answer_id"], "left")
-                .select("answer_id", "poll_id",
-                        (F.col("vote_count") + F.coalesce("_d", F.lit(0))).cast("bigint").alias("vote_count")))
+        """Current votes per answer."""
+        return self._current()[0]
+
+    def poll_activity(self) -> DataFrame:
+        """Per poll with accepted actions: effective changes and new votes, each with the time of the last."""
+        return self._current()[1]
