@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxtally.session import bounded_broadcast
+from voxtally.session import bounded_broadcast, checkpointed
 
 #: Header fields by version, for archives whose version block doesn't list them.
 ARC_FIELDS = {b"1": b"URL IP-address Archive-date Content-type Archive-length",
@@ -106,7 +106,8 @@ def to_warc(records: DataFrame, newest: Column, revisit_bytes: int = 1000) -> Da
               .agg(F.max(F.struct("newest", "id")).alias("holder"), F.count("*").alias("n")).filter("n > 1")
               .select("digest", F.col("holder.id").alias("holder")))
     repeats = F.col("holder").isNotNull() & (F.col("holder") != F.col("id")) & (F.col("size") >= revisit_bytes)
-    return (rows.join(bounded_broadcast(shared), "digest", "left")
+    # Stored, as its size is checked before it is joined, and each reading would parse all archives.
+    return (rows.join(bounded_broadcast(checkpointed(shared)), "digest", "left")
             .select(F.when(repeats, "revisit").when(F.col("headers") == "", "resource").otherwise("response").alias("type"),
                     "id", "uri", "date", F.when(repeats, F.col("holder")).alias("refers_to"), "digest",
                     F.when(repeats, F.col("headers").cast("binary")).otherwise(F.col("content")).alias("content")))
