@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from voxtally.llm import web_archive
 from voxtally.llm.chat import perspectives
 from voxtally.llm.language_id import identify_languages, train_trigrams
-from voxtally.llm.line_dedup import without_repeated_lines
+from voxtally.llm.line_dedup import cut_words, without_repeated_lines
 from voxtally.llm.mixing import mixed_documents
 from voxtally.llm.near_dedup import bag_minhash, near_duplicate_documents
 from voxtally.llm.simple8b import pack, unpack
@@ -138,6 +138,35 @@ def test_repeated_lines_go_and_first_ones_stay(spark):
     assert [got[i][1] for i in range(8)] == [0, 1, 1, 1, 0, 0, 0, 3]
 
 
+def test_repeated_passages_go_wherever_lines_break(spark):
+    draw, texts = random.Random(14), []
+    for _ in range(120):
+        words = sentences(draw.random(), 1, draw.randint(0, 90))[0].split()
+        for _ in range(draw.randint(0, 2) if texts else 0):  # passages of earlier texts, some too short to go
+            source = draw.choice(texts).split()
+            start, at = draw.randint(0, len(source)), draw.randint(0, len(words))
+            words[at:at] = source[start:start + draw.choice([49, 50, 51, 97])]
+        texts.append("".join(w + draw.choice("    \n") for w in words))
+    first, gone = {}, collections.defaultdict(set)
+    for i, text in enumerate(texts):
+        words = text.split()
+        for at in range(len(words) - 49):
+            origin = first.setdefault(tuple(words[at:at + 50]), (i, at))
+            if origin[0] != i or at >= origin[1] + 50:
+                gone[i].update(range(at, at + 50))
+    got = {r.doc_id: r for r in without_repeated_lines(documents(spark, texts)).collect()}
+    assert len(gone) > 10
+    for i, text in enumerate(texts):
+        assert got[i].text.split() == [w for at, w in enumerate(text.split()) if at not in gone[i]]
+        assert (got[i].removed_lines > 0) == bool(gone[i]) and (gone[i] or got[i].text == text)
+
+
+def test_cut_lines_keep_their_other_words():
+    assert cut_words("a b c\n\nd e\nf  g h\n", [(1, 6)]) == ("a\ng h\n", 4)
+    assert cut_words("a b  c d", [(1, 2), (3, 4)]) == ("a c", 1)
+    assert cut_words("\n a b\n\n", [(0, 2)]) == ("", 4)
+
+
 def test_bag_minhash_estimates_weighted_jaccard():
     draw = np.random.default_rng(8)
     weights = draw.integers(0, 9, (2, 60))
