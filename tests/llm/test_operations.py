@@ -230,6 +230,13 @@ def test_languages_on_held_out_texts(spark):
     assert got[100].name == "de" and not got[100].evidence and not got[101].evidence and got[102].name == "und"
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(t, "en") for t in sentences(15, 3000, 5)] + [("der und nicht", "DE"), ("le la les", "fr"), ("12", "und"), (None, "it")]
+    train = spark.createDataFrame(rows + [("el los las", "es")] * 3000, "text string, lang string")
+    languages, trigrams = train_trigrams(train, "text", "lang", sample=20)
+    assert languages == ["de", "en", "es", "fr", "und"] and trigrams.shape[0] == 5
+
+
 def test_arc_becomes_warc_and_is_read_back(spark):
     def arc(version, records):  # made-up archives
         fields = web_archive.ARC_FIELDS[version]

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxtally.llm.textbytes import slices, utf8
@@ -40,26 +40,37 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return codes, offsets
 
 
+def _counted(rows: pa.Table) -> pa.Table:
+    """How often each trigram feature occurs in the texts ``t`` of one language ``l``."""
+    counts = np.zeros(_FEATURES, np.int64)
+    for column in rows["t"].chunks:
+        for part in slices(column):
+            counts += np.bincount(_trigrams(part)[0], minlength=_FEATURES)
+    return pa.table({"l": rows["l"][:1], "counts": pa.array([counts], pa.list_(pa.int64()))})
+
+
 def train_trigrams(labelled: DataFrame, text: str, language: str, sample: int = 4_000) -> tuple[list[str], np.ndarray]:
-    """Languages and their log-likelihoods by trigram feature, from at most ``sample`` labelled texts.
+    """Languages and their log-likelihoods by trigram feature, from at most ``sample`` texts of each language.
 
+    Every language that labels a text is in the result, however rare it is.
     The texts are those with the smallest hashes, so reruns agree; repeated
     ones count once.  Only texts below a hash that leaves about twice the
-    sample are ordered, so what reaches the driver doesn't grow with the table.
-    The last row is ``UNKNOWN``: every trigram is equally likely.
+    sample are ordered, and only counts reach the driver.  The last row is
+    ``UNKNOWN``: every trigram is equally likely.
     """
-    share = min(1.0, 2 * sample / max(1, labelled.filter(F.col(language).isNotNull()).count()))
-    drawn = F.pmod(F.xxhash64(text), F.lit(1 << 52)) <= F.lit(int(share * (1 << 52)))
     order = F.pmod(F.xxhash64("t"), F.lit(1 << 52))
-    rows = (labelled.filter(F.col(text).isNotNull() & F.col(language).isNotNull() & drawn)
-            .select(F.col(text).alias("t"), F.lower(language).alias("l")).distinct().orderBy(order, "l").limit(sample)
-            .toPandas())  # bounded by `sample`
-    names = sorted(set(rows["l"]) - {UNKNOWN})
+    texts = (labelled.select(F.col(text).alias("t"), F.lower(language).alias("l"))
+             .filter(F.col("t").isNotNull() & (F.col("l") != UNKNOWN)))
+    sizes = texts.groupBy("l").agg(F.approx_count_distinct(F.xxhash64("t")).alias("n"))
+    below = sizes.select("l", (F.least(F.lit(1.0), 2 * sample / F.col("n")) * (1 << 52)).alias("below"))
+    drawn = texts.join(bounded_broadcast(checkpointed(below)), "l").filter(order <= F.col("below")).select("t", "l").distinct()
+    ranked = drawn.withColumn("rank", F.row_number().over(Window.partitionBy("l").orderBy(order, "t"))).filter(F.col("rank") <= sample)
+    rows = {r["l"]: r["counts"] for r in  # one row per language
+            ranked.select("t", "l").groupBy("l").applyInArrow(_counted, "l string, counts array<bigint>").collect()}
+    names = sorted(rows)
     table = np.full((len(names) + 1, _FEATURES), -np.log(_FEATURES / 2))
     for i, name in enumerate(names):
-        counts = np.zeros(_FEATURES)
-        for part in slices(pa.array(rows["t"][rows["l"] == name], pa.string())):
-            counts += np.bincount(_trigrams(part)[0], minlength=_FEATURES)
+        counts = np.array(rows[name], np.float64)
         counts[0] = 0
         table[i] = np.log((counts + 0.5) / (counts.sum() + 0.5 * _FEATURES / 2))
     table[:, 0] = 0
