@@ -272,4 +272,8 @@ def test_every_speaker_has_a_view(spark):
     assert ann.text == ("<|start|>system<|message|>Be kind<|end|><|start|>assistant<|message|>Hi < |end|> all<|end|>"
                         "<|start|>user bob<|message|><|end|><|start|>assistant<|message|>Bye<|end|>")
     assert [ann.text[s.start:s.end] for s in ann.learn] == ["Hi < |end|> all<|end|>", "Bye<|end|>"]
-    assert perspectives(df, part_turns=2).filter("conv_id = 1").count() == 4
+    parts = {(r.speaker, r.part): r for r in perspectives(df, part_turns=2).filter("conv_id = 1").collect()}
+    assert len(parts) == 4
+    bob = parts["bob", 1]
+    assert bob.text == "<|start|>system<|message|>Be kind<|end|><|start|>assistant<|message|><|end|><|start|>user ann<|message|>Bye<|end|>"
+    assert [bob.text[s.start:s.end] for s in bob.learn] == ["<|end|>"] and bob.n_messages == 3

@@ -27,7 +27,8 @@ def perspectives(messages: DataFrame, instructor: str = "system", part_turns: in
     that nobody can forge a message.
 
     Conversations of over ``part_turns`` turns are cut into parts by turn
-    number, so no text grows without bound.  Within a turn, messages stand in
+    number, so no text grows with the length of the dialogue.  Each later part
+    starts with what the instructor said in earlier ones.  Within a turn, messages stand in
     order of speaker and text; messages without a turn come first, in part 0.
     A null speaker is the participant ``unknown``; a null text is empty;
     repeated rows are repeated messages.  A conversation of the instructor
@@ -43,10 +44,15 @@ def perspectives(messages: DataFrame, instructor: str = "system", part_turns: in
         plain(F.coalesce("text", F.lit(""))).alias("words"),
         F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)).cast("long").alias("part"))
     parts = said.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(F.struct("turn", "name", "words"))).alias("said"))
-    speakers = (said.filter(F.col("name") != instructor).groupBy("conv_id").agg(F.collect_set("name").alias("names"))
-                .withColumnRenamed("conv_id", "_conv"))
+    instructs = F.col("name") == instructor
+    speakers = (said.groupBy("conv_id").agg(
+        F.collect_set(F.when(~instructs, F.col("name"))).alias("names"),
+        F.sort_array(F.collect_list(F.when(instructs, F.struct("part", "turn", "name", "words")))).alias("rules"))
+        .withColumnRenamed("conv_id", "_conv"))
+    earlier = F.transform(F.filter("rules", lambda m: m["part"] < F.col("part")),
+                          lambda m: F.struct(m["turn"].alias("turn"), m["name"].alias("name"), m["words"].alias("words")))
     views = (parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("_conv")))
-             .select("conv_id", "part", "said", F.explode("names").alias("speaker")))
+             .select("conv_id", "part", F.concat(earlier, "said").alias("said"), F.explode("names").alias("speaker")))
 
     def header(m):
         return (F.when(m["name"] == F.lit(instructor), F.lit("system"))
