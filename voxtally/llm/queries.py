@@ -7,15 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voxtally.llm.centroid_clusters import centroid_clusters
 from voxtally.llm.chat import perspectives
 from voxtally.llm.language_id import UNKNOWN, identify_languages, train_trigrams
 from voxtally.llm.line_dedup import without_repeated_lines
 from voxtally.llm.mixing import mixed_documents
 from voxtally.llm.near_dedup import near_duplicate_documents
 from voxtally.llm.token_files import read_token_files, write_token_files
+from voxtally.llm.toxicity import learn_lexicon, toxicity
 from voxtally.llm.vector_dedup import near_duplicate_vectors
 from voxtally.llm.vector_search import top_inner_products
 from voxtally.llm.web_archive import http_parts, read_arc, read_warc, to_warc, write_warc
+from voxtally.llm.whitening import whitened_vectors
 from voxtally.llm.word_pieces import encode_and_decode
 from voxtally.session import run_folder
 from voxtally.sources.tables import table_path
@@ -107,6 +110,25 @@ def conversation_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame
     return perspectives(_table(spark, tables_dir, "conversations"))
 
 
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The embeddings in 40 clusters after five rounds, with distances in whole numbers."""
+    return centroid_clusters(_table(spark, tables_dir, "embeddings"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic every document is; a third of the labels, by document number, is held out to judge the scores."""
+    documents, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    lexicon = learn_lexicon(documents, labels.filter(~held_out))
+    return (documents.select("doc_id", held_out.alias("held_out"), toxicity(spark, F.col("text"), lexicon).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The embeddings along their first 32 principal axes, each with variance one."""
+    return whitened_vectors(_table(spark, tables_dir, "embeddings"))
+
+
 def in_known_language(documents: DataFrame, least: float = 0.5) -> DataFrame:
     """``documents`` whose language is a known one with a probability of ``least`` or more.
 
