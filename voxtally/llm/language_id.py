@@ -10,12 +10,14 @@ suffix, and a small suffix the whole table.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voxtally.llm.textbytes import slices, utf8
+from voxtally.llm.textbytes import give_back, utf8
 from voxtally.session import bounded_broadcast, checkpointed
 
 #: The language of texts that fit no trained one: digits, hashes, mark-up remains, other languages.
@@ -27,25 +29,36 @@ for _c in [*range(97, 123), *range(128, 256)]:
 _LETTER[65:91] = _LETTER[97:123]
 
 
-def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(feature number of the trigram that starts at each byte, row offsets); 0 where it is blank or ends its text."""
+def _trigrams(texts: pa.Array, window: int = 1 << 19) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The texts' bytes in windows, so that a very long text takes no more memory than a short one.
+
+    Each is (feature number of the trigram that starts at each byte, rows that
+    the window touches, where each of them starts in it).  Trigrams that are
+    blank or end their text have number 0.
+    """
     data, offsets = utf8(texts)
-    c = np.concatenate([_LETTER[data], np.full(2, 32, np.uint32)])
-    mixed = (c[:-2] * np.uint32(0x9E3779B1) ^ c[1:-1] * np.uint32(0x85EBCA77) ^ c[2:] * np.uint32(0xC2B2AE3D))
-    codes = ((mixed * np.uint32(0x27D4EB2F)) >> np.uint32(17)).astype(np.int32) | 1
-    codes[(c[:-2] == 32) & (c[1:-1] == 32) | (c[1:-1] == 32) & (c[2:] == 32)] = 0
-    for back in (1, 2):
-        ends = offsets[1:][np.diff(offsets) >= back] - back
-        codes[ends] = 0
-    return codes, offsets
+    filled = np.flatnonzero(np.diff(offsets))
+    begins, ends = offsets[:-1][filled], offsets[1:][filled]
+    for start in range(0, len(data), window):
+        stop = min(start + window, len(data))
+        c = np.full(stop - start + 2, 32, np.uint32)
+        c[:min(stop + 2, len(data)) - start] = _LETTER[data[start:stop + 2]]
+        mixed = (c[:-2] * np.uint32(0x9E3779B1) ^ c[1:-1] * np.uint32(0x85EBCA77) ^ c[2:] * np.uint32(0xC2B2AE3D))
+        codes = ((mixed * np.uint32(0x27D4EB2F)) >> np.uint32(17)).astype(np.int32) | 1
+        codes[(c[:-2] == 32) & (c[1:-1] == 32) | (c[1:-1] == 32) & (c[2:] == 32)] = 0
+        touched = slice(np.searchsorted(ends, start, "right"), np.searchsorted(begins, stop))
+        for back in (1, 2):
+            last = ends[touched.start:touched.stop + 1] - back
+            codes[last[(last >= np.maximum(begins[touched.start:touched.stop + 1], start)) & (last < stop)] - start] = 0
+        yield codes, filled[touched], np.maximum(begins[touched] - start, 0)
 
 
 def _counted(rows: pa.Table) -> pa.Table:
     """How often each trigram feature occurs in the texts ``t`` of one language ``l``."""
     counts = np.zeros(_FEATURES, np.int64)
     for column in rows["t"].chunks:
-        for part in slices(column):
-            counts += np.bincount(_trigrams(part)[0], minlength=_FEATURES)
+        for codes, _, _ in _trigrams(column):
+            counts += np.bincount(codes, minlength=_FEATURES)
     return pa.table({"l": rows["l"][:1], "counts": pa.array([counts], pa.list_(pa.int64()))})
 
 
@@ -80,18 +93,16 @@ def train_trigrams(labelled: DataFrame, text: str, language: str, sample: int =
 def _scorer(table, weight: int):
     """Log-likelihood of each text by language, as if it had ``weight`` trigrams at most: neighbours aren't independent."""
     def scored(texts: pa.Array) -> pa.Array:
-        model, parts = table.value, []
-        for part in slices(texts):
-            codes, offsets = _trigrams(part)
-            n = np.concatenate([[0], np.cumsum(codes != 0)])
-            n = n[offsets[1:]] - n[offsets[:-1]]
-            sums = [np.concatenate([[0], np.cumsum(row[codes], dtype=np.float64)]) for row in model]
-            scores = np.column_stack([s[offsets[1:]] - s[offsets[:-1]] for s in sums])
-            scores *= (np.minimum(n, weight) / np.maximum(n, 1))[:, None]
-            scores[n == 0] = np.nan
-            parts.append(pa.ListArray.from_arrays(np.arange(0, scores.size + 1, len(model), dtype=np.int32),
-                                                  pa.array(scores.ravel())))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.float64()))
+        model = table.value
+        n, scores = np.zeros(len(texts)), np.zeros((len(texts), len(model)))
+        for codes, rows, starts in _trigrams(texts):
+            n[rows] += np.add.reduceat(codes != 0, starts, dtype=np.int64)
+            for language, row in enumerate(model):
+                scores[rows, language] += np.add.reduceat(row[codes], starts, dtype=np.float64)
+        give_back()
+        scores *= (np.minimum(n, weight) / np.maximum(n, 1))[:, None]
+        scores[n == 0] = np.nan
+        return pa.ListArray.from_arrays(np.arange(0, scores.size + 1, len(model), dtype=np.int32), pa.array(scores.ravel()))
     return F.arrow_udf(scored, "array<double>")
 
 
@@ -143,19 +154,20 @@ def identify_languages(pages: DataFrame, text: Column, declared: Column, levels:
         if priors is not None:
             level = level.join(priors, names[:i])
             prior = F.col("_prior")
-        shares = F.array(*[(F.col(f"s{k}") + strength * F.get(prior, F.lit(k))) / (total + strength) for k in numbers])
+        level = level.withColumn("_total", total)
+        shares = F.array(*[(F.col(f"s{k}") + strength * F.get(prior, F.lit(k))) / (F.col("_total") + strength) for k in numbers])
         priors = level.select(*names[:i + 1], shares.alias("_prior"))
     says = {r[0]: r[1:] for r in summed("_stated").collect()}  # one row per language at most
-    chance = F.lit(None).cast("array<double>")
-    for name, row in says.items():
-        likely = [(row[k] + (1.0 if name == languages[k] else 0.1)) / (overall[k] + 1 + 0.1 * size) for k in numbers]
-        chance = F.when(F.col("_stated") == name, F.array(*[F.lit(float(x)) for x in likely])).otherwise(chance)
+    chances = pages.sparkSession.createDataFrame(
+        [(name, [(row[k] + (1.0 if name == languages[k] else 0.1)) / (overall[k] + 1 + 0.1 * size) for k in numbers])
+         for name, row in says.items()], "_stated string, _chance array<double>")
+    rows = rows.join(F.broadcast(chances), "_stated")
 
     if priors is None:
         joined = rows.withColumn("_prior", prior)
     else:
         joined = rows.join(bounded_broadcast(checkpointed(priors), 1_000_000), names)
-    context = F.zip_with("_prior", chance, lambda a, b: F.log(a * b))
+    context = F.zip_with("_prior", "_chance", lambda a, b: F.log(a * b))
     fused = F.when(F.isnan(F.get("_scores", F.lit(0))), context).otherwise(
         F.zip_with("_scores", context, lambda a, b: a + b))
     best = F.array_max(F.zip_with(_normalized(F.col("_fused")), known, lambda p, n: F.struct(p.alias("p"), n.alias("n"))))

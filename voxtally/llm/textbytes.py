@@ -7,6 +7,7 @@ line or word.  ``slices`` bounds the memory of the numpy temporaries.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,8 +26,21 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[starts[0]:starts[-1]], starts - starts[0]
 
 
-def slices(column: pa.Array, max_bytes: int = 2 << 20) -> Iterator[pa.Array]:
-    """The column in runs of whole rows of about ``max_bytes`` bytes; a longer text is a run of its own."""
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def give_back() -> None:
+    """Return freed memory to the system; a worker that waits for its next task would hold it otherwise."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
+def slices(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[pa.Array]:
+    """The column in runs of whole rows of about ``max_bytes`` bytes; a longer text is a run of its own.
+
+    After the last one, freed memory is given back.
+    """
     if not len(column):
         return
     _, offsets = utf8(column)
@@ -35,6 +49,7 @@ def slices(column: pa.Array, max_bytes: int = 2 << 20) -> Iterator[pa.Array]:
         end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + max_bytes, side="right")) - 1)
         yield column.slice(start, end - start)
         start = end
+    give_back()
 
 
 def mix(x: np.ndarray) -> np.ndarray:
