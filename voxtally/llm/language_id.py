@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voxtally.llm.textbytes import give_back, utf8
+from voxtally.llm.textbytes import give_back, small_batches, utf8
 from voxtally.session import bounded_broadcast, checkpointed
 
 #: The language of texts that fit no trained one: digits, hashes, mark-up remains, other languages.
@@ -126,6 +126,7 @@ def identify_languages(pages: DataFrame, text: Column, declared: Column, levels:
     unheard-of declaration counts as one more value, and null groups are groups
     of their own.  A column named ``out`` is replaced.
     """
+    small_batches(pages.sparkSession)
     model = pages.sparkSession.sparkContext.broadcast(trigrams)  # languages x features
     size, numbers = len(languages), range(len(languages))
     known = F.array(*[F.lit(name) for name in languages])

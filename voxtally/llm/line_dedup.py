@@ -19,7 +19,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxtally.llm.textbytes import run_hashes, slices, utf8
+from voxtally.llm.textbytes import run_hashes, slices, small_batches, utf8
 from voxtally.session import bounded_broadcast, run_folder
 
 _SOLID = np.ones(256, bool)
@@ -163,6 +163,7 @@ def without_repeated_lines(documents: DataFrame, min_words: int = 50, removed: s
     first.  Rows that are alike in id and text are one document: all are
     treated as its first copy.
     """
+    small_batches(documents.sparkSession)
     key, place = ["_id", "_text"], F.struct("_id", "_text", "at")
     before = min_words - _run_size(min_words)
     rows = documents.select(F.struct("*").alias("_row"), F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text"))

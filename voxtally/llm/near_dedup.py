@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxtally.llm.components import complete_groups, connected_components, paired_blocks
-from voxtally.llm.textbytes import mix, run_hashes, slices, utf8
+from voxtally.llm.textbytes import mix, run_hashes, slices, small_batches, utf8
 from voxtally.session import bounded_broadcast, checkpointed
 
 #: Bytes of words: ASCII digits and letters, and everything outside ASCII.
@@ -170,6 +170,7 @@ def near_duplicate_documents(documents: DataFrame, threshold: float = 0.8, words
     words are classes of their own, also if equal.  So are rows without an id
     (class null).  Rows that share an id are one document.
     """
+    small_batches(documents.sparkSession)
     texts = documents.filter("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.md5("text").alias("key"), F.lower("text").alias("text"))
     sketches = checkpointed(texts.select("doc_id", "key", _banded(words, bands, rows)("text").alias("keys")))

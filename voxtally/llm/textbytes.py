@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -26,6 +27,18 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[starts[0]:starts[-1]], starts - starts[0]
 
 
+def small_batches(spark: SparkSession, max_bytes: int = 4 << 20) -> None:
+    """Hand rows to Python in batches of about ``max_bytes`` at most, from now on in this session.
+
+    Spark's own limit is 64 MB, of which a worker holds several copies.  A
+    lower limit stays, and so does one set with a unit, such as "64m".
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    current = spark.conf.get(name).removesuffix("b")
+    if current.isdigit() and int(current) > max_bytes:
+        spark.conf.set(name, str(max_bytes))
+
+
 _trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
 
 

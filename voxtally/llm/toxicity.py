@@ -19,9 +19,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voxtally.llm.textbytes import small_batches
 from voxtally.session import checkpointed
 
 #: Cyrillic and Greek letters that look like Latin ones, each with the letter that it looks like.
@@ -232,8 +233,9 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, text: str = "text", k
     return Lexicon(weights, exceptions, bias, slope)
 
 
-def toxicity(spark, text: Column, lexicon: Lexicon) -> Column:
+def toxicity(spark: SparkSession, text: Column, lexicon: Lexicon) -> Column:
     """The score of each whole text, from 0 to 1; a null text scores as an empty one."""
+    small_batches(spark)
     shared = spark.sparkContext.broadcast(lexicon)
 
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
