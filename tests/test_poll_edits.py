@@ -84,3 +84,28 @@ def test_edits_match_sequential_rules(spark, dataset):
         assert (p.created_utc, p.is_enabled, p.is_indexed) == (o.created_utc, o.is_enabled, o.is_indexed)
     creates = sum(1 for e in t.poll_edits.collect() if e.poll_id is None and want[e.edit_id][0] is None)
     assert len(new_polls) == len(old_polls) + creates
+
+
+def test_alternating_edits_of_one_poll(spark):
+    """A thousand made-up edits of one poll, every other one rejected for what the one before it did."""
+    from pyspark.sql import functions as F
+
+    from voxtally.operators.edits import edit_outcomes
+
+    t = Tables(spark, data_dir("odd"))
+    mods = t.permission_grants.filter("permission = 'Group_ModifyGroup' and user_id is not null").select("group_id", "user_id")
+    public = t.permission_grants.filter("permission = 'Group_ReadGroup' and user_id is null").select("group_id")
+    users = t.site_users.filter("not is_system").select("user_id")
+    spot = (t.polls.join(public, "group_id", "left_semi").join(t.community_groups, "group_id", "left_semi")
+            .join(mods.select("group_id", F.col("user_id").alias("m")).join(users.select(F.col("user_id").alias("m")), "m"), "group_id").first())
+    outsider = 10 ** 9  # may read, moderates nothing
+    # The outsider's edits pass only while they are the author, which the moderator makes them and takes back in turn.
+    edits = spark.range(1000).select(
+        F.col("id").alias("edit_id"), F.timestamp_seconds(F.col("id") + 1_780_000_000).alias("submitted_utc"),
+        F.when(F.col("id") % 2 == 0, F.lit(spot.m)).otherwise(F.lit(outsider)).alias("actor_user_id"), F.lit(spot.poll_id).alias("poll_id"),
+        F.lit("n").alias("name"), F.lit(None).cast("string").alias("description"), F.lit(None).cast("bigint").alias("group_id"),
+        F.when(F.col("id") % 4 == 0, F.lit(outsider)).when(F.col("id") % 4 == 2, F.lit(spot.m)).alias("author_user_id"),
+        F.lit(None).cast("boolean").alias("hide_results"), F.lit(None).cast("timestamp").alias("voting_end_utc"),
+        F.lit(None).cast("boolean").alias("clear_voting_end"), F.lit(None).cast("array<struct<answer_id:string,name:string>>").alias("answers"))
+    found = edit_outcomes(edits, t.polls, t.community_groups, t.site_users, t.permission_grants)
+    assert {r.edit_id: r.reject_reason for r in found.collect()} == {i: "not_author" if i % 4 == 3 else None for i in range(1000)}

@@ -54,6 +54,28 @@ def with_system_flag(df: DataFrame, users: DataFrame, user_col: str = "user_id")
             .withColumn("is_system", F.coalesce("_sys", F.lit(False))).drop("_su", "_sys"))
 
 
+def turnout(polls: DataFrame, votes: DataFrame, users: DataFrame, grants: DataFrame) -> DataFrame:
+    """Per poll: the users who may vote in its group, how many of them did, and how many others have a vote.
+
+    Where everybody may read a group, its readers are counted and not listed.
+    """
+    people = users.filter(~F.col("is_system")).select("user_id")
+    everyone = people.agg(F.count("*").alias("_everyone"))  # one row
+    public = public_groups(grants).withColumn("_public", F.lit(True))
+    members = user_grants(grants, READ).join(people, "user_id")
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("_members"))
+    places = (polls.select("poll_id", "group_id").join(public, "group_id", "left").join(sizes, "group_id", "left").join(F.broadcast(everyone)))
+    voters = (votes.select("poll_id", "user_id").distinct().join(polls.select("poll_id", "group_id"), "poll_id")
+              .join(people.withColumn("_person", F.lit(True)), "user_id", "left").join(public, "group_id", "left")
+              .join(members.withColumn("_member", F.lit(True)), ["group_id", "user_id"], "left"))
+    eligible = F.col("_person").isNotNull() & (F.col("_public").isNotNull() | F.col("_member").isNotNull())
+    counts = voters.groupBy("poll_id").agg(F.count(F.when(eligible, 1)).alias("voters"), F.count(F.when(~eligible, 1)).alias("other_voters"))
+    n = F.when(F.col("_public"), F.col("_everyone")).otherwise(F.coalesce("_members", F.lit(0)))
+    return (places.withColumn("eligible_users", n).join(counts, "poll_id", "left").na.fill(0, ["voters", "other_voters"])
+            .select("poll_id", "group_id", "eligible_users", "voters", "other_voters",
+                    F.when(F.col("eligible_users") > 0, F.col("voters") / F.col("eligible_users")).alias("turnout")))
+
+
 def requested_pairs(polls: DataFrame, *sources: DataFrame) -> DataFrame:
     """Distinct (user_id, poll_id) of the sources whose poll exists, with the poll's group and end date."""
     pairs = None

@@ -9,7 +9,9 @@ joins that add a match flag and rewrite only the matched rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxtally.operators.access import MODERATE, user_grants
@@ -142,6 +144,39 @@ def validate_answer_edits(edits: DataFrame, polls: DataFrame, groups: DataFrame,
     return j.select("edit_id", "position", "poll_id", "answer_id", reason.alias("reject_reason"))
 
 
+class AnswerHooks:
+    """Functions that may change an answer's name before it is stored, by event and in the order of their registration."""
+
+    EVENTS = {"create": "BeforeCreate", "update": "BeforeUpdate"}
+
+    def __init__(self) -> None:
+        self._hooks: dict[str, list[Callable[[Column], Column]]] = {event: [] for event in self.EVENTS.values()}
+
+    def register(self, event: str, hook: Callable[[Column], Column]) -> None:
+        """Run ``hook``, from the name to the new name, at ``event``: 'BeforeCreate' or 'BeforeUpdate'."""
+        self._hooks[event].append(hook)
+
+    def renamed(self, changeset: DataFrame) -> DataFrame:
+        """``changeset`` with the names that its created and updated answers are stored with."""
+        name = F.col("name")
+        for op, event in self.EVENTS.items():
+            new = F.col("name")
+            for hook in self._hooks[event]:
+                new = hook(new)
+            name = F.when(F.col("op") == op, new).otherwise(name)
+        return changeset.withColumn("name", name)
+
+
+def hooked_answers(edits: DataFrame, polls: DataFrame, answers: DataFrame, groups: DataFrame, grants: DataFrame,
+                   hooks: AnswerHooks) -> DataFrame:
+    """The valid submitted answers with their names before and after ``hooks``, which run after validation."""
+    valid = validate_answer_edits(edits, polls, groups, grants).filter(F.col("reject_reason").isNull()).select("edit_id", "position")
+    stored = answer_changeset(edits, answers).filter(F.col("op").isin(*hooks.EVENTS)).withColumn("submitted_name", F.col("name"))
+    event = F.element_at(F.create_map(*[F.lit(x) for pair in hooks.EVENTS.items() for x in pair]), F.col("op"))
+    return hooks.renamed(stored).join(valid, ["edit_id", "position"]).select(
+        "edit_id", "position", "poll_id", "answer_id", event.alias("event"), "submitted_name", F.col("name").alias("stored_name"))
+
+
 def apply_verdicts(polls: DataFrame, answers: DataFrame, votes: DataFrame, verdicts: DataFrame):
     """Apply moderation verdicts: confirmed deletes with cascade; otherwise the last verdict sets is_enabled.
 
@@ -219,7 +254,7 @@ def fresh_answer_id(edit_id: F.Column, position: F.Column) -> F.Column:
 
 
 def apply_answer_edits(polls: DataFrame, answers: DataFrame, votes: DataFrame, edits: DataFrame, groups: DataFrame,
-                       grants: DataFrame):
+                       grants: DataFrame, hooks: AnswerHooks | None = None):
     """Make each poll's answers equal the desired set of its last fully valid answer edit.
 
     An answer list is the editor's whole desired set, so the last edit of a
@@ -229,7 +264,7 @@ def apply_answer_edits(polls: DataFrame, answers: DataFrame, votes: DataFrame, e
     earlier ones.  Its diff creates answers ('NEW', zero votes, a stable new
     id), renames stored ones and deletes the stored answers it leaves out,
     with their votes.  Tallies are recounted; edited polls get
-    last_updated_utc = the edit's submitted_utc.
+    last_updated_utc = the edit's submitted_utc.  ``hooks`` may change the names.
 
     Returns (polls, answers, votes, report (edit_id, poll_id, answer_id, op, name, votes_removed)).
     """
@@ -249,7 +284,7 @@ def apply_answer_edits(polls: DataFrame, answers: DataFrame, votes: DataFrame, e
               .groupBy("poll_id").agg(F.max_by(F.struct("edit_id", "submitted_utc"),
                                                F.struct("submitted_utc", "edit_id")).alias("_e"))
               .select("poll_id", F.col("_e.edit_id").alias("edit_id"), F.col("_e.submitted_utc").alias("submitted_utc")))
-    plan = diff.join(chosen.select("edit_id"), "edit_id", "left_semi")
+    plan = (hooks or AnswerHooks()).renamed(diff.join(chosen.select("edit_id"), "edit_id", "left_semi"))
     creates = (plan.filter(F.col("op") == "create")
                .select("poll_id", fresh_answer_id(F.col("edit_id"), F.col("position")).alias("answer_id"), "name",
                        F.lit(0).cast("bigint").alias("vote_count")))

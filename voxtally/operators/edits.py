@@ -1,39 +1,43 @@
 """Poll create/update submissions applied in order, with validation against the state they see.
 
-An update sees the poll as left by the earlier *accepted* updates of the same
-poll, and whether an update is accepted depends on what it sees -- a fold.
-Instead of looping over each poll's edits on one task, the state an edit
-sees is written in closed form over the edits before it, given which of them
-were accepted:
-
-* name, description, group: the last non-null value among earlier accepted
-  edits, else the stored value;
-* voting end: the last earlier accepted edit that set or cleared it;
-* author: the last earlier accepted edit naming an author (a non-positive
-  author means the actor), else the stored author when positive, else the
-  actor of the first earlier accepted edit;
-* hide flag: the last earlier accepted edit setting it, unless an accepted
-  edit since then left the poll without an end date (which forces false).
-
-These are window aggregates per poll.  The accept flags are then iterated to
-a fixpoint: each round recomputes every edit's state from the previous
-round's flags and re-validates.  Round r settles at least the first r edits
-of every poll, and in practice two or three rounds settle all of them.  Each
-round is checkpointed, so lineage stays one round long.
+An update sees the poll as the earlier *accepted* edits of the same poll left
+it, and whether it is accepted depends on what it sees.  So all edits of a
+poll, its stored state and the rights that its editors could need are brought
+together in one row, and one pass over the edits, in order, keeps the poll's
+state.  Everything that joins and groups is Spark's; the pass itself is
+``fold_edits``.
+
+Edits may carry the poll's desired answers.  Where they are wanted
+(``answers`` of ``edit_outcomes``), the pass keeps them as part of the state.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voxtally.operators.access import MODERATE, READ, with_access, with_system_flag
-from voxtally.session import checkpointed
+from voxtally.operators.access import MODERATE, READ, public_groups, user_grants, with_system_flag
 
 EDIT_RESULT_COLUMNS = ["edit_id", "poll_id", "reject_reason", "name", "description", "group_id", "author_user_id",
                        "hide_results", "voting_end_utc", "last_updated_utc"]
+FIELDS = ["name", "description", "group_id", "author_user_id", "hide_results", "voting_end_utc"]
+
+_ANSWERS = pa.list_(pa.struct([("answer_id", pa.string()), ("name", pa.string())]))
+_OUTCOMES = pa.list_(pa.struct([
+    ("edit_id", pa.int64()), ("submitted", pa.int64()), ("creates", pa.bool_()), ("reject_reason", pa.string()), ("name", pa.string()),
+    ("description", pa.string()), ("group_id", pa.int64()), ("author_user_id", pa.int64()), ("hide_results", pa.bool_()),
+    ("voting_end_utc", pa.int64()), ("created", _ANSWERS), ("renamed", _ANSWERS), ("dropped", pa.list_(pa.string()))]))
+_OUTCOMES_DDL = ("array<struct<edit_id:bigint,submitted:bigint,creates:boolean,reject_reason:string,name:string,description:string,"
+                 "group_id:bigint,author_user_id:bigint,hide_results:boolean,voting_end_utc:bigint,"
+                 "created:array<struct<answer_id:string,name:string>>,renamed:array<struct<answer_id:string,name:string>>,dropped:array<string>>>")
+
+
+def _as_uuid(h: str) -> str:
+    return "-".join((h[:8], h[8:12], h[12:16], h[16:20], h[20:32]))
 
 
 def fresh_poll_id(edit_id: Column) -> Column:
@@ -43,131 +47,137 @@ def fresh_poll_id(edit_id: Column) -> Column:
                        F.substring(h, 17, 4), F.substring(h, 21, 12))
 
 
-def _effective_author(raw: Column, actor: Column) -> Column:
-    return F.when(raw.isNull() | (raw <= 0), actor).otherwise(raw)
-
-
-def _seen_state(df: DataFrame) -> DataFrame:
-    """Add the effective values of each update given the accept flags ``_acc`` of the earlier edits."""
-    order = Window.partitionBy("poll_id").orderBy("submitted_utc", "edit_id")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    acc = F.col("_acc")
-    clear = F.coalesce(F.col("clear_voting_end"), F.lit(False))
-
-    def last_acc(value: Column, cond: Column | None = None) -> Column:
-        c = acc if cond is None else acc & cond
-        return F.last(F.when(c, value), ignorenulls=True).over(before)
-
-    end_set = last_acc(F.struct(F.when(clear, F.lit(None).cast("timestamp")).otherwise(F.col("voting_end_utc"))
-                                .alias("v")), clear | F.col("voting_end_utc").isNotNull())
-    author_set = last_acc(F.struct(_effective_author(F.col("author_user_id"), F.col("actor_user_id")).alias("v")),
-                          F.col("author_user_id").isNotNull())
-    first_actor = F.first(F.when(acc, F.col("actor_user_id")), ignorenulls=True).over(before)
-    cur_author = (F.when(author_set.isNotNull(), author_set["v"])
-                  .when(F.col("_o_author") > 0, F.col("_o_author"))
-                  .when(first_actor.isNotNull(), first_actor)
-                  .otherwise(F.col("_o_author")))
-    out = (df.withColumn("_seq", F.row_number().over(order))
-           .withColumn("_name", F.coalesce("name", last_acc(F.col("name")), "_o_name"))
-           .withColumn("_desc", F.coalesce("description", last_acc(F.col("description")), "_o_desc"))
-           .withColumn("_group", F.coalesce("group_id", last_acc(F.col("group_id")), "_o_group"))
-           .withColumn("_end", F.when(clear, F.lit(None).cast("timestamp"))
-                       .when(F.col("voting_end_utc").isNotNull(), F.col("voting_end_utc"))
-                       .otherwise(F.coalesce(end_set["v"], F.when(end_set.isNull(), F.col("_o_end")))))
-           .withColumn("_author", _effective_author(F.coalesce(F.col("author_user_id"), cur_author),
-                                                    F.col("actor_user_id"))))
-    hide_set = last_acc(F.struct(F.col("_seq").alias("s"), F.col("hide_results").alias("h")),
-                        F.col("hide_results").isNotNull())
-    ended = last_acc(F.col("_seq"), F.col("_end").isNull())
-    hide_before = (F.when(hide_set.isNotNull(), hide_set["h"] & (ended.isNull() | (ended < hide_set["s"])))
-                   .otherwise(F.coalesce(F.col("_o_hide"), F.lit(False)) & ended.isNull()))
-    return out.withColumn("_hide", F.coalesce(F.col("hide_results"), hide_before, F.lit(False))
-                          & F.col("_end").isNotNull())
-
-
-def _validate(df: DataFrame, groups: DataFrame, grants: DataFrame) -> DataFrame:
-    """Add ``reject_reason`` from the effective values (first failing rule wins)."""
-    g = groups.select(F.col("group_id").alias("_group"), F.lit(True).alias("_group_ok"))
-    j = with_access(df.join(g, "_group", "left"), grants, user_col="actor_user_id", group_col="_group")
-    reason = (F.when(~F.col("_o_exists"), F.lit("poll_missing"))
-              .when(F.col("_name").isNull() | (F.col("_name") == ""), F.lit("name_missing"))
-              .when(F.col("_group_ok").isNull(), F.lit("group_missing"))
-              .when(F.col("_actor_system") | ~F.col("can_read"), F.lit("no_permission"))
-              .when((F.col("_author") != F.col("actor_user_id")) & ~F.col("can_moderate"), F.lit("not_author")))
-    return j.withColumn("reject_reason", reason).drop("_group_ok", "can_read", "can_moderate")
-
-
-def apply_edits(edits: DataFrame, polls: DataFrame, groups: DataFrame, users: DataFrame, grants: DataFrame,
-                before_hooks: Sequence[Callable[[DataFrame], DataFrame]] = ()):
-    """Validate and apply poll edits in order. Returns (results, new_polls).
-
-    ``results`` has one row per edit (rejected ones carry only edit_id and
-    reject_reason); ``new_polls`` is the polls table after every accepted
-    edit, with the created polls appended.  ``before_hooks`` are transforms of
-    the submitted edits (same columns) run before validation, for example to
-    rewrite names or defaults the way a site's plug-ins would.
+def _reject_reason(edit: dict, state: dict, poll: dict) -> str | None:
+    """The first failing rule for an edit that would leave the poll in ``state``."""
+    group, actor = state["group_id"], edit["actor_user_id"]
+    if not state["name"]:
+        return "name_missing"
+    if group not in poll["groups"]:
+        return "group_missing"
+    if edit["is_system"] or not (poll["groups"][group] or (READ, group, actor) in poll["rights"]):
+        return "no_permission"
+    if state["author_user_id"] != actor and (MODERATE, group, actor) not in poll["rights"]:
+        return "not_author"
+    return None
+
+
+def _answer_changes(edit: dict, answers: dict[str, str]) -> dict:
+    """What the edit's desired answers change, applied to ``answers`` (id to name) too.
+
+    A list with a nameless element, or with an id that the poll doesn't have,
+    changes nothing.  An id listed twice gets its last name.
     """
-    for hook in before_hooks:
-        edits = hook(edits)
-    o = polls.select("poll_id", F.col("name").alias("_o_name"), F.col("description").alias("_o_desc"),
-                     F.col("group_id").alias("_o_group"), F.col("author_user_id").alias("_o_author"),
-                     F.col("hide_results").alias("_o_hide"), F.col("voting_end_utc").alias("_o_end"),
-                     F.lit(True).alias("_o_exists"))
-    base = with_system_flag(edits, users, user_col="actor_user_id").withColumnRenamed("is_system", "_actor_system")
-    updates = (base.filter(F.col("poll_id").isNotNull()).join(o, "poll_id", "left")
-               .withColumn("_o_exists", F.coalesce("_o_exists", F.lit(False))))
-    creates = (base.filter(F.col("poll_id").isNull())
-               .withColumn("_o_exists", F.lit(True))
-               .withColumn("_name", F.col("name"))
-               .withColumn("_desc", F.coalesce("description", F.lit("")))
-               .withColumn("_group", F.col("group_id"))
-               .withColumn("_end", F.col("voting_end_utc"))
-               .withColumn("_author", _effective_author(F.col("author_user_id"), F.col("actor_user_id")))
-               .withColumn("_hide", F.coalesce("hide_results", F.lit(False)) & F.col("voting_end_utc").isNotNull()))
-    creates = _validate(creates, groups, grants)
-
-    # The grant facts every round joins against, distinct and materialized once.
-    grants = checkpointed(grants.filter(F.col("permission").isin(READ, MODERATE))
-                          .select("group_id", "user_id", "permission").distinct())
-    keep = updates.columns
-    state = updates.withColumn("_acc", F.lit(True))
-    while True:
-        rnd = _validate(_seen_state(state), groups, grants)
-        rnd = checkpointed(rnd.withColumn("_next", F.col("reject_reason").isNull()))
-        if rnd.filter(F.col("_acc") != F.col("_next")).isEmpty():
-            break
-        state = rnd.select(*keep, F.col("_next").alias("_acc"))
-    done = rnd
-
-    def result(df: DataFrame, poll_id: Column) -> DataFrame:
-        ok = F.col("reject_reason").isNull()
-
-        def show(c: Column) -> Column:
-            return F.when(ok, c)
-        return df.select("edit_id", show(poll_id).alias("poll_id"), "reject_reason", show(F.col("_name")).alias("name"),
-                         show(F.col("_desc")).alias("description"), show(F.col("_group")).alias("group_id"),
-                         show(F.col("_author")).alias("author_user_id"), show(F.col("_hide")).alias("hide_results"),
-                         show(F.col("_end")).alias("voting_end_utc"),
-                         show(F.col("submitted_utc")).alias("last_updated_utc"))
-
-    results = result(done, F.col("poll_id")).unionByName(result(creates, fresh_poll_id(F.col("edit_id"))))
-
-    accepted = done.filter(F.col("reject_reason").isNull())
-    last = accepted.groupBy("poll_id").agg(F.max_by(
-        F.struct(F.col("_name").alias("name"), F.col("_desc").alias("description"), F.col("_group").alias("group_id"),
-                 F.col("_author").alias("author_user_id"), F.col("_hide").alias("hide_results"),
-                 F.col("_end").alias("voting_end_utc"), F.col("submitted_utc").alias("last_updated_utc")),
-        F.struct("submitted_utc", "edit_id")).alias("_new"))
-    patched = polls.join(last, "poll_id", "left")
-    edited = ["name", "description", "group_id", "author_user_id", "hide_results", "voting_end_utc",
-              "last_updated_utc"]
+    wanted = edit["answers"]
+    if wanted is None or any(not a or not a["name"] or a["answer_id"] != "NEW" and a["answer_id"] not in answers for a in wanted):
+        return {"created": [], "renamed": [], "dropped": []}
+    created = {_as_uuid(hashlib.sha256(f"answer-create:{edit['edit_id']}:{i}".encode()).hexdigest()): a["name"]
+               for i, a in enumerate(wanted, 1) if a["answer_id"] == "NEW"}
+    renamed = {a["answer_id"]: a["name"] for a in wanted if a["answer_id"] != "NEW"}
+    dropped = [a for a in answers if a not in renamed]
+    answers.clear()
+    answers.update(renamed | created)
+    pairs = lambda names: [{"answer_id": a, "name": n} for a, n in names.items()]
+    return {"created": pairs(created), "renamed": pairs(renamed), "dropped": dropped}
+
+
+def fold_edits(poll: dict) -> list[dict]:
+    """The outcome of each edit of one poll, in order.
+
+    ``poll`` has its ``stored`` fields (None where it doesn't exist), its
+    ``edits``, the ``groups`` they could need (existing ones; True where
+    everybody may read), the editors' ``rights`` and its ``answers``.
+    """
+    state, answers, out = poll["stored"], dict(poll["answers"]), []
+    for edit in poll["edits"]:
+        result = {"edit_id": edit["edit_id"], "submitted": edit["submitted"], "creates": edit["creates"], "reject_reason": "poll_missing"}
+        out.append(result)
+        if edit["creates"]:
+            state = {f: edit[f] for f in FIELDS} | {"description": edit["description"] or ""}
+        elif state is None:
+            continue
+        seen = {f: state[f] if edit[f] is None else edit[f] for f in FIELDS}
+        if edit["clear_voting_end"] and not edit["creates"]:
+            seen["voting_end_utc"] = None
+        if seen["author_user_id"] is None or seen["author_user_id"] <= 0:
+            seen["author_user_id"] = edit["actor_user_id"]
+        seen["hide_results"] = bool(seen["hide_results"]) and seen["voting_end_utc"] is not None
+        result["reject_reason"] = _reject_reason(edit, seen, poll)
+        if result["reject_reason"] is None:
+            state = seen
+            result |= seen | _answer_changes(edit, answers)
+    return out
+
+
+def _folded(stored: pa.Array, edits: pa.Array, groups: pa.Array, rights: pa.Array, answers: pa.Array) -> pa.Array:
+    rows = zip(stored.to_pylist(), edits.to_pylist(), groups.to_pylist(), rights.to_pylist(), answers.to_pylist())
+    return pa.array([fold_edits({
+        "stored": s, "edits": e, "groups": {x["group_id"]: x["public"] for x in g or ()},
+        "rights": {(x["permission"], x["group_id"], x["user_id"]) for x in r or ()},
+        "answers": {x["answer_id"]: x["name"] for x in a or ()}}) for s, e, g, r, a in rows], _OUTCOMES)
+
+
+def edit_outcomes(edits: DataFrame, polls: DataFrame, groups: DataFrame, users: DataFrame, grants: DataFrame,
+                  answers: DataFrame | None = None) -> DataFrame:
+    """One row per edit: ``edit_id``, ``poll_id``, ``submitted_utc``, ``creates``, ``reject_reason``, the poll's fields after
+    an accepted edit, and the answers it ``created``, ``renamed`` and ``dropped`` (null without ``answers``).
+
+    All edits of one poll are handled by one task; the rights it is given
+    number its editors times the groups that it was in.
+    """
+    spelled = edits.withColumn("voting_end_utc", F.unix_micros("voting_end_utc")).withColumn("submitted", F.unix_micros("submitted_utc"))
+    keyed = (with_system_flag(spelled, users, user_col="actor_user_id")
+             .withColumn("creates", F.col("poll_id").isNull()).withColumn("_poll", F.coalesce("poll_id", fresh_poll_id(F.col("edit_id")))))
+    fields = ["submitted", "edit_id", "creates", "actor_user_id", "is_system", *FIELDS, "clear_voting_end", "answers"]
+    lists = keyed.groupBy("_poll").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("edits"))
+    stored = (polls.withColumn("voting_end_utc", F.unix_micros("voting_end_utc"))
+              .select(F.col("poll_id").alias("_poll"), F.struct(*FIELDS).alias("stored")))
+
+    possible = (keyed.select("_poll", "group_id").unionByName(
+        stored.select("_poll", "stored.group_id").join(keyed.select("_poll"), "_poll", "left_semi")).distinct()
+        .join(groups.select("group_id").distinct(), "group_id")
+        .join(public_groups(grants).withColumn("public", F.lit(True)), "group_id", "left")
+        .withColumn("public", F.coalesce("public", F.lit(False))))
+    named = (user_grants(grants, READ).withColumn("permission", F.lit(READ))
+             .unionByName(user_grants(grants, MODERATE).withColumn("permission", F.lit(MODERATE))))
+    editors = keyed.select("_poll", F.col("actor_user_id").alias("user_id")).distinct()
+    rights = editors.join(possible.select("_poll", "group_id"), "_poll").join(named, ["group_id", "user_id"])
+
+    own = (answers.select(F.col("poll_id").alias("_poll"), F.struct("answer_id", "name").alias("a")).groupBy("_poll").agg(F.collect_list("a").alias("stored_answers"))
+           if answers is not None else None)
+    rows = (lists.join(stored, "_poll", "left")
+            .join(possible.groupBy("_poll").agg(F.collect_list(F.struct("group_id", "public")).alias("groups")), "_poll", "left")
+            .join(rights.groupBy("_poll").agg(F.collect_list(F.struct("permission", "group_id", "user_id")).alias("rights")), "_poll", "left"))
+    rows = rows.join(own, "_poll", "left") if own is not None else rows.withColumn(
+        "stored_answers", F.lit(None).cast("array<struct<answer_id:string,name:string>>"))
+    fold = F.arrow_udf(_folded, _OUTCOMES_DDL)
+    return (rows.select(F.col("_poll").alias("poll_id"), F.inline(fold("stored", "edits", "groups", "rights", "stored_answers")))
+            .withColumn("voting_end_utc", F.timestamp_micros("voting_end_utc"))
+            .withColumn("submitted_utc", F.timestamp_micros("submitted")).drop("submitted"))
+
+
+def edited_polls(polls: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The polls table after every accepted edit, with the created polls appended."""
+    accepted = outcomes.filter(F.col("reject_reason").isNull())
+    edited = [*FIELDS, "last_updated_utc"]
+    last = (accepted.withColumn("last_updated_utc", F.col("submitted_utc")).groupBy("poll_id")
+            .agg(F.max_by(F.struct(*edited), F.struct("submitted_utc", "edit_id")).alias("_new"),
+                 F.min(F.when(F.col("creates"), F.col("submitted_utc"))).alias("_made")))
     cols = [F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) if c in edited
             else F.col(c) for c in polls.columns]
-    made = (creates.filter(F.col("reject_reason").isNull())
-            .select(fresh_poll_id(F.col("edit_id")).alias("poll_id"), F.col("_name").alias("name"),
-                    F.col("_desc").alias("description"), F.col("_author").alias("author_user_id"),
-                    F.col("_group").alias("group_id"), F.lit(True).alias("is_enabled"), F.lit(False).alias("is_indexed"),
-                    F.col("submitted_utc").alias("created_utc"), F.col("submitted_utc").alias("last_updated_utc"),
-                    F.col("_hide").alias("hide_results"), F.col("_end").alias("voting_end_utc")))
-    new_polls = patched.select(*cols).unionByName(made.select(*polls.columns))
-    return results.select(*EDIT_RESULT_COLUMNS), new_polls
+    fixed = {"poll_id": F.col("poll_id"), "is_enabled": F.lit(True), "is_indexed": F.lit(False), "created_utc": F.col("_made")}
+    made = last.filter(F.col("_made").isNotNull()).select(*[(fixed[c] if c in fixed else F.col(f"_new.{c}")).alias(c) for c in polls.columns])
+    return polls.join(last, "poll_id", "left").select(*cols).unionByName(made)
+
+
+def edit_results(outcomes: DataFrame) -> DataFrame:
+    """One row per edit as users see it: rejected ones carry only edit_id and reject_reason."""
+    ok = F.col("reject_reason").isNull()
+    return outcomes.select("edit_id", *[(F.col(c) if c == "reject_reason" else F.when(ok, F.col("submitted_utc" if c == "last_updated_utc" else c))).alias(c)
+                                        for c in EDIT_RESULT_COLUMNS[1:]])
+
+
+def hooked(edits: DataFrame, hooks: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """The submitted edits after ``hooks``, transforms that run before validation, for example to rewrite names."""
+    for hook in hooks:
+        edits = hook(edits)
+    return edits

@@ -55,13 +55,23 @@ def validate_actions(actions: DataFrame, polls: DataFrame, answers: DataFrame, g
     g = bounded_broadcast(groups.select(F.col("group_id").alias("_g"), F.lit(True).alias("_group")),
                           GROUP_BROADCAST_ROWS)
     pub = public_groups(grants).select(F.col("group_id").alias("_pg"), F.lit(True).alias("_public"))
-    readers = user_grants(grants, READ).select(F.col("group_id").alias("_rg"), F.col("user_id").alias("_ru"),
-                                               F.lit(True).alias("_reader"))
     facts = (p.join(a, "poll_id", "left").join(g, F.col("group_id") == F.col("_g"), "left")
              .join(pub, F.col("group_id") == F.col("_pg"), "left"))
     j = (actions.join(facts, "poll_id", "left")
-         .withColumn("_answer", F.array_contains("_answers", F.col("answer_id"))).drop("_answers")
-         .join(readers, (F.col("group_id") == F.col("_rg")) & (F.col("user_id") == F.col("_ru")), "left"))
+         .withColumn("_answer", F.array_contains("_answers", F.col("answer_id"))).drop("_answers"))
+    return with_reject_reason(j, actions.columns, users, grants)
+
+
+def with_reject_reason(j: DataFrame, columns: list[str], users: DataFrame, grants: DataFrame) -> DataFrame:
+    """``columns``, ``group_id`` and ``reject_reason`` of actions that carry what their poll decides.
+
+    That is ``_poll`` (null if missing), its ``_end``, whether it has the
+    ``_answer``, its ``group_id``, and whether that ``_group`` exists and is
+    ``_public``.
+    """
+    readers = user_grants(grants, READ).select(F.col("group_id").alias("_rg"), F.col("user_id").alias("_ru"),
+                                               F.lit(True).alias("_reader"))
+    j = j.join(readers, (F.col("group_id") == F.col("_rg")) & (F.col("user_id") == F.col("_ru")), "left")
     j = with_system_flag(j, bounded_broadcast(users.filter("is_system"), GROUP_BROADCAST_ROWS))
     is_vote = F.col("action") == "vote"
     malformed = ~F.coalesce(F.col("action").isin("vote", "delete"), F.lit(False)) | (is_vote & F.col("answer_id").isNull())
@@ -72,24 +82,34 @@ def validate_actions(actions: DataFrame, polls: DataFrame, answers: DataFrame, g
               .when(is_vote & ~F.coalesce("_answer", F.lit(False)), F.lit("answer_not_on_poll"))
               .when(F.col("_group").isNull(), F.lit("group_missing"))
               .when(F.col("is_system") | ~can_read, F.lit("no_permission")))
-    return j.select(*actions.columns, F.col("group_id"), reason.alias("reject_reason"))
+    return j.select(*columns, F.col("group_id"), reason.alias("reject_reason"))
 
 
-def vote_changes(accepted: DataFrame, votes: DataFrame) -> DataFrame:
+def vote_changes(accepted: DataFrame, votes: DataFrame, dropped: DataFrame | None = None) -> DataFrame:
     """The effective change feed of accepted actions.
 
+    ``dropped`` (answer_id, dropped_utc) names answers that were removed
+    meanwhile; a vote on one ends with it, so the user's next vote creates one.
+
     Columns: action_id, poll_id, user_id, action_utc, op ('create', 'update',
     'delete', 'noop'), old_answer_id, new_answer_id, plus any ``group_id``
     carried by the input.
     """
-    start = votes.select("poll_id", "user_id", F.col("answer_id").alias("_start"))
+    never = F.lit(None).cast("timestamp")
+    if dropped is None:
+        accepted, votes = accepted.withColumn("_until", never), votes.withColumn("_until", never)
+    else:
+        until = dropped.select("answer_id", F.col("dropped_utc").alias("_until"))
+        accepted, votes = accepted.join(until, "answer_id", "left"), votes.join(until, "answer_id", "left")
+    start = votes.select("poll_id", "user_id", F.struct("answer_id", F.col("_until").alias("until")).alias("_start"))
     w = Window.partitionBy("poll_id", "user_id").orderBy("action_utc", "action_id")
     is_vote = F.col("action") == "vote"
-    after = F.when(is_vote, F.col("answer_id"))
+    after = F.when(is_vote, F.struct("answer_id", F.col("_until").alias("until")))
     before = F.when(F.row_number().over(w) == 1, F.col("_start")).otherwise(F.lag(after).over(w))
     rows = (accepted.join(start, ["poll_id", "user_id"], "left")
-            .withColumn("old_answer_id", before)
-            .withColumn("new_answer_id", after))
+            .withColumn("_before", before)
+            .withColumn("old_answer_id", F.when(F.coalesce(F.col("_before.until") > F.col("action_utc"), F.lit(True)), F.col("_before.answer_id")))
+            .withColumn("new_answer_id", F.when(is_vote, F.col("answer_id"))))
     old = F.col("old_answer_id")
     op = (F.when(is_vote & old.isNull(), F.lit("create"))
           .when(is_vote & (old == F.col("answer_id")), F.lit("noop"))
@@ -159,6 +179,20 @@ def story_updates(polls: DataFrame, changes: DataFrame) -> DataFrame:
                     F.coalesce("_n", F.lit(0)).cast("bigint").alias("new_votes")))
 
 
+def stories_with_actors(stories: DataFrame, polls: DataFrame, users: DataFrame, groups: DataFrame) -> DataFrame:
+    """``stories`` (poll_id, author_user_id and created_utc as the poll was added) with their ``actors`` and first adder.
+
+    ``polls`` gives the name and group of today.  Stories whose adder or group
+    doesn't exist are left out.
+    """
+    added = F.struct(F.col("author_user_id").alias("user_id"), F.lit("Add").alias("verb"), F.col("created_utc").alias("date"))
+    first = F.get(F.filter("actors", lambda a: a["verb"] == "Add"), F.lit(0))["user_id"]
+    names = users.select(F.col("user_id").alias("primary_user_id"), F.coalesce("display_name", "username").alias("primary_user_name"))
+    return (stories.withColumn("actors", F.array(added)).withColumn("primary_user_id", first)
+            .join(polls.select("poll_id", "name", "group_id"), "poll_id").join(names, "primary_user_id")
+            .join(groups.select("group_id"), "group_id", "left_semi"))
+
+
 def daily_activity(validated: DataFrame, changes: DataFrame) -> DataFrame:
     """Per (group_id, UTC day): creates, updates, deletes, noops and rejected actions.
 

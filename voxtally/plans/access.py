@@ -103,3 +103,25 @@ ranked as (select role_id, user_id, row_number() over (partition by role_id orde
 board as (select distinct r.group_id, k.user_id from roles r join ranked k on k.role_id = r.role_id where k.rn <= 100)
 select distinct p.poll_id, b.user_id from polls p join board b on b.group_id = p.group_id
 """
+
+
+def poll_turnout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the users who may vote in each poll's group, how many did."""
+    t = Tables(spark, tables_dir)
+    return access.turnout(t.polls, t.poll_votes, t.site_users, t.permission_grants)
+
+
+POLL_TURNOUT_SQL = """
+with people as (select user_id from site_users where not is_system),
+readers as (
+  select distinct g.group_id, p.user_id from permission_grants g join people p on g.user_id = p.user_id or g.user_id is null
+  where g.permission = 'Group_ReadGroup'),
+sizes as (select group_id, count(*) as n from readers group by group_id),
+voters as (
+  select v.poll_id, count(r.user_id) as n, count(*) - count(r.user_id) as others
+  from (select distinct poll_id, user_id from poll_votes) v join polls p on p.poll_id = v.poll_id
+  left join readers r on r.group_id = p.group_id and r.user_id = v.user_id group by v.poll_id)
+select p.poll_id, p.group_id, coalesce(s.n, 0) as eligible_users, coalesce(v.n, 0) as voters, coalesce(v.others, 0) as other_voters,
+  coalesce(v.n, 0) / s.n::double as turnout
+from polls p left join sizes s on s.group_id = p.group_id left join voters v on v.poll_id = p.poll_id
+"""

@@ -7,11 +7,13 @@ its report read back from what was written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxtally.functions.visibility import ts_lit
 from voxtally.operators import changes
+from voxtally.operators.merges import apply_merges, check_merges
+from voxtally.operators.tally import recount_answers
 from voxtally.session import run_folder
 from voxtally.sources.sinks import read_committed, write_table, write_tables_together
 from voxtally.sources.tables import Tables
@@ -148,6 +150,34 @@ from el left join polls p on p.poll_id = el.poll_id
 """
 
 
+def single_spaces(name: Column) -> Column:
+    """``name`` with each run of white space as one blank, and none at its ends."""
+    return F.trim(F.regexp_replace(name, r"[ \t\n\r]+", " "))
+
+
+def apply_answer_hooks(spark: SparkSession, tables_dir: str, hooks: changes.AnswerHooks | None = None) -> DataFrame:
+    """The valid submitted answers with the names they are stored with after ``hooks`` (by default: tidy white space)."""
+    t = Tables(spark, tables_dir)
+    if hooks is None:
+        hooks = changes.AnswerHooks()
+        for event in hooks.EVENTS.values():
+            hooks.register(event, single_spaces)
+    return changes.hooked_answers(t.poll_edits, t.polls, t.poll_answers, t.community_groups, t.permission_grants, hooks)
+
+
+APPLY_ANSWER_HOOKS_SQL = "with " + CHANGESET_SQL + """
+select el.edit_id, el.position, el.poll_id, case when el.answer_id <> 'NEW' then el.answer_id end as answer_id,
+  case when el.answer_id = 'NEW' then 'BeforeCreate' else 'BeforeUpdate' end as event, el.name as submitted_name,
+  trim(regexp_replace(el.name, '[ \\t\\n\\r]+', ' ', 'g')) as stored_name
+from el join polls p on p.poll_id = el.poll_id join community_groups g on g.group_id = p.group_id
+where el.name <> '' and (el.answer_id = 'NEW' or exists (
+    select 1 from poll_answers a where a.poll_id = el.poll_id and a.answer_id = el.answer_id))
+  and (el.actor_user_id = p.author_user_id or exists (
+    select 1 from permission_grants m where m.permission = 'Group_ModifyGroup' and m.group_id = p.group_id
+    and m.user_id = el.actor_user_id))
+"""
+
+
 def apply_abuse_verdicts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply moderation verdicts: suspected disables, cleared re-enables, confirmed deletes with cascade."""
     t = Tables(spark, tables_dir)
@@ -190,3 +220,17 @@ def apply_answer_edits(spark: SparkSession, tables_dir: str, out_dir: str | None
     p, a, v, report = changes.apply_answer_edits(t.polls, t.poll_answers, t.poll_votes, t.poll_edits,
                                                  t.community_groups, t.permission_grants)
     return _commit(out_dir or run_folder(spark, "apply_answer_edits"), p, a, v, report, "answer_changes")
+
+
+def apply_user_merges(spark: SparkSession, tables_dir: str, merges: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Apply a series of merges (old_user_id, new_user_id, merged_utc) in order; returns the new votes.
+
+    The new votes, polls and recounted answers are committed together.
+    """
+    t = Tables(spark, tables_dir)
+    check_merges(merges)
+    p, v = apply_merges(t.polls, t.poll_votes, merges)
+    out_dir = out_dir or run_folder(spark, "apply_user_merges")
+    v = spark.read.parquet(write_table(v, f"{out_dir}/merged_votes"))
+    write_tables_together(out_dir, {"polls": p, "poll_answers": _int_tally(recount_answers(t.poll_answers, v)), "poll_votes": v})
+    return read_committed(spark, out_dir, "poll_votes")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxtally.operators import documents as docs
+from voxtally.operators.numbering import numbered
 from voxtally.session import run_folder
-from voxtally.sources.sinks import write_table, write_tables_together
+from voxtally.sources.sinks import latest_number, read_all_committed, read_committed, write_table, write_tables_together
 from voxtally.sources.tables import Tables
 
 INDEX_BATCH = 500
@@ -73,6 +74,44 @@ select poll_id, title, body, created_utc, author_user_id, username, group_id, pa
 """
 
 
+def drain_index_queue(spark: SparkSession, tables_dir: str, size: int = INDEX_BATCH, batches_at_once: int = 1_000,
+                      out_dir: str | None = None) -> DataFrame:
+    """Index all waiting polls in batches of ``size``, longest-waiting first; lists them with their batch.
+
+    The queue is numbered and stored once.  The documents of up to
+    ``batches_at_once`` batches are written together and committed; started
+    again with the same ``out_dir``, the job goes on after the last commit, so
+    each document is written once.  Polls are marked when all are written.
+    """
+    t = Tables(spark, tables_dir)
+    out_dir = out_dir or run_folder(spark, "drain_index_queue")
+    queue_dir = f"{out_dir}/queue"
+    if latest_number(spark, queue_dir, default=0) == 0:
+        waiting = t.polls.filter(~F.col("is_indexed")).select("poll_id", "last_updated_utc")
+        write_tables_together(queue_dir, {"queue": numbered(waiting, [F.col("last_updated_utc").asc(), F.col("poll_id").asc()], out="place")})
+    queue = read_committed(spark, queue_dir, "queue").withColumn("batch", F.floor((F.col("place") - 1) / size))
+    total = queue.count()
+    done = latest_number(spark, out_dir, default=0)
+    for part in range(done, -(-total // (size * batches_at_once))):
+        now = queue.filter(F.floor(F.col("batch") / batches_at_once) == part).select("poll_id", "batch")
+        polls = t.polls.join(now.select("poll_id"), "poll_id", "left_semi")
+        documents = docs.search_documents(polls, t.site_users, t.community_groups, t.poll_tags).join(now, "poll_id")
+        write_tables_together(out_dir, {"documents": documents}, number=part + 1)
+    written = read_all_committed(spark, out_dir, "documents")
+    marked = docs.mark_indexed(t.polls, written.select("poll_id")) if written is not None else t.polls
+    write_tables_together(f"{out_dir}/marked", {"polls": marked})
+    return queue.select("batch", (F.col("place") - F.col("batch") * size).alias("position"), "poll_id", "last_updated_utc",
+                        F.greatest(F.lit(0), total - (F.col("batch") + 1) * size).cast("bigint").alias("remaining"))
+
+
+DRAIN_INDEX_QUEUE_SQL = """
+with q as (select poll_id, last_updated_utc, row_number() over (order by last_updated_utc, poll_id) - 1 as place,
+                  count(*) over () as total from polls where not is_indexed)
+select place // 500 as batch, place % 500 + 1 as position, poll_id, last_updated_utc,
+  greatest(0, total - (place // 500 + 1) * 500) as remaining from q
+"""
+
+
 def hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hashtags in poll names and descriptions with their occurrences."""
     return docs.hashtag_rows(Tables(spark, tables_dir).polls)

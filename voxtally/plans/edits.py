@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxtally.operators.edits import apply_edits
+from voxtally.operators.edits import edit_outcomes, edit_results, edited_polls, hooked
 from voxtally.session import run_folder
 from voxtally.sources.sinks import write_table, write_tables_together
 from voxtally.sources.tables import Tables
@@ -23,10 +23,10 @@ def apply_poll_edits(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """
     t = Tables(spark, tables_dir)
     out_dir = out_dir or run_folder(spark, "apply_poll_edits")
-    results, new_polls = apply_edits(t.poll_edits, t.polls, t.community_groups, t.site_users, t.permission_grants,
-                                     before_hooks)
-    results = spark.read.parquet(write_table(results, f"{out_dir}/edit_outcomes"))
+    outcomes = edit_outcomes(hooked(t.poll_edits, before_hooks), t.polls, t.community_groups, t.site_users, t.permission_grants)
+    outcomes = spark.read.parquet(write_table(outcomes, f"{out_dir}/edit_outcomes"))
+    results = edit_results(outcomes)
     rejected = t.poll_edits.join(results.filter(F.col("reject_reason").isNotNull())
                                  .select("edit_id", "reject_reason"), "edit_id")
-    write_tables_together(out_dir, {"polls": new_polls, "poll_edit_rejections": rejected})
+    write_tables_together(out_dir, {"polls": edited_polls(t.polls, outcomes), "poll_edit_rejections": rejected})
     return results

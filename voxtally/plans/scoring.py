@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from voxtally.functions.scoring import DEFAULT_HALF_LIFE_DAYS, DEFAULT_SATURATION
+from voxtally.functions.scoring import DEFAULT_HALF_LIFE_DAYS, DEFAULT_SATURATION, decay_order
 from voxtally.operators import scoring
 from voxtally.operators.scoring import ScoreSpec
 from voxtally.operators.listing import clamp_page, top_polls_page
+from voxtally.operators.numbering import numbered
+from voxtally.operators.votelog import fold_votes, unscored_polls
+from voxtally.plans.votelog import change_feed
 from voxtally.session import run_folder
-from voxtally.sources.sinks import write_table
+from voxtally.sources.sinks import read_committed, write_table, write_tables_together
 from voxtally.sources.tables import Tables
 
 DEFAULT_SCORE_AS_OF = "2026-06-01T00:00:00Z"
@@ -65,6 +71,49 @@ def refresh_top_polls(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT
         "group_id", "position", "poll_id", "name", "score", "total_count")
 
 
+def refresh_queued_scores(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_SCORE_AS_OF, size: int = 3,
+                          out_dir: str | None = None) -> DataFrame:
+    """Recompute the scores of polls whose votes changed, and show how each moved in its group's ranking.
+
+    Votes, likes, tags and comments are read for queued polls only; all other
+    scores are kept.  The score table and the top pages that changed are
+    committed together, and only then the queue is emptied.
+    """
+    t = Tables(spark, tables_dir)
+    out_dir = out_dir or run_folder(spark, "refresh_queued_scores")
+    stored = lambda df, name: spark.read.schema(df.schema).parquet(write_table(df, f"{out_dir}/{name}"))
+    _, changes = change_feed(t, out_dir, keep_validated=False)
+    write_tables_together(f"{out_dir}/score_queue", {"score_queue": unscored_polls(changes)})
+    queue = read_committed(spark, f"{out_dir}/score_queue", "score_queue").select("poll_id")
+
+    spec = ScoreSpec()
+    queued = {name: getattr(t, name).join(queue, "poll_id", "left_semi")
+              for name in ("polls", "poll_answers", "poll_votes", "poll_likes", "poll_tags", "poll_comments")}
+    queued["poll_votes"] = fold_votes(queued["poll_votes"], changes)
+    before = stored(spec.score(t, as_of), "scores_before")
+    recomputed = stored(spec.score(SimpleNamespace(**queued), as_of), "scores_recomputed")
+    after = before.join(queue, "poll_id", "left_anti").unionByName(recomputed)
+
+    touched = recomputed.select("group_id").distinct()
+
+    def ranked(scores: DataFrame) -> DataFrame:
+        units = F.round(F.col("metric_mean") * len(spec.metrics) * spec.saturation).cast("bigint")
+        rows = scores.join(touched, "group_id", "left_semi").join(t.polls.select("poll_id", "created_utc"), "poll_id")
+        order = decay_order(units, F.col("created_utc"), as_of, spec.half_life_days)
+        return numbered(rows.select("poll_id", "group_id", "score", order.alias("order")), [F.desc("order"), F.asc("poll_id")], "group_id")
+
+    old, new = ranked(before), ranked(after)
+    page = ["group_id", "position", "poll_id", "score"]
+    top = new.filter(F.col("position") <= size).select(*page)
+    changed = top.join(old.select(*page), page, "left_anti").select("group_id").distinct()
+    write_tables_together(out_dir, {"poll_scores": after, "top_polls": top.join(changed, "group_id", "left_semi")})
+    write_tables_together(f"{out_dir}/score_queue", {"score_queue": unscored_polls(changes).limit(0)})
+    return (recomputed.select("poll_id")
+            .join(old.select("poll_id", F.col("score").alias("score_before"), F.col("position").alias("position_before")), "poll_id")
+            .join(new.select("poll_id", "group_id", F.col("score").alias("score_after"), F.col("position").alias("position_after")), "poll_id")
+            .select("poll_id", "group_id", "score_before", "score_after", "position_before", "position_after"))
+
+
 METRICS_SQL = """
 counts as (
   select a.poll_id, count(v.poll_id) as n

@@ -108,14 +108,13 @@ def recount_answer_tallies(spark: SparkSession, tables_dir: str, out_dir: str |
     """Recount every answer's stored vote_count and write the answers table as a new version."""
     t = Tables(spark, tables_dir)
     out_dir = out_dir or run_folder(spark, "recount_answer_tallies")
-    # The table keeps its declared int tally; the report widens it.
     recounted = tally.recount_answers(t.poll_answers, t.poll_votes).withColumn("vote_count", F.col("vote_count").cast("int"))
     write_tables_together(out_dir, {"poll_answers": recounted})
-    return read_committed(spark, out_dir, "poll_answers").withColumn("vote_count", F.col("vote_count").cast("bigint"))
+    return read_committed(spark, out_dir, "poll_answers")
 
 
 RECOUNT_ANSWER_TALLIES_SQL = """
-select a.answer_id, a.poll_id, a.name, count(v.poll_id) as vote_count
+select a.answer_id, a.poll_id, a.name, count(v.poll_id)::integer as vote_count
 from poll_answers a left join poll_votes v on v.poll_id = a.poll_id and v.answer_id = a.answer_id
 group by a.answer_id, a.poll_id, a.name
 """

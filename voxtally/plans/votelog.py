@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxtally.operators import tally, votelog
+from voxtally.operators.edits import edit_outcomes, edited_polls
+from voxtally.operators.numbering import numbered
 from voxtally.operators.votelog import CHANGE_COLUMNS
 from voxtally.session import run_folder
 from voxtally.sources.sinks import read_committed, write_table, write_tables_together
@@ -131,6 +133,29 @@ def activity_stories(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.parquet(write_table(out, f"{out_dir}/activity_stories"))
 
 
+def group_activity_feeds(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every group's stories, latest first, with the users who made them; written.
+
+    A story is credited to the first user who added the poll, whoever its
+    author is after later edits.
+    """
+    t = Tables(spark, tables_dir)
+    out_dir = out_dir or run_folder(spark, "group_activity_feeds")
+    outcomes = edit_outcomes(t.poll_edits, t.polls, t.community_groups, t.site_users, t.permission_grants)
+    outcomes = spark.read.parquet(write_table(outcomes, f"{out_dir}/edit_outcomes"))
+    added = outcomes.filter("creates and reject_reason is null").select(
+        "poll_id", F.col("edit_id").alias("created_edit_id"), "author_user_id", F.col("submitted_utc").alias("created_utc"))
+    updates = votelog.story_updates(t.polls, unwritten_feed(t, t.vote_actions, t.poll_votes))
+    known = (t.polls.join(updates.select("poll_id", "last_update_utc"), "poll_id")
+             .select("poll_id", F.lit(None).cast("bigint").alias("created_edit_id"), "author_user_id", "created_utc", "last_update_utc"))
+    stories = votelog.stories_with_actors(known.unionByName(added.withColumn("last_update_utc", F.col("created_utc"))),
+                                          edited_polls(t.polls, outcomes), t.site_users, t.community_groups)
+    order = [F.desc("last_update_utc"), F.asc_nulls_first("created_edit_id"), F.asc("poll_id")]
+    feeds = numbered(stories, order, "group_id").select(
+        "group_id", "position", "poll_id", "created_edit_id", "name", "last_update_utc", "actors", "primary_user_id", "primary_user_name")
+    return spark.read.parquet(write_table(feeds, f"{out_dir}/group_activity_feeds"))
+
+
 def daily_vote_activity(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per group and UTC day: created, changed, withdrawn, repeated and rejected vote actions."""
     t = Tables(spark, tables_dir)

@@ -84,6 +84,13 @@ def committed_tables_dir(spark: SparkSession, run_dir: str) -> str:
     return f"{run_dir}/attempt-{_latest_commit(spark, run_dir)['attempt']}/tables"
 
 
+def read_all_committed(spark: SparkSession, run_dir: str, name: str) -> DataFrame | None:
+    """Table ``name`` of all change sets in ``run_dir`` together, for runs that commit one part after the other."""
+    last = {c["number"]: c["attempt"] for c in sorted(_commits(spark, run_dir), key=lambda c: c["attempt"]) if name in c["tables"]}
+    paths = [table_path(f"{run_dir}/attempt-{attempt}/tables", name) for attempt in last.values()]
+    return spark.read.parquet(*paths) if paths else None
+
+
 def read_committed(spark: SparkSession, run_dir: str, name: str) -> DataFrame:
     """Read table ``name`` of the committed change set in ``run_dir``."""
     latest = _latest_commit(spark, run_dir)
