@@ -175,7 +175,7 @@ def without_repeated_lines(documents: DataFrame, min_words: int = 50, removed: s
 
     def with_first(found: DataFrame, content: str) -> DataFrame:
         first = found.groupBy(content).agg(F.min(place).alias("a"), F.count("*").alias("n")).filter("n > 1").drop("n")
-        return found.join(first, content, "left")
+        return found.join(stored(first), content, "left")  # stored, so that Spark can split the passage that most texts share
 
     def is_copy(distance: int):
         elsewhere = ~(F.col("_id").eqNullSafe(F.col("a._id")) & (F.col("_text") == F.col("a._text")))
@@ -186,7 +186,7 @@ def without_repeated_lines(documents: DataFrame, min_words: int = 50, removed: s
         return rows.join(own, F.col("_id").eqNullSafe(F.col("_i")) & (F.col("_text") == F.col("_t")), how)
 
     prints = stored(rows.select(*key, F.inline(_fingerprint_finder(min_words)("_row.text"))))
-    repeated = prints.groupBy("content").count().filter("count > 1")
+    repeated = stored(prints.groupBy("content").count().filter("count > 1").select("content"))
     marks = stored(with_first(prints.join(repeated, "content", "left_semi").drop("content"), "around")
                    .select(*key, "at", is_copy(before + min_words).alias("copy")))
     own = marks.filter("not copy").groupBy(*key).agg(F.collect_set("at").alias("marks"))
