@@ -8,6 +8,7 @@ line or word.  ``slices`` bounds the memory of the numpy temporaries.
 from __future__ import annotations
 
 import ctypes
+import time
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,8 +43,19 @@ def small_batches(spark: SparkSession, max_bytes: int = 4 << 20) -> None:
 _trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
 
 
-def give_back() -> None:
-    """Return freed memory to the system; a worker that waits for its next task would hold it otherwise."""
+_given_back = 0.0
+
+
+def give_back(at_once: bool = False) -> None:
+    """Return freed memory to the system; a worker that waits for its next task would hold it otherwise.
+
+    Memory that is needed again soon costs time to get back, so this happens
+    once a second at most, unless ``at_once``.
+    """
+    global _given_back
+    if not at_once and time.monotonic() < _given_back + 1:
+        return
+    _given_back = time.monotonic()
     pa.default_memory_pool().release_unused()
     if _trim:
         _trim(0)
