@@ -52,7 +52,7 @@ def mixed_documents(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3),
 
     Adds a struct ``mix``: ``size`` (words), ``source_size``, ``target`` (of
     the source, in words) and ``copies``.  All rows stay; those with 0 copies
-    are not in the mix.
+    are not in the mix.  A column ``mix`` of the input is replaced.
 
     ``trials`` seeds are tried for each source, and the one whose taken words
     come nearest to the target decides, so that sources of a few long
@@ -81,7 +81,8 @@ def mixed_documents(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3),
               .select("source", "source_size", "target", "rate", F.array_min(offs)["trial"].alias("trial")))
     full = _with_targets(documents.select(F.struct("*").alias("row"), "source", size.alias("size"), name.alias("name")),
                          checkpointed(chosen))
-    return full.select("row.*", F.struct("size", F.col("source_size").cast("long").alias("source_size"),
+    kept = [F.col("row")[c].alias(c) for c in documents.columns if c.lower() != "mix"]
+    return full.select(*kept, F.struct("size", F.col("source_size").cast("long").alias("source_size"),
                                          "target", copies(F.col("trial")).alias("copies")).alias("mix"))
 
 
