@@ -2,6 +2,7 @@
 
 import collections
 import gzip
+import hashlib
 import itertools
 import os
 import random
@@ -16,10 +17,13 @@ from pyspark.sql import functions as F
 from voxtally.llm import web_archive
 from voxtally.llm.chat import perspectives
 from voxtally.llm.language_id import identify_languages, train_trigrams
+from voxtally.llm.lexicon import Lexicon
 from voxtally.llm.line_dedup import cut_words, without_repeated_lines
 from voxtally.llm.mixing import mixed_documents
 from voxtally.llm.near_dedup import bag_minhash, near_duplicate_documents
+from voxtally.llm.queries import converted_archives
 from voxtally.llm.simple8b import pack, unpack
+from voxtally.llm.textbytes import run_hashes
 from voxtally.llm.token_files import read_token_files, write_token_files
 from voxtally.llm.vector_dedup import near_duplicate_vectors
 from voxtally.llm.vector_search import top_inner_products
@@ -96,15 +100,33 @@ def test_simple8b_round_trip():
             assert (unpack(words[offsets[i]:offsets[i + 1]]) == part).all()
 
 
+def words_of_one_hash() -> tuple[str, str]:
+    """Two made-up words that sums of powers modulo 2^64 can't tell apart, whatever the odd base."""
+    bits = [n.bit_count() % 2 for n in range(2048)]
+    return "".join("ab"[b] for b in bits), "".join("ba"[b] for b in bits)
+
+
+def test_words_of_one_hash_keep_their_own_ids():
+    one, two = (np.frombuffer(w.encode(), np.uint8) for w in words_of_one_hash())
+    both = np.concatenate([one, two, one])
+    assert len(set(run_hashes(both, np.array([0, 2048]), np.array([2048, 4096])).tolist())) == 1
+    lexicon = Lexicon(lambda words: [list(w[:3]) for w in words], limit=3)
+    for data in (one, both, two, np.zeros(0, np.uint8), np.tile(both, 300)):
+        starts = np.arange(0, len(data), 2048)
+        ids, sizes = lexicon(data, starts, starts + 2048)
+        assert ids.tolist() == data.reshape(-1, 2048)[:, :3].ravel().tolist() and sizes.tolist() == [3] * len(starts)
+
+
 def test_token_files_equal_the_tokenizer(spark):
     from tokenizers import Tokenizer
 
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, start = Tokenizer.from_file(file), 0
     path = tempfile.mkdtemp(prefix="run-tokens-") + "/files"
-    write_token_files(documents(spark, ODD_TEXTS), path, file)
+    texts = [*ODD_TEXTS, " ".join(words_of_one_hash())]
+    write_token_files(documents(spark, texts), path, file)
     got = {r.doc_id: r for r in read_token_files(spark, path).collect()}
-    for i, text in enumerate(ODD_TEXTS):
+    for i, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
         assert (got[i].start, zlib.crc32(got[i].ids)) == (start, zlib.crc32(ids.tobytes()))
         start += len(ids)
@@ -125,6 +147,15 @@ def test_mix_comes_near_its_targets(spark):
         assert max(r.copies for r in v) <= 3
     assert sorted(map(str, rows)) == sorted(map(str, mixed_documents(df).select("source", "kept", "mix.*").collect()))
     assert mixed_documents(df.limit(0)).count() == 0
+    assert mixed_documents(df.withColumn("mix", F.lit("old"))).select("mix.size").count() == len(texts)
+    weights, sizes = dict(zip(["a", "b", "c", None], itertools.cycle((1, 2, 3)))), {k: v[0].source_size for k, v in by.items()}
+    shares = dict.fromkeys(sizes, 0.0)
+    while (rest := sum(sizes.values()) - sum(shares.values())) > 1e-6:  # deal what is left to sources below their limit
+        room = [s for s in sizes if shares[s] < 3 * sizes[s]]
+        step = min([rest / sum(weights[s] for s in room), *((3 * sizes[s] - shares[s]) / weights[s] for s in room)])
+        shares |= {s: shares[s] + step * weights[s] for s in room}
+        shares |= {s: 3.0 * sizes[s] for s in room if 3 * sizes[s] - shares[s] < 1e-6}
+    assert {k: v[0].target for k, v in by.items()} == pytest.approx(shares)
 
 
 def test_repeated_lines_go_and_first_ones_stay(spark):
@@ -212,6 +243,8 @@ def test_pieces_equal_the_library(spark):
     texts = [*ODD_TEXTS, " lead", "two  blanks ", *sentences(12, 5)]
     apart = decode_texts(encode_texts(documents(spark, texts), file), file)
     assert sorted(encode_and_decode(documents(spark, texts), file).collect(), key=str) == sorted(apart.collect(), key=str)
+    alike = " ".join(words_of_one_hash())
+    assert encode_texts(documents(spark, [alike]), file).first().ids == model.encode(alike)
     for r in apart.collect():
         assert r.ids == model.encode(texts[r.doc_id] or "") and r.decoded == (texts[r.doc_id] or "")
 
@@ -262,6 +295,47 @@ def test_arc_becomes_warc_and_is_read_back(spark):
     assert got["dns:b"].date == "2020-01-02T03:04:05Z"
 
 
+def test_damaged_archives_keep_their_other_records(spark):
+    line = lambda uri, body, size=None: b"%s 192.0.2.7 20200102030405 text/html %s\n%s\n" % (uri, size or b"%d" % len(body), body)
+    block = b"1 0 test\n" + web_archive.ARC_FIELDS[b"1"] + b"\n"  # made-up archives, damaged on purpose
+    records = [line(b"filedesc://x.arc", block), line(b"a:1", b"one\n\n2 3 4 5 6\n"), line(b"a:2", b"two\n1 2 3 4 5", b"?"), line(b"a:3", b"three")]
+    whole, noise = b"".join(records), random.Random(3).randbytes(90_000)
+    zipped = [gzip.compress(r) for r in [*records[:2], line(b"a:4", noise), records[3]]]
+    broken = bytearray(zipped[2])
+    broken[45_000:] = b""  # the member stops halfway, and the next one follows
+    files = {"header": whole, "end": whole[:-3], "no block": b"".join(records[1:]), "member": b"".join([*zipped[:2], bytes(broken), zipped[3]]),
+             "cut": b"".join(zipped[:3])[:-20_000], "noise": noise}
+    archives = spark.createDataFrame([(k, bytearray(v)) for k, v in files.items()], "path string, content binary")
+    got = collections.defaultdict(dict)
+    for r in web_archive.read_arc(archives).collect():
+        got[r.archive][r.uri] = bytes(r.content)
+    one, three = {"a:1": b"one\n\n2 3 4 5 6\n"}, {"a:3": b"three"}
+    assert got["header"] == got["no block"] == one | three and got["end"] == one | {"a:3": b"thr"} and "noise" not in got
+    assert got["cut"].keys() == {"a:1", "a:4"} and noise.startswith(got["cut"]["a:4"]) and len(got["cut"]["a:4"]) > 50_000
+    assert got["member"]["a:1"] == one["a:1"] and got["member"]["a:3"] == b"three"
+    lost = {r.archive: (r.position, r.skipped) for r in web_archive.damaged_parts(archives).collect() if r.archive in ("header", "noise")}
+    assert lost == {"header": (len(records[0] + records[1]), len(records[2])), "noise": (0, len(noise))}
+    warc = b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: %s\r\n\r\n%s\r\n\r\n"
+    assert [r[-1] for r in web_archive.warc_records(warc % (b"3", b"abc") + warc % (b"x", b"lost") + warc % (b"9", b"WARC/1.0\n") + warc % (b"99", b"cut"))
+            ] == [b"abc", b"WARC/1.0\n", b"cut\r\n\r\n"]
+
+
+def test_converted_pages_equal_brute_force(spark):
+    head, block = "HTTP/1.1 200 OK\r\nX-Page-Id: {}\r\n\r\n", b"1 0 test\n" + web_archive.ARC_FIELDS[b"1"] + b"\n"
+    pages = {i: t for i, t in enumerate(["", "small", "small", "x" * 999, "x" * 999, "é" * 500, "é" * 500, "é" * 500, "y" * 1000, "z" * 5000])}
+    line = lambda uri, body: b"%s 192.0.2.7 20200102030405 text/html %d\n%s\n" % (uri, len(body), body)  # made-up captures of one address
+    archives = spark.createDataFrame(
+        [(str(i), bytearray(line(b"filedesc://x", block) + line(b"a:b", (head.format(i) + t).encode()))) for i, t in [*pages.items(), (9, pages[9])]],
+        "path string, content binary")
+    last = {t: i for i, t in pages.items()}
+    want = []
+    for i, t in [*pages.items(), (9, pages[9])]:
+        again = len(t.encode()) >= 1000 and last[t] != i
+        want.append((i, len(t.encode()), hashlib.sha1(t.encode()).hexdigest(), "revisit" if again else "response", last[t] if again else None))
+    assert sorted(map(tuple, converted_archives(spark, archives).collect())) == sorted(want)
+    assert converted_archives(spark, archives.limit(0)).count() == 0
+
+
 def test_every_speaker_has_a_view(spark):
     rows = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi <|end|> all"), (1, 2, "bob", None), (1, 3, "ann", "Bye"), (2, 0, "system", "alone"),
             (3, None, None, "lost")]  # made-up dialogue

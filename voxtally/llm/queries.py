@@ -20,7 +20,7 @@ from voxtally.llm.vector_search import top_inner_products
 from voxtally.llm.web_archive import http_parts, read_arc, read_warc, to_warc, write_warc
 from voxtally.llm.whitening import whitened_vectors
 from voxtally.llm.word_pieces import encode_and_decode
-from voxtally.session import run_folder
+from voxtally.session import bounded_broadcast, checkpointed, run_folder
 from voxtally.sources.tables import table_path
 
 
@@ -96,13 +96,18 @@ def converted_archives(spark: SparkSession, archives: DataFrame, out_dir: str |
     path = out_dir or run_folder(spark, "converted_archives")
     write_warc(to_warc(read_arc(archives), page(http_parts()[0])), path)
     headers, payload = http_parts()
-    written = read_warc(spark, path).select(
-        page(headers).alias("page_id"), "id", "refers_to", "type", "digest", F.length(payload).cast("long").alias("bytes"))
-    stored = written.filter("type != 'revisit'").select(
-        F.col("id").alias("refers_to"), F.col("page_id").alias("stored_page"), F.col("bytes").alias("stored_bytes"))
-    return written.join(stored, "refers_to", "left").select(
-        "page_id", F.coalesce("stored_bytes", "bytes").alias("payload_bytes"), F.col("digest").alias("payload_digest"),
-        F.col("type").alias("record_type"), F.col("stored_page").alias("refers_to"))
+    written = checkpointed(read_warc(spark, path).select(
+        page(headers).alias("page_id"), "id", "refers_to", "type", "digest", F.length(payload).cast("long").alias("bytes")))
+    found = lambda rows, size, holder: rows.select(
+        "page_id", F.col(size).alias("payload_bytes"), F.col("digest").alias("payload_digest"),
+        F.col("type").alias("record_type"), holder.alias("refers_to"))
+    revisits, stored = written.filter("type = 'revisit'"), written.filter("type != 'revisit'")
+    # Only records that others name are joined; equal captures share an id.
+    named = checkpointed(stored.join(revisits.select(F.col("refers_to").alias("id")).distinct(), "id", "left_semi").groupBy("id")
+                         .agg(F.max("page_id").alias("stored_page"), F.max("bytes").alias("stored_bytes"))
+                         .withColumnRenamed("id", "refers_to"))
+    return found(stored, "bytes", F.lit(None).cast("long")).unionByName(
+        found(revisits.join(bounded_broadcast(named), "refers_to", "left"), "stored_bytes", F.col("stored_page")))
 
 
 def conversation_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:

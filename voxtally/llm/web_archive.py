@@ -7,7 +7,8 @@ ten in version 2.  Every header line ends with the length of what follows.
 
 from __future__ import annotations
 
-import gzip
+import re
+import zlib
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -19,61 +20,163 @@ from voxtally.session import bounded_broadcast, checkpointed
 #: Header fields by version, for archives whose version block doesn't list them.
 ARC_FIELDS = {b"1": b"URL IP-address Archive-date Content-type Archive-length",
               b"2": b"URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length"}
-_ARC = "archive string, position long, uri string, ip string, date string, mime string, content binary"
+_ARC = "archive string, position long, uri string, ip string, date string, mime string, skipped long, content binary"
 _WARC = "type string, id string, uri string, date string, refers_to string, digest string, content binary"
 _BREAK = "\r\n"
+_GZIP = b"\x1f\x8b\x08"
 
 
-def _unzipped(content: bytes) -> bytes:
-    return gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content
+def _unzipped(content: bytes, piece_bytes: int = 1 << 16) -> Iterator[bytes | None]:
+    """The file in pieces, unzipped if it is gzipped; ``None`` stands where data are damaged or missing.
+
+    After a damaged gzip member it goes on with the next one that can be read.
+    """
+    at, zipped = 0, content.startswith(_GZIP)
+    while not zipped and at < len(content):
+        yield content[at:at + piece_bytes]
+        at += piece_bytes
+    while zipped and at >= 0:
+        begin, member = at, zlib.decompressobj(31)
+        try:
+            while not member.eof and at < len(content):
+                piece = content[at:at + piece_bytes]
+                at += len(piece)
+                yield member.decompress(piece)
+        except zlib.error:
+            pass
+        at -= len(member.unused_data)
+        if not member.eof:
+            at = begin + 1
+            yield None
+            yield b""
+        at = content.find(_GZIP, at)
+
+
+class _Source:
+    """A file that is read from front to back, holding little more than one record of it.
+
+    A damaged place ends one stretch and begins the next; no record reaches over it.
+    """
+
+    def __init__(self, content: bytes):
+        self.pieces, self.data, self.at, self.ended = _unzipped(content), bytearray(), 0, False
+
+    def _read(self) -> bool:
+        if not self.ended:
+            piece = next(self.pieces, None)
+            self.ended = piece is None
+            self.data += piece or b""
+        return not self.ended
+
+    def more(self) -> bool:
+        """Whether anything is left, in this stretch or in a later one."""
+        while not self.data:
+            if not self._read():
+                self.ended = False
+                if not self._read():  # nothing begins after this end
+                    return False
+        return True
+
+    def take(self, size: int) -> bytes:
+        """The next ``size`` bytes, or what is left of the stretch."""
+        while len(self.data) < size and self._read():
+            pass
+        taken = bytes(self.data[:size])
+        del self.data[:size]
+        self.at += len(taken)
+        return taken
+
+    def through(self, mark: bytes) -> bytes:
+        """Everything up to the next ``mark`` and the mark itself, or what is left of the stretch."""
+        seen = 0
+        while (found := self.data.find(mark, seen)) < 0:
+            seen = max(0, len(self.data) - len(mark) + 1)
+            if not self._read():
+                return self.take(len(self.data))
+        return self.take(found + len(mark))
+
+
+def _arc_header(line: bytes, layouts: list[list[bytes]], dated: bool) -> dict[bytes, bytes] | None:
+    """The fields of a header line, or None if it isn't one; with ``dated`` it must also name a time."""
+    for names in layouts:
+        values = line.rsplit(b" ", len(names) - 1)  # an address may hold blanks itself
+        fields = dict(zip(names, values))
+        if len(values) == len(names) and values[-1].isdigit() and (
+                not dated or re.fullmatch(rb"\d{8,14}", fields.get(b"archive-date", b""))):
+            return fields
+    return None
 
 
 def arc_records(content: bytes) -> Iterator[tuple]:
-    """(position, uri, ip, date, mime, content) of each record after the version block.
+    """(position, uri, ip, date, mime, skipped, content) of each record after the version block.
 
-    A record that is cut off at the end of the file gives what is there.  A
-    header line without a valid length ends the archive, as nothing after it
-    can be found.
+    A record that is cut off gives what is there.  After a line that should be
+    a header and isn't, reading goes on at the next line that is one and names
+    a time.  What lies between comes as a row of its own, without content,
+    with the number of bytes ``skipped``; records have 0 there.
     """
-    content, at, fields = _unzipped(content), 0, None
-    while at < len(content):
-        end = content.find(b"\n", at)
-        end = len(content) if end < 0 else end
-        line = content[at:end].strip()
-        if not line:  # records are parted by a line break
-            at = end + 1
+    source, skipped, known = _Source(content), 0, [ARC_FIELDS[v].lower().split() for v in (b"2", b"1")]
+    layouts = known
+    while source.more():
+        at, line = source.at, source.through(b"\n")
+        if not line.strip():  # records are parted by a line break
+            skipped += len(line) if skipped else 0
             continue
-        names = fields or ARC_FIELDS[b"1"].split()
-        values = line.rsplit(b" ", len(names) - 1)  # an address may hold blanks itself
-        if not values[-1].isdigit():
-            return
-        length = int(values[-1])
-        body = content[end + 1:end + 1 + length]
-        if fields is None:
+        header = _arc_header(line.strip(), layouts, dated=bool(skipped) or layouts is known)
+        if header is None:
+            skipped += len(line)
+            continue
+        if skipped:
+            yield at - skipped, None, None, None, None, skipped, None
+            skipped = 0
+        body = source.take(int(header[layouts[0][-1]]))
+        if header[b"url"].startswith(b"filedesc:"):
             block = body.split(b"\n")
-            listed = block[1].strip() if len(block) > 1 else b""
-            fields = (listed or ARC_FIELDS.get(block[0].split(b" ")[0], ARC_FIELDS[b"1"])).split()
+            listed = block[1].lower().split() if len(block) > 1 else []
+            if b"url" not in listed:
+                listed = ARC_FIELDS.get(block[0].split(b" ")[0], ARC_FIELDS[b"1"]).lower().split()
+            layouts = [listed]
         else:
-            record = dict(zip([n.lower() for n in names], values))
-            text = [record.get(k, b"").decode("utf-8", "replace") for k in (b"url", b"ip-address", b"archive-date", b"content-type")]
-            yield (at, *text, body)
-        at = end + 1 + length
+            text = [header.get(k, b"").decode("utf-8", "replace") for k in (b"url", b"ip-address", b"archive-date", b"content-type")]
+            yield at, *text, 0, body
+    if skipped:
+        yield source.at - skipped, None, None, None, None, skipped, None
 
 
-def read_arc(archives: DataFrame) -> DataFrame:
-    """The records of ARC files given as ``path`` and ``content``, as Spark's ``binaryFile`` source reads them.
+def _frames(rows: Iterable[tuple], schema: str, max_bytes: int = 4 << 20) -> Iterator[pd.DataFrame]:
+    """The rows, whose last column is their content, in tables of about ``max_bytes``."""
+    columns, held, size = [f.split()[0] for f in schema.split(", ")], [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row[-1] or b"") + 200
+        if size > max_bytes:
+            yield pd.DataFrame(held, columns=columns)
+            held, size = [], 0
+    yield pd.DataFrame(held, columns=columns)
 
-    Files may be gzipped.  Null and empty files have no records.
-    """
+
+def _arc_rows(archives: DataFrame) -> DataFrame:
     def parsed(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = [f.split()[0] for f in _ARC.split(", ")]
         for batch in batches:
-            rows = [(path, *r) for path, content in zip(batch["path"], batch["content"]) if content
-                    for r in arc_records(bytes(content))]
-            yield pd.DataFrame(rows, columns=columns)
+            yield from _frames(((path, *r) for path, content in zip(batch["path"], batch["content"]) if content
+                                for r in arc_records(bytes(content))), _ARC)
     return archives.select("path", "content").mapInPandas(parsed, _ARC)
 
 
+def read_arc(archives: DataFrame) -> DataFrame:
+    """The records of ARC files given as ``path`` and ``content``, as Spark's ``binaryFile`` source reads them.
+
+    Files may be gzipped.  Null and empty files have no records.  Of damaged
+    files all records come that can be found; ``damaged_parts`` lists the rest.
+    """
+    return _arc_rows(archives).filter("skipped = 0").drop("skipped")
+
+
+def damaged_parts(archives: DataFrame) -> DataFrame:
+    """(archive, position, skipped): the stretches of unzipped ARC files in which no record was found, in bytes."""
+    return _arc_rows(archives).filter("skipped > 0").select("archive", "position", "skipped")
+
+
 def http_parts(content: str = "content") -> tuple[Column, Column]:
     """(headers, payload) of a record's content; all of it is payload if it has no HTTP headers."""
     raw = F.col(content)
@@ -113,7 +216,7 @@ def to_warc(records: DataFrame, newest: Column, revisit_bytes: int = 1000) -> Da
                     F.when(repeats, F.col("headers").cast("binary")).otherwise(F.col("content")).alias("content")))
 
 
-def write_warc(records: DataFrame, path: str) -> None:
+def write_warc(records: DataFrame, path: str, records_per_file: int = 5_000) -> None:
     """Write WARC records (``type``, ``id``, ``uri``, ``date``, ``refers_to``, ``digest``, ``content``) to a new folder.
 
     A record ends with two line breaks, so Spark's text writer writes the
@@ -130,34 +233,31 @@ def write_warc(records: DataFrame, path: str) -> None:
         F.when(F.col("type") != "resource", F.lit("Content-Type: application/http; msgtype=response" + _BREAK)).otherwise(F.lit("")),
         line("Content-Length", F.length("content").cast("string")), F.lit(_BREAK))
     (records.select(F.concat(head.cast("binary"), F.col("content")).cast("string").alias("value"))
-     .write.option("lineSep", _BREAK * 2).option("compression", "gzip").option("maxRecordsPerFile", 20_000).text(path))
+     .write.option("lineSep", _BREAK * 2).option("compression", "gzip").option("maxRecordsPerFile", records_per_file).text(path))
 
 
 def warc_records(content: bytes) -> Iterator[tuple]:
-    """(type, id, uri, date, refers_to, digest, content) of each record of a WARC file."""
-    content, at = _unzipped(content), 0
-    while (at := content.find(b"WARC/", at)) >= 0:
-        end = content.index(b"\r\n\r\n", at)
-        lines = content[at:end].decode("utf-8", "replace").split(_BREAK)[1:]
+    """(type, id, uri, date, refers_to, digest, content) of each record of a WARC file.
+
+    A record that is cut off gives what is there; one without a valid length is passed over.
+    """
+    source = _Source(content)
+    while source.more():
+        head = b"\n" + source.through(b"\r\n\r\n")
+        begin = head.rfind(b"\nWARC/")
+        lines = head[begin:].decode("utf-8", "replace").split(_BREAK)[1:]
         fields = {k.lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
-        start, length = end + 4, int(fields["content-length"])
+        if begin < 0 or not re.fullmatch("[0-9]+", fields.get("content-length", "")):
+            continue
         yield (fields.get("warc-type"), fields.get("warc-record-id", "").strip("<>"), fields.get("warc-target-uri"),
                fields.get("warc-date"), fields["warc-refers-to"].strip("<>") if "warc-refers-to" in fields else None,
-               fields.get("warc-payload-digest", "").removeprefix("sha1:"), content[start:start + length])
-        at = start + length
+               fields.get("warc-payload-digest", "").removeprefix("sha1:"), source.take(int(fields["content-length"])))
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The records of all WARC files in ``path``, gzipped or not."""
     def parsed(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = [f.split()[0] for f in _WARC.split(", ")]
         for batch in batches:
             for content in batch["content"]:
-                rows: list[tuple] = []
-                for record in warc_records(bytes(content)):
-                    rows.append(record)
-                    if len(rows) == 1000:
-                        yield pd.DataFrame(rows, columns=columns)
-                        rows = []
-                yield pd.DataFrame(rows, columns=columns)
+                yield from _frames(warc_records(bytes(content)), _WARC)
     return spark.read.format("binaryFile").load(path).select("content").mapInPandas(parsed, _WARC)
