@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voxtally.session import run_folder
 from voxtally.streaming.differences import EventTable
+from voxtally.streaming.verdicts import VerdictStream
 from voxtally.streaming.votes import VoteStream
 
 
@@ -54,3 +55,11 @@ def stream_vote_events(spark: SparkSession, tables_dir: str, out_dir: str | None
     VoteStream(spark, tables_dir, tables_dir, out_dir, max_files_per_trigger=max_files_per_trigger,
                consumers=[table]).run_available()
     return table.read()
+
+
+def stream_vote_verdicts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every streamed vote action accepted or rejected by its poll as it stood then, with the polls' edits streaming in too."""
+    stream = VerdictStream(spark, tables_dir, tables_dir, out_dir or run_folder(spark, "stream_vote_verdicts"), max_files_per_trigger)
+    stream.run_available()
+    return stream.verdicts()
