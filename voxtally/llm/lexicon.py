@@ -38,7 +38,7 @@ class Lexicon:
         self._clear()
 
     def _clear(self) -> None:
-        self.hashes = np.zeros(0, np.uint64)
+        self.hashes, self.rows = np.zeros(0, np.uint64), np.zeros(0, np.int32)  # in order of hash; all else in order of arrival
         self.starts, self.sizes, self.ids = np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.int32)
         self.word_starts, self.lengths, self.letters = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint8)
 
@@ -51,11 +51,12 @@ class Lexicon:
         encoded = self.encode(words)
         sizes, lengths = np.fromiter(map(len, encoded), np.int32, len(encoded)), ends - starts
         place = np.searchsorted(self.hashes, hashes)
-        self.starts = np.insert(self.starts, place, len(self.ids) + np.cumsum(sizes) - sizes)
-        self.sizes = np.insert(self.sizes, place, sizes)
-        self.word_starts = np.insert(self.word_starts, place, len(self.letters) + np.cumsum(lengths) - lengths)
-        self.lengths = np.insert(self.lengths, place, lengths)
+        self.rows = np.insert(self.rows, place, len(self.rows) + np.arange(len(hashes)))
         self.hashes = np.insert(self.hashes, place, hashes)
+        self.starts = np.concatenate([self.starts, (len(self.ids) + np.cumsum(sizes) - sizes).astype(np.int32)])
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.word_starts = np.concatenate([self.word_starts, len(self.letters) + np.cumsum(lengths) - lengths])
+        self.lengths = np.concatenate([self.lengths, lengths])
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.int32, int(sizes.sum()))])
         self.letters = np.concatenate([self.letters, np.frombuffer(b"".join(words), np.uint8)])
 
@@ -81,7 +82,7 @@ class Lexicon:
             new[:] = True
         if new.any():
             self._add(hashes[new], data, starts[first[new]], ends[first[new]])
-        at = np.searchsorted(self.hashes, hashes)[which]
+        at = self.rows[np.searchsorted(self.hashes, hashes)][which]
         places, sizes, ids = self.starts[at], self.sizes[at], self.ids
         others = self._others(at, data, starts, ends)
         if len(others):
