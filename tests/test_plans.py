@@ -7,7 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from table_checks import data_dir
-from voxtally.operators import documents, listing, votelog
+from voxtally.operators import community, documents, listing, votelog
 from voxtally.operators.polls import enabled_polls
 from voxtally.plans import access, tallies
 from voxtally.plans import votelog as votelog_jobs
@@ -74,3 +74,11 @@ def test_vote_log_is_shuffled_four_times_at_most(spark):
     shuffles = p[:p.index("FileScan")].count("Exchange hashpartitioning")
     assert "action_utc" in p[p.index("FileScan"):].splitlines()[0]
     assert 1 <= shuffles <= 4, p
+
+
+def test_pairs_of_polls_are_shuffled_by_number_and_once(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    p = plan(community.related_polls(t.polls, t.poll_votes, t.permission_grants, 10))
+    pairs = [e for e in re.findall(r"Exchange hashpartitioning\(([^)]*)\)", p) if "other_" in e or "related_" in e]
+    assert pairs and not any("poll_id" in e for e in pairs)
+    assert re.search(r"\(poll#\d+L? < other_poll#\d+L?\)", p)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxtally.operators.access import public_groups
+from voxtally.operators.numbering import numbered
 from voxtally.operators.tally import count_votes
 from voxtally.session import checkpointed
 
@@ -127,18 +128,23 @@ def related_polls(polls: DataFrame, votes: DataFrame, grants: DataFrame, size: i
 
     Similarity is the number of common voters over that of all voters of the
     two.  Only polls of groups that everybody may read are suggested.  Votes
-    meet by user, and common voters are summed before the shuffle by poll.
+    meet by user.  There are many more pairs than votes, so polls are numbered
+    in order of their ids, and each pair is counted once for both directions.
     """
-    enabled = polls.filter("is_enabled").select("poll_id", "group_id")
-    voters = votes.select("poll_id", "user_id").distinct()
-    sizes = voters.groupBy("poll_id").agg(F.count("*").alias("voters"))
-    known = voters.join(enabled.join(sizes, "poll_id"), "poll_id")
-    others = known.join(public_groups(grants), "group_id", "left_semi").select(
-        "user_id", F.col("poll_id").alias("related_poll_id"), F.col("voters").alias("related_voters"))
-    pairs = (known.join(others, "user_id").filter("poll_id != related_poll_id")
-             .groupBy("poll_id", "voters", "related_poll_id", "related_voters").agg(F.count("*").alias("common_voters")))
-    similarity = F.col("common_voters") / (F.col("voters") + F.col("related_voters") - F.col("common_voters"))
-    best = Window.partitionBy("poll_id").orderBy(F.desc("similarity"), F.desc("common_voters"), "related_poll_id")
-    return (pairs.withColumn("similarity", similarity).withColumn("position", F.row_number().over(best))
-            .filter(F.col("position") <= size)
+    public = public_groups(grants).withColumn("_public", F.lit(True))
+    enabled = numbered(polls.filter("is_enabled").select("poll_id", "group_id"), [F.col("poll_id")], out="poll")
+    votable = enabled.join(public, "group_id", "left").select("poll_id", "poll", F.coalesce("_public", F.lit(False)).alias("public"))
+    voters = votes.select("poll_id", "user_id").join(votable, "poll_id").select("poll", "public", "user_id").distinct()
+    known = voters.join(voters.groupBy("poll").agg(F.count("*").alias("voters")), "poll")
+    others = known.select("user_id", *[F.col(c).alias(f"other_{c}") for c in ("poll", "public", "voters")])
+    pairs = (known.join(others, "user_id").filter("poll < other_poll and (public or other_public)")
+             .groupBy("poll", "public", "voters", "other_poll", "other_public", "other_voters").agg(F.count("*").alias("common_voters")))
+    sides = F.array(*[F.struct(F.col(a).alias("poll"), F.col(b).alias("related"), F.col(shown).alias("shown"))
+                      for a, b, shown in (("poll", "other_poll", "other_public"), ("other_poll", "poll", "public"))])
+    similarity = F.col("common_voters") / (F.col("voters") + F.col("other_voters") - F.col("common_voters"))
+    best = Window.partitionBy("poll").orderBy(F.desc("similarity"), F.desc("common_voters"), "related")
+    found = (pairs.select("common_voters", similarity.alias("similarity"), F.inline(sides)).filter("shown").drop("shown")
+             .withColumn("position", F.row_number().over(best)).filter(F.col("position") <= size))
+    names = enabled.select("poll_id", "poll")
+    return (found.join(names, "poll").join(names.select(F.col("poll_id").alias("related_poll_id"), F.col("poll").alias("related")), "related")
             .select("poll_id", "position", "related_poll_id", "common_voters", "similarity"))
