@@ -12,6 +12,7 @@ from voxtally.operators.polls import enabled_polls
 from voxtally.plans import access, tallies
 from voxtally.plans import votelog as votelog_jobs
 from voxtally.sources.tables import Tables
+from voxtally.streaming.differences import feed_differences
 
 
 def plan(df, mode="simple") -> str:
@@ -82,3 +83,9 @@ def test_pairs_of_polls_are_shuffled_by_number_and_once(spark):
     pairs = [e for e in re.findall(r"Exchange hashpartitioning\(([^)]*)\)", p) if "other_" in e or "related_" in e]
     assert pairs and not any("poll_id" in e for e in pairs)
     assert re.search(r"\(poll#\d+L? < other_poll#\d+L?\)", p)
+
+
+def test_micro_batch_is_compared_without_a_shuffle(spark):
+    keys = spark.createDataFrame([], "poll_id string, user_id long, start_answer_id string, batch_time timestamp, history array<struct<"
+                                 "action_id:long, action_utc:timestamp, answer_id:string, action:string, batch_time:timestamp>>")
+    assert "Exchange" not in plan(feed_differences(keys))

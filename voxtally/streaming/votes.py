@@ -34,7 +34,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,7 +43,7 @@ from voxtally.operators import tally
 from voxtally.operators.votelog import validate_actions
 from voxtally.sources.sinks import latest_number, read_committed, write_tables_together
 from voxtally.sources.tables import SCHEMAS, Tables
-from voxtally.streaming.differences import (added_activity, added_counts, feed_differences, latest_rows, vote_events)
+from voxtally.streaming.differences import BatchRows, added_activity, added_counts, feed_differences, vote_events
 
 # Stage 1's output: each landed action with its reject_reason, partitioned by outcome.
 VALIDATED_SCHEMA = T.StructType(
@@ -52,7 +51,7 @@ VALIDATED_SCHEMA = T.StructType(
     + [T.StructField("reject_reason", T.StringType()), T.StructField("outcome", T.StringType())])
 
 FEED_SCHEMA = ("action_id long, poll_id string, user_id long, action_utc timestamp, op string, old_answer_id string, "
-               "new_answer_id string, batch_id long")
+               "new_answer_id string, corrects boolean")
 NO_ACTIVITY = "poll_id string, changes long, last_change_utc timestamp, creates long, last_create_utc timestamp"
 
 
@@ -88,6 +87,7 @@ class VoteStream:
         self.tables = Tables(spark, tables_dir)
         self.source_dir, self.pattern, self.max_files = source_dir, pattern, max_files_per_trigger
         self.out_dir = out_dir.rstrip("/")
+        self.feed = BatchRows(spark, f"{self.out_dir}/feed", FEED_SCHEMA)
 
     def _validated(self) -> DataFrame:
         t = self.tables
@@ -100,8 +100,7 @@ class VoteStream:
     def _fold_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store what this micro-batch changes in the feed and in the tables that follow from it; tell the consumers."""
         differences = feed_differences(batch.persist()).persist()
-        (differences.drop("was").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("append").partitionBy("batch_id").parquet(f"{self.out_dir}/feed"))
+        self.feed.add(differences.withColumn("corrects", F.col("was").isNotNull()).drop("was"), batch_id)
         counts, activity = self._version(batch_id - 1)
         write_tables_together(f"{self.out_dir}/current/{batch_id}", {
             "answer_counts": added_counts(counts, differences),
@@ -170,14 +169,8 @@ class VoteStream:
 
     def changes(self) -> DataFrame:
         """The change feed: the latest row of every accepted action."""
-        try:
-            feed = self.spark.read.schema(FEED_SCHEMA).parquet(f"{self.out_dir}/feed")
-        except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise
-            feed = self.spark.createDataFrame([], FEED_SCHEMA)  # no action has been accepted yet
-        return latest_rows(feed, "action_id").select("action_id", "poll_id", "user_id", "action_utc", "op",
-                                                     "old_answer_id", "new_answer_id")
+        return self.feed.latest("action_id").select("action_id", "poll_id", "user_id", "action_utc", "op",
+                                                    "old_answer_id", "new_answer_id")
 
     def quarantine(self) -> DataFrame:
         """Rejected actions with their reason, one row per action_id (retried copies collapse)."""
