@@ -11,9 +11,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from table_checks import assert_same, data_dir, duck
+from test_plans import plan
 from voxtally.plans import votelog
 from voxtally.streaming import jobs
-from voxtally.streaming.differences import EventTable
+from voxtally.streaming.differences import EVENT_SCHEMA, EventTable
 from voxtally.streaming.votes import VoteStream
 
 SMALL = {"sf0.001", "odd"}
@@ -177,3 +178,14 @@ def test_table_stored_as_folder_and_empty_log(spark):
     actions.limit(0).write.parquet(f"{empty}/vote_actions.parquet")
     assert votelog.ingest_vote_actions(spark, empty).count() == 0
     assert jobs.stream_vote_changes(spark, empty).count() == 0
+
+
+def test_events_are_read_without_shuffling_them_all(spark):
+    """Made-up events: one is corrected by a later batch, which is also repeated."""
+    table = EventTable(spark, tempfile.mkdtemp(prefix="run-events-"))
+    row = lambda action, event, corrects: (action, event, "p", 1, "a", T[0], corrects)
+    table(spark.createDataFrame([row(1, "AfterCreate", False), row(2, "AfterDelete", False)], EVENT_SCHEMA), 0)
+    for _ in range(2):
+        table(spark.createDataFrame([row(1, "AfterUpdate", True), row(3, "AfterCreate", False)], EVENT_SCHEMA), 1)
+    assert "Exchange hashpartitioning(action_id" not in plan(table.read()).split("BroadcastExchange")[0]
+    assert sorted((r.action_id, r.event) for r in table.read().collect()) == [(1, "AfterUpdate"), (2, "AfterDelete"), (3, "AfterCreate")]
