@@ -249,6 +249,24 @@ def test_pieces_equal_the_library(spark):
         assert r.ids == model.encode(texts[r.doc_id] or "") and r.decoded == (texts[r.doc_id] or "")
 
 
+def test_lattices_encode_every_word(spark, monkeypatch):
+    import sentencepiece
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    words = ["".join(w) for w in itertools.product(["an", "er", "in", "on", "re", "te"], repeat=5)]
+    texts, encoded = [" ".join(words[:4000]), " ".join(words[3000:]), "an" * 60], set()
+
+    def recorded(found, pieces):
+        encoded.update(r.word for r in found.select("word").collect())
+        return encode_words(found, pieces)
+
+    monkeypatch.setattr("voxtally.llm.word_pieces.encode_words", recorded)
+    model = sentencepiece.SentencePieceProcessor(model_file=file)
+    got = encode_texts(documents(spark, texts), file, part_bytes=20_000).collect()
+    assert {r.doc_id: r.ids for r in got} == dict(enumerate(map(model.encode, texts)))
+    assert encoded >= {"▁" + w for w in words}
+
+
 def test_languages_on_held_out_texts(spark):
     draw = random.Random(13)
     words = {"en": "the of and with thing water house".split(), "de": "der und nicht wasser häuser zeit für".split()}

@@ -14,21 +14,23 @@ merge that ends it, ``lefts`` does so for its first tokens.
 
 from __future__ import annotations
 
-import uuid
+import zlib
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from voxtally.llm.lexicon import Lexicon
 from voxtally.llm.textbytes import give_back, slices, small_batches, utf8
 
 NEVER = 2**31 - 1
 _BLANK = "▁"
-_SLICE = 1 << 18  # bytes of text that are encoded at a time
+_SLICE = 1 << 19  # bytes of text that are split at a time
+_LONGEST = 64  # letters of a word that gets a row per substring; tasks fold the lattices of longer ones
 
 
 class Piece(NamedTuple):
@@ -115,7 +117,7 @@ def encode_word(word: str, pieces: Pieces, longest: int, borders: dict[int, bool
 
 
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """(word, ids) of a table of distinct words, blanks written as U+2581.
+    """``words`` with the column ``tokens``; its ``word`` is distinct, and blanks are written as U+2581.
 
     Explodes the substrings up to the longest piece, joins them to the piece
     table, groups the matches by word, and folds each lattice.
@@ -126,15 +128,18 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     table = spark.createDataFrame(
         [(name, p.id, p.rank, spine(p.lefts), spine(p.rights)) for name, p in pieces.table.items()],
         "piece string, id int, rank int, lefts array<int>, rights array<int>")
-    n = F.char_length("word")
-    cuts = F.flatten(F.transform(F.sequence(F.lit(1), n), lambda end: F.transform(
-        F.sequence(F.greatest(end - longest, F.lit(0)), end - 1), lambda start: F.struct(
-            end.alias("end"), start.alias("start"), F.col("word").substr(start + 1, end - start).alias("piece")))))
-    edges = (words.filter(n > 0).select("word", F.explode(cuts).alias("cut")).select("word", "cut.*")
+    others = [c for c in words.columns if c != "word"]
+    start, end = F.col("start"), F.col("end")
+    edges = (words.filter(F.char_length("word") > 0)
+             .select("*", F.explode(F.sequence(F.lit(1), F.char_length("word"))).alias("end"))
+             .select("word", "end", *[F.when(end == 1, F.col(c)).alias(c) for c in others],  # once per word is enough
+                     F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1)).alias("start"))
+             .withColumn("piece", F.col("word").substr(start + 1, end - start))
              .join(F.broadcast(table), "piece", "left")  # one row per piece of the model
              .filter("id is not null or end - start = 1"))
-    lattices = edges.groupBy("word").agg(F.sort_array(F.collect_list(
-        F.struct("end", "start", "id", "rank", "lefts", "rights", "piece"))).alias("edges"))
+    lattices = edges.groupBy("word").agg(
+        F.sort_array(F.collect_list(F.struct("end", "start", "id", "rank", "lefts", "rights"))).alias("edges"),
+        *[F.first(c, ignorenulls=True).alias(c) for c in others])
 
     def holds(before, edge):
         at = edge["start"]
@@ -153,95 +158,153 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
             F.get("path", end - 1)["start"].alias("at"),
             F.concat(F.array(F.get("path", end - 1)), s["tokens"]).alias("tokens"))))["tokens"]
     # Exploding a list of one keeps the optimizer from repeating the fold wherever its result is named.
-    return (lattices.select("word", F.explode(F.array(path)).alias("path"))
-            .select("word", F.transform(tokens, lambda t: F.struct(t["id"].alias("id"), t["piece"].alias("piece"))).alias("tokens")))
+    return (lattices.select("word", *others, F.explode(F.array(path)).alias("path"))
+            .select("word", *others, F.transform(tokens, lambda t: F.struct(
+                t["id"].alias("id"), F.col("word").substr(t["start"] + 1, t["end"] - t["start"]).alias("piece"))).alias("tokens")))
 
 
-def _frequent(documents: DataFrame, pieces: Pieces, texts: int, words: int) -> dict[str, list[int]]:
-    """Ids of the most frequent words of some texts: at most ``words``."""
-    split = F.explode(F.split(F.regexp_replace(F.concat(F.lit(" "), "text"), " ", _BLANK), f"(?<=[^{_BLANK}])(?={_BLANK})"))
-    counted = (documents.select("text").limit(texts).repartition(documents.sparkSession.sparkContext.defaultParallelism)
-               .select(split.alias("word")).filter(F.char_length("word") <= 40).groupBy("word").count()
-               .orderBy(F.desc("count"), "word").limit(words).select("word"))
-    return {word: [i for t in tokens for i in ([t["id"]] if t["id"] is not None
-                                               else [pieces.byte_ids[b] for b in t["piece"].encode()])]
-            for word, tokens in encode_words(counted, pieces).toLocalIterator()}
+def _cuts(pieces: Pieces) -> np.ndarray:
+    """Whether a text may be cut between two bytes: no piece has both, and the second begins a character."""
+    cuts = np.ones((256, 256), bool)
+    cuts[:, 0x80:0xC0] = False
+    for name in pieces.table:
+        letters = [c.encode() for c in name.replace(_BLANK, " ")]
+        for a, b in zip(letters, letters[1:]):
+            cuts[a[-1], b[0]] = False
+    return cuts.ravel()
 
 
-_lexicons: dict[str, Lexicon] = {}
-
-
-def _lexicon(shared) -> Lexicon:
-    """The worker's lexicon for one broadcast value, kept from task to task."""
-    if shared.value[2] not in _lexicons:
-        pieces, frequent, name = shared.value
-        longest, borders = max(map(len, pieces.table)), {}
-
-        def encode(words: list[bytes]) -> list[list[int]]:
-            if len(borders) > 200_000:
-                borders.clear()
-            texts = [w.decode().replace(" ", _BLANK) for w in words]
-            return [frequent.get(t) or encode_word(t, pieces, longest, borders) for t in texts]
-        _lexicons.clear()
-        _lexicons[name] = Lexicon(encode, 1_000_000)
-    return _lexicons[shared.value[2]]
-
-
-def _encoded(texts: pa.Array, lexicon: Lexicon) -> pa.Array:
-    data, offsets = utf8(texts)
+def _split(texts: pa.Array, cuts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """(words of all texts, where each text begins among them): no piece reaches from one word into the next."""
+    data, offsets = utf8(pc.replace_substring(texts, _BLANK, " "))
     filled = offsets[:-1] < offsets[1:]
     data = np.insert(data, offsets[:-1][filled], 32)  # every text that isn't empty starts with a blank
     offsets = offsets + np.concatenate([[0], np.cumsum(filled)])
-    blank = np.append(data == 32, True)
-    starts = np.flatnonzero(blank[:-1] & ~np.concatenate([[False], blank[:-1]])[:len(data)]
-                            | np.isin(np.arange(len(data)), offsets))
-    ids, sizes = lexicon(data, starts, np.append(starts[1:], len(data)))
-    bounds = np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(starts, offsets)]
-    return pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(ids.astype(np.int32)))
-
-
-def _decoder(decoded: list[bytes]) -> Callable[[pa.Array], pa.Array]:
+    begins = np.zeros(len(data) + 1, bool)
+    begins[1:-1] = cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    begins[offsets] = True
+    starts = np.flatnonzero(begins)
+    words = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, [None, pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(data)])
+    return words, np.searchsorted(starts, offsets)
+
+
+def _dealt(documents: DataFrame, parts: int) -> DataFrame:
+    """(part, rows): the documents as compressed blocks of rows, each part in one partition."""
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = 0
+            for texts in slices(batch.column("text"), 1 << 20):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as out:
+                    out.write_batch(batch.slice(start, len(texts)))
+                start += len(texts)
+                rows = sink.getvalue().to_pybytes()
+                yield pa.RecordBatch.from_pydict({"part": pa.array([zlib.crc32(rows) % parts], pa.int32()), "rows": pa.array([rows], pa.binary())})
+        give_back(at_once=True)
+    return documents.mapInArrow(packed, "part int, rows binary").repartition(parts, "part")
+
+
+def _distinct_words(dealt: DataFrame, cuts: np.ndarray) -> DataFrame:
+    """(part, word) of the texts in each part, without words longer than ``_LONGEST``."""
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[int, pa.Array] = {}
+        for batch in batches:
+            for part, rows in zip(batch.column("part").to_pylist(), batch.column("rows")):
+                texts = pa.ipc.open_stream(rows.as_buffer()).read_all()["text"].combine_chunks()
+                for some in slices(texts, _SLICE):
+                    words = _split(some, cuts)[0].unique()
+                    words = words.filter(pc.less_equal(pc.utf8_length(words), _LONGEST))
+                    if part in seen:
+                        words = words.filter(pc.invert(pc.is_in(words, seen[part])))
+                    seen[part] = pa.concat_arrays([seen[part], words]) if part in seen else words
+                    yield pa.RecordBatch.from_pydict({"part": pa.array([part] * len(words), pa.int32()), "word": words.cast(pa.string())})
+        seen.clear()
+        give_back(at_once=True)
+    return dealt.mapInArrow(found, "part int, word string")
+
+
+def _speller(decoded: list[bytes]) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """Finds the bytes that lists of ids stand for, and where those of each list begin."""
     names = [*decoded, b""]
     sizes, flat = np.array([len(n) for n in names]), np.frombuffer(b"".join(names), np.uint8)
     begins = np.cumsum(sizes) - sizes
 
-    def decode(lists: pa.Array) -> pa.Array:
+    def spell(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         counts = np.nan_to_num(lists.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
         own = lists.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
         own = np.where((own < 0) | (own >= len(names)), len(names) - 1, own)
         n = sizes[own]
         ends = np.cumsum(n)
-        raw = flat[np.repeat(begins[own] - ends + n, n) + np.arange(int(n.sum()))].tobytes()
-        bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
+        letters = flat[np.repeat(begins[own] - ends + n, n) + np.arange(int(n.sum()))]
+        return letters, np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
+    return spell
+
+
+def _decoder(decoded: list[bytes]) -> Callable[[pa.Array], pa.Array]:
+    spell = _speller(decoded)
+
+    def decode(lists: pa.Array) -> pa.Array:
+        letters, bounds = spell(lists)
+        raw = letters.tobytes()
         return pa.array([raw[s:e].removeprefix(b" ").decode("utf-8", "replace") for s, e in zip(bounds, bounds[1:])], pa.string())
     return decode
 
 
-def _shared(documents: DataFrame, model_file: str, warm_texts: int, warm_words: int):
-    small_batches(documents.sparkSession)
-    pieces = load_pieces(model_file)
-    return documents.sparkSession.sparkContext.broadcast(
-        (pieces, _frequent(documents, pieces, warm_texts, warm_words), uuid.uuid4().hex))
-
+def _joined(documents: DataFrame, model_file: str, ids: str, decoded: str | None, part_bytes: int) -> DataFrame:
+    """``documents`` with their ids and, if named, the texts that these decode to.
 
-def encode_texts(documents: DataFrame, model_file: str, ids: str = "ids", warm_texts: int = 2_000,
-                 warm_words: int = 5_000) -> DataFrame:
+    Documents are dealt to parts of about ``part_bytes`` of text.  Each
+    distinct word is encoded once, for all parts that have it, and goes back
+    to these, so a task holds the words of its own part only.
+    """
+    spark = documents.sparkSession
+    small_batches(spark)
+    pieces = load_pieces(model_file)
+    cuts, longest = _cuts(pieces), max(map(len, pieces.table))
+    shared = spark.sparkContext.broadcast(pieces)
+    parts = (documents.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // part_bytes + 1
+    dealt = _dealt(documents, parts)
+
+    words = (_distinct_words(dealt, cuts).withColumn("word", F.translate("word", " ", _BLANK)).repartition(4 * parts, "word")
+             .groupBy("word").agg(F.collect_list("part").alias("parts")))
+    of_byte = F.array(*map(F.lit, pieces.byte_ids))
+    in_bytes = lambda piece: F.transform(F.sequence(F.lit(1), F.octet_length(piece)), lambda i: F.get(
+        of_byte, F.conv(F.substring(F.hex(piece), 2 * i - 1, F.lit(2)), 16, 10).cast("int")))
+    encoded = encode_words(words, pieces).select(F.explode("parts").alias("part"), F.flatten(F.transform(
+        "tokens", lambda t: F.when(t["id"].isNotNull(), F.array(t["id"])).otherwise(in_bytes(t["piece"])))).alias("ids"))
+
+    def join(blocks: pa.Table, known: pa.Table) -> pa.Table:
+        give_back(at_once=True)  # what the part before this one took
+        docs = pa.concat_tables([pa.ipc.open_stream(rows.as_buffer()).read_all() for rows in blocks["rows"]])
+        lists, decode, made = known["ids"].combine_chunks(), _decoder(shared.value.decoded), []
+        letters, begins = _speller(shared.value.decoded)(lists)  # the words are what their ids stand for
+        names = pa.Array.from_buffers(pa.large_string(), len(lists), [None, pa.py_buffer(begins.astype(np.int64)), pa.py_buffer(letters)])
+        for texts in slices(docs["text"].combine_chunks(), _SLICE * 8):
+            found, bounds = _split(texts, cuts)
+            at, own = pc.index_in(found, names), lists
+            if at.null_count:  # words longer than _LONGEST
+                rest = found.filter(at.is_null()).unique()
+                folded = [encode_word(w.replace(" ", _BLANK), shared.value, longest, {}) for w in rest.to_pylist()]
+                own = pa.concat_arrays([lists, pa.array(folded, lists.type)])
+                at = pc.coalesce(at, pc.add(pc.index_in(found, rest), pa.scalar(len(lists), pa.int32())))
+            taken = own.take(at)
+            each = pa.ListArray.from_arrays(taken.offsets.take(pa.array(bounds)), taken.values)
+            made.append([each, *([decode(each)] if decoded else [])])
+        for name, column in zip([ids, decoded], zip(*made)):
+            docs = docs.append_column(name, pa.chunked_array(list(column)))
+        return docs
+
+    schema = StructType([*documents.schema.fields, StructField(ids, ArrayType(IntegerType())),
+                         *([StructField(decoded, StringType())] if decoded else [])])
+    return dealt.groupBy("part").cogroup(encoded.groupBy("part")).applyInArrow(join, schema)
+
+
+def encode_texts(documents: DataFrame, model_file: str, ids: str = "ids", part_bytes: int = 20 << 20) -> DataFrame:
     """``documents`` with the column ``ids``: the SentencePiece ids of the whole ``text``.
 
-    The most frequent of the words in ``warm_texts`` texts, ``warm_words`` at
-    most, are encoded first, as Spark joins, and sent to all tasks.  The tasks
-    fold the lattices of any other word themselves and keep them, so which
-    words are sent changes no result, only the time.
-
     Null and empty texts have no ids.  A column of the same name is replaced.
     """
-    shared = _shared(documents, model_file, warm_texts, warm_words)
-
-    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for part in slices(texts, _SLICE):
-                yield _encoded(part, _lexicon(shared))
-    return documents.withColumn(ids, F.arrow_udf(encoded, "array<int>")("text"))
+    return _joined(documents.drop(ids), model_file, ids, None, part_bytes)
 
 
 def decode_texts(df: DataFrame, model_file: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
@@ -260,27 +323,6 @@ def decode_texts(df: DataFrame, model_file: str, ids: str = "ids", text: str = "
 
 
 def encode_and_decode(documents: DataFrame, model_file: str, ids: str = "ids", decoded: str = "decoded",
-                      warm_texts: int = 2_000, warm_words: int = 5_000, keep_words: bool = True) -> DataFrame:
-    """``documents`` with the columns of ``encode_texts`` and ``decode_texts``, both made in one pass.
-
-    One Python worker does both for a task and hands its results on in small
-    parts, so its memory is that of one batch of texts.  With ``keep_words``
-    the words it has encoded stay for its next task, which takes less time;
-    without, it is as small as before when the task ends.
-    """
-    shared = _shared(documents, model_file, warm_texts, warm_words)
-
-    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decode = _decoder(shared.value[0].decoded)
-        for texts in batches:
-            for part in slices(texts, _SLICE):
-                lists = _encoded(part, _lexicon(shared))
-                yield pa.StructArray.from_arrays([lists, decode(lists)], ["ids", "decoded"])
-        if not keep_words:
-            _lexicons.clear()
-            give_back(at_once=True)
-
-    found = F.arrow_udf(both, "struct<ids:array<int>,decoded:string>")("text")
-    names = [c for c in documents.columns if c not in (ids, decoded)]
-    return (documents.select(F.struct("*").alias("_row"), found.alias("_found"))
-            .select(*[F.col("_row")[c].alias(c) for c in names], F.col("_found.ids").alias(ids), F.col("_found.decoded").alias(decoded)))
+                      part_bytes: int = 20 << 20) -> DataFrame:
+    """``documents`` with the columns of ``encode_texts`` and ``decode_texts``, both made in one pass."""
+    return _joined(documents.drop(ids, decoded), model_file, ids, decoded, part_bytes)
