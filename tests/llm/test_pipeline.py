@@ -3,12 +3,14 @@
 import os
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
 from voxtally.llm.language_id import identify_languages, train_trigrams
+from voxtally.llm.word_pieces import encode_words
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, extra string"
 WORDS = {"en": "the of and with thing water house seven bridge letter morning under".split(),
@@ -88,3 +90,16 @@ def test_a_hundred_languages_and_a_very_long_text(spark):
 @pytest.mark.parametrize("stage", [s for _, s in pipeline.STAGES])
 def test_empty_tables_stay_empty(spark, stage):
     assert stage(spark, docs(spark, []), "").count() == 0
+
+
+def test_lattices_encode_every_word_of_the_corpus(spark, monkeypatch):
+    words, encoded = ["".join(w) for w in product(["an", "er", "in", "on", "re", "te"], repeat=5)], set()
+
+    def recorded(found, pieces):
+        encoded.update(r.word for r in found.select("word").collect())
+        return encode_words(found, pieces)
+
+    monkeypatch.setattr("voxtally.llm.word_pieces.encode_words", recorded)
+    texts = [" ".join(words[:4000]), " ".join(words[4000:])]
+    assert {r["doc_id"]: r["decoded"] for r in pipeline.encoded(spark, docs(spark, texts), "").collect()} == dict(enumerate(texts))
+    assert encoded >= {"▁" + w for w in words}
