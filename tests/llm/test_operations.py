@@ -267,6 +267,23 @@ def test_lattices_encode_every_word(spark, monkeypatch):
     assert encoded >= {"▁" + w for w in words}
 
 
+def test_lattices_encode_long_words(spark, monkeypatch):
+    import sentencepiece
+
+    file, draw, encoded = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), random.Random(17), set()
+    words = ["".join(draw.choice("aeinrsth") for _ in range(n)) for n in (62, 63, 64, 127, 128, 1500)] + ["an" * 300, "-" * 200]
+
+    def recorded(found, pieces):
+        encoded.update(r.word for r in found.select("word").collect())
+        return encode_words(found, pieces)
+
+    monkeypatch.setattr("voxtally.llm.word_pieces.encode_words", recorded)
+    model = sentencepiece.SentencePieceProcessor(model_file=file)
+    got = encode_texts(documents(spark, words), file).collect()
+    assert {r.doc_id: r.ids for r in got} == dict(enumerate(map(model.encode, words)))
+    assert encoded == {"▁" + w for w in words}
+
+
 def test_languages_on_held_out_texts(spark):
     draw = random.Random(13)
     words = {"en": "the of and with thing water house".split(), "de": "der und nicht wasser häuser zeit für".split()}

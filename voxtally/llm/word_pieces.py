@@ -30,7 +30,7 @@ from voxtally.llm.textbytes import give_back, slices, small_batches, utf8
 NEVER = 2**31 - 1
 _BLANK = "▁"
 _SLICE = 1 << 19  # bytes of text that are split at a time
-_LONGEST = 64  # letters of a word that gets a row per substring; tasks fold the lattices of longer ones
+_BLOCK = 64  # letters of a word that are folded at a time; at least those of the longest piece
 
 
 class Piece(NamedTuple):
@@ -129,34 +129,66 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
         [(name, p.id, p.rank, spine(p.lefts), spine(p.rights)) for name, p in pieces.table.items()],
         "piece string, id int, rank int, lefts array<int>, rights array<int>")
     others = [c for c in words.columns if c != "word"]
-    start, end = F.col("start"), F.col("end")
-    edges = (words.filter(F.char_length("word") > 0)
-             .select("*", F.explode(F.sequence(F.lit(1), F.char_length("word"))).alias("end"))
-             .select("word", "end", *[F.when(end == 1, F.col(c)).alias(c) for c in others],  # once per word is enough
+    start, end, size = F.col("start"), F.col("end"), F.char_length("word")
+    long = size > _BLOCK
+    # The rows of a long word carry its hash and the letters before ``end`` instead of the word.
+    edges = (words.filter(size > 0)
+             .withColumns({"key": F.when(long, F.concat(F.lit("#" * _BLOCK), F.sha2("word", 256))).otherwise(F.col("word")), "long": long})
+             .select("*", F.explode(F.sequence(F.lit(1), size)).alias("end"))
+             .select("key", "end",
+                     F.when(F.col("long"), F.greatest(end - longest, F.lit(0))).otherwise(0).alias("skipped"),
+                     F.when(F.col("long"), F.substring("word", F.greatest(end - longest, F.lit(0)) + 1, F.lit(longest))).otherwise(F.col("word")).alias("letters"),
+                     F.when(F.col("long") & (end == 1), F.col("word")).alias("long_word"),
+                     *[F.when(end == 1, F.col(c)).alias(c) for c in others],  # once per word is enough
                      F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1)).alias("start"))
-             .withColumn("piece", F.col("word").substr(start + 1, end - start))
+             .withColumn("piece", F.col("letters").substr(start - F.col("skipped") + 1, end - start))
              .join(F.broadcast(table), "piece", "left")  # one row per piece of the model
              .filter("id is not null or end - start = 1"))
-    lattices = edges.groupBy("word").agg(
+    lattices = edges.groupBy("key").agg(
         F.sort_array(F.collect_list(F.struct("end", "start", "id", "rank", "lefts", "rights"))).alias("edges"),
-        *[F.first(c, ignorenulls=True).alias(c) for c in others])
+        *[F.first(c, ignorenulls=True).alias(c) for c in ["long_word", *others]])
+    # Where the edges of each end begin in a long word: its steps read only those nearby, so their cost doesn't grow with the word.
+    lattices = lattices.select(F.coalesce("long_word", "key").alias("word"), "edges", *others, F.when(
+        F.col("long_word").isNotNull(), F.filter(F.sequence(F.lit(1), F.size("edges")), lambda i: (i == 1) | (
+            F.get("edges", i - 1)["end"] != F.get("edges", i - 2)["end"]))).alias("begins"))
 
-    def holds(before, edge):
+    def between(low, high):
+        first = F.get("begins", low)
+        return F.slice("edges", first, F.coalesce(F.get("begins", high), F.size("edges") + 1) - first)
+
+    def holds(before, edge, near):
         at = edge["start"]
-        crossing = F.exists("edges", lambda c: (c["start"] < at) & (c["end"] > at) & c["rank"].isNotNull()
+        crossing = F.exists(near, lambda c: (c["start"] < at) & (c["end"] > at) & c["rank"].isNotNull()
                             & (c["rank"] < F.coalesce(F.get(before["rights"], at - c["start"] - 1), F.lit(-1)))
                             & (c["rank"] <= F.coalesce(F.get(edge["lefts"], c["end"] - at - 1), F.lit(-1))))
         return (at == 0) | edge["id"].isNull() | before["id"].isNull() | ~crossing
 
-    path = F.aggregate("edges", F.expr("filter(edges, x -> false)"), lambda ends, edge: F.when(
-        (F.size(ends) == edge["end"] - 1) & holds(F.get(ends, edge["start"] - 1), edge),
-        F.concat(ends, F.array(edge))).otherwise(ends))
+    def fold(some, ends, skipped, near):
+        """``ends``, those of the prefixes longer than ``skipped``, and what the edges in ``some`` add to them."""
+        return F.aggregate(some, ends, lambda ends, edge: F.when(
+            (F.size(ends) == edge["end"] - 1 - skipped) & holds(F.get(ends, edge["start"] - 1 - skipped), edge, near(edge)),
+            F.concat(ends, F.array(edge))).otherwise(ends))
+
+    def next_block(blocks, low):
+        last = F.coalesce(F.get(blocks, F.size(blocks) - 1), none)
+        ends = fold(between(low, low + _BLOCK), last, low - F.size(last), lambda edge: between(edge["start"], edge["end"]))
+        return F.concat(blocks, F.array(F.slice(ends, F.size(last) + 1, F.lit(_BLOCK))))
+
+    none, lows = F.slice("edges", 1, 0), F.sequence(F.lit(0), size - 1, F.lit(_BLOCK))
+    path = F.when(F.col("begins").isNull(), fold("edges", none, F.lit(0), lambda edge: "edges")).otherwise(
+        F.flatten(F.aggregate(lows, F.slice(F.array("edges"), 1, 0), next_block)))
+
     # Back from the end of the word: the token there, then the one that ends where it starts, and so on.
-    tokens = F.aggregate(
-        F.sequence(F.size("path"), F.lit(1), F.lit(-1)), F.struct(F.size("path").alias("at"), F.expr("filter(path, x -> false)").alias("tokens")),
-        lambda s, end: F.when(s["at"] != end, s).otherwise(F.struct(
-            F.get("path", end - 1)["start"].alias("at"),
-            F.concat(F.array(F.get("path", end - 1)), s["tokens"]).alias("tokens"))))["tokens"]
+    def walk(at, high, low):
+        return F.aggregate(F.sequence(high, low + 1, F.lit(-1)), F.struct(at.alias("at"), F.slice("path", 1, 0).alias("tokens")),
+                           lambda s, end: F.when(s["at"] != end, s).otherwise(F.struct(
+                               F.get("path", end - 1)["start"].alias("at"),
+                               F.concat(F.array(F.get("path", end - 1)), s["tokens"]).alias("tokens"))))
+
+    length = F.size("path")
+    tokens = F.when(length <= _BLOCK, walk(length, length, F.lit(0))["tokens"]).otherwise(F.flatten(F.aggregate(
+        F.reverse(lows), F.array(F.struct(length.alias("at"), F.slice("path", 1, 0).alias("tokens"))),
+        lambda blocks, low: F.concat(F.array(walk(F.get(blocks, F.lit(0))["at"], F.least(low + _BLOCK, length), low)), blocks))["tokens"]))
     # Exploding a list of one keeps the optimizer from repeating the fold wherever its result is named.
     return (lattices.select("word", *others, F.explode(F.array(path)).alias("path"))
             .select("word", *others, F.transform(tokens, lambda t: F.struct(
@@ -205,7 +237,7 @@ def _dealt(documents: DataFrame, parts: int) -> DataFrame:
 
 
 def _distinct_words(dealt: DataFrame, cuts: np.ndarray) -> DataFrame:
-    """(part, word) of the texts in each part, without words longer than ``_LONGEST``."""
+    """(part, word) of the texts in each part."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[int, pa.Array] = {}
         for batch in batches:
@@ -213,7 +245,6 @@ def _distinct_words(dealt: DataFrame, cuts: np.ndarray) -> DataFrame:
                 texts = pa.ipc.open_stream(rows.as_buffer()).read_all()["text"].combine_chunks()
                 for some in slices(texts, _SLICE):
                     words = _split(some, cuts)[0].unique()
-                    words = words.filter(pc.less_equal(pc.utf8_length(words), _LONGEST))
                     if part in seen:
                         words = words.filter(pc.invert(pc.is_in(words, seen[part])))
                     seen[part] = pa.concat_arrays([seen[part], words]) if part in seen else words
@@ -260,8 +291,8 @@ def _joined(documents: DataFrame, model_file: str, ids: str, decoded: str | None
     spark = documents.sparkSession
     small_batches(spark)
     pieces = load_pieces(model_file)
-    cuts, longest = _cuts(pieces), max(map(len, pieces.table))
-    shared = spark.sparkContext.broadcast(pieces)
+    cuts = _cuts(pieces)
+    shared = spark.sparkContext.broadcast(pieces.decoded)
     parts = (documents.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // part_bytes + 1
     dealt = _dealt(documents, parts)
 
@@ -276,20 +307,14 @@ def _joined(documents: DataFrame, model_file: str, ids: str, decoded: str | None
     def join(blocks: pa.Table, known: pa.Table) -> pa.Table:
         give_back(at_once=True)  # what the part before this one took
         docs = pa.concat_tables([pa.ipc.open_stream(rows.as_buffer()).read_all() for rows in blocks["rows"]])
-        lists, decode, made = known["ids"].combine_chunks(), _decoder(shared.value.decoded), []
-        letters, begins = _speller(shared.value.decoded)(lists)  # the words are what their ids stand for
+        lists, decode, made = known["ids"].combine_chunks(), _decoder(shared.value), []
+        letters, begins = _speller(shared.value)(lists)  # the words are what their ids stand for
         names = pa.Array.from_buffers(pa.large_string(), len(lists), [None, pa.py_buffer(begins.astype(np.int64)), pa.py_buffer(letters)])
         for texts in slices(docs["text"].combine_chunks(), _SLICE * 8):
             found, bounds = _split(texts, cuts)
-            at, own = pc.index_in(found, names), lists
-            if at.null_count:  # words longer than _LONGEST
-                rest = found.filter(at.is_null()).unique()
-                folded = [encode_word(w.replace(" ", _BLANK), shared.value, longest, {}) for w in rest.to_pylist()]
-                own = pa.concat_arrays([lists, pa.array(folded, lists.type)])
-                at = pc.coalesce(at, pc.add(pc.index_in(found, rest), pa.scalar(len(lists), pa.int32())))
-            taken = own.take(at)
+            taken = lists.take(pc.index_in(found, names))
             each = pa.ListArray.from_arrays(taken.offsets.take(pa.array(bounds)), taken.values)
-            made.append([each, *([decode(each)] if decoded else [])])
+            made.append([each, *([pa.concat_arrays([decode(each.slice(i, 200)) for i in range(0, len(each), 200)])] if decoded else [])])
         for name, column in zip([ids, decoded], zip(*made)):
             docs = docs.append_column(name, pa.chunked_array(list(column)))
         return docs
