@@ -2,11 +2,13 @@
 
 import contextlib
 import io
+import os
 import re
 
 from pyspark.sql import functions as F
 
 from table_checks import data_dir
+from voxtally.llm.word_pieces import encode_texts
 from voxtally.operators import community, documents, listing, votelog
 from voxtally.operators.polls import enabled_polls
 from voxtally.plans import access, tallies
@@ -89,3 +91,9 @@ def test_micro_batch_is_compared_without_a_shuffle(spark):
     keys = spark.createDataFrame([], "poll_id string, user_id long, start_answer_id string, batch_time timestamp, history array<struct<"
                                  "action_id:long, action_utc:timestamp, answer_id:string, action:string, batch_time:timestamp>>")
     assert "Exchange" not in plan(feed_differences(keys))
+
+
+def test_lattices_stay_where_their_words_are(spark):
+    docs = spark.createDataFrame([(1, "two words"), (2, "a" * 100)], "doc_id long, text string")
+    p = plan(encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    assert set(re.findall(r"Exchange hashpartitioning\((\w+)#.*ENSURE_REQUIREMENTS", p)) == {"part"}

@@ -21,7 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
@@ -116,24 +116,32 @@ def encode_word(word: str, pieces: Pieces, longest: int, borders: dict[int, bool
     return [i for ids in reversed(out) for i in ids]
 
 
+def word_key(word: str) -> Column:
+    """What the rows of a lattice carry of their word: the word itself, or a hash of a long one."""
+    return F.when(F.char_length(word) > _BLOCK, F.concat(F.lit("#" * _BLOCK), F.sha2(word, 256))).otherwise(F.col(word))
+
+
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     """``words`` with the column ``tokens``; its ``word`` is distinct, and blanks are written as U+2581.
 
     Explodes the substrings up to the longest piece, joins them to the piece
-    table, groups the matches by word, and folds each lattice.
+    table, groups the matches by word, and folds each lattice.  A lattice is
+    many times the size of its word, so the words are partitioned before, by
+    the column ``key`` (``word_key``), and their lattices are made where they
+    are.  Words without that column get it here.
     """
+    if "key" not in words.columns:
+        words = words.withColumn("key", word_key("word")).repartition("key")
     spark = words.sparkSession
     longest = max(map(len, pieces.table))
     spine = lambda ranks: [ranks.get(n, -1) for n in range(1, max(ranks) + 1)]
     table = spark.createDataFrame(
         [(name, p.id, p.rank, spine(p.lefts), spine(p.rights)) for name, p in pieces.table.items()],
         "piece string, id int, rank int, lefts array<int>, rights array<int>")
-    others = [c for c in words.columns if c != "word"]
+    others = [c for c in words.columns if c not in ("key", "word")]
     start, end, size = F.col("start"), F.col("end"), F.char_length("word")
-    long = size > _BLOCK
-    # The rows of a long word carry its hash and the letters before ``end`` instead of the word.
-    edges = (words.filter(size > 0)
-             .withColumns({"key": F.when(long, F.concat(F.lit("#" * _BLOCK), F.sha2("word", 256))).otherwise(F.col("word")), "long": long})
+    # The rows of a long word carry the letters before ``end`` instead of the word.
+    edges = (words.filter(size > 0).withColumn("long", size > _BLOCK)
              .select("*", F.explode(F.sequence(F.lit(1), size)).alias("end"))
              .select("key", "end",
                      F.when(F.col("long"), F.greatest(end - longest, F.lit(0))).otherwise(0).alias("skipped"),
@@ -296,18 +304,19 @@ def _joined(documents: DataFrame, model_file: str, ids: str, decoded: str | None
     parts = (documents.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // part_bytes + 1
     dealt = _dealt(documents, parts)
 
-    words = (_distinct_words(dealt, cuts).withColumn("word", F.translate("word", " ", _BLANK)).repartition(4 * parts, "word")
-             .groupBy("word").agg(F.collect_list("part").alias("parts")))
+    words = (_distinct_words(dealt, cuts).withColumn("word", F.translate("word", " ", _BLANK)).repartition(4 * parts, word_key("word"))
+             .groupBy(word_key("word").alias("key"), "word").agg(F.collect_list("part").alias("parts")))
     of_byte = F.array(*map(F.lit, pieces.byte_ids))
     in_bytes = lambda piece: F.transform(F.sequence(F.lit(1), F.octet_length(piece)), lambda i: F.get(
         of_byte, F.conv(F.substring(F.hex(piece), 2 * i - 1, F.lit(2)), 16, 10).cast("int")))
     encoded = encode_words(words, pieces).select(F.explode("parts").alias("part"), F.flatten(F.transform(
-        "tokens", lambda t: F.when(t["id"].isNotNull(), F.array(t["id"])).otherwise(in_bytes(t["piece"])))).alias("ids"))
+        "tokens", lambda t: F.when(t["id"].isNotNull(), F.array(t["id"])).otherwise(in_bytes(t["piece"])))).cast(
+            "array<smallint>" if len(pieces.decoded) <= 1 << 15 else "array<int>").alias("ids"))  # every part gets its words' ids: keep them short
 
     def join(blocks: pa.Table, known: pa.Table) -> pa.Table:
         give_back(at_once=True)  # what the part before this one took
         docs = pa.concat_tables([pa.ipc.open_stream(rows.as_buffer()).read_all() for rows in blocks["rows"]])
-        lists, decode, made = known["ids"].combine_chunks(), _decoder(shared.value), []
+        lists, decode, made = known["ids"].combine_chunks().cast(pa.list_(pa.int32())), _decoder(shared.value), []
         letters, begins = _speller(shared.value)(lists)  # the words are what their ids stand for
         names = pa.Array.from_buffers(pa.large_string(), len(lists), [None, pa.py_buffer(begins.astype(np.int64)), pa.py_buffer(letters)])
         for texts in slices(docs["text"].combine_chunks(), _SLICE * 8):
