@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from voxtally.llm import web_archive
+from voxtally.llm import token_files, web_archive
 from voxtally.llm.chat import perspectives
 from voxtally.llm.language_id import identify_languages, train_trigrams
 from voxtally.llm.lexicon import Lexicon
@@ -132,6 +132,14 @@ def test_token_files_equal_the_tokenizer(spark):
         start += len(ids)
 
 
+def test_reading_token_files_frees_the_words_of_encoding():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        token_files._lexicon(f.read())
+    assert token_files._lexicon.cache_info().currsize == 1
+    assert list(token_files._decoded([])) == []
+    assert token_files._lexicon.cache_info().currsize == 0
+
+
 def test_mix_comes_near_its_targets(spark):
     texts = [*sentences(1, 300, 30), None, "", *sentences(2, 20, 400)]
     df = documents(spark, texts, ["b", "a", "b", None, "c", "b"])

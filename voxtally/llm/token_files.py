@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from voxtally.llm.lexicon import Lexicon
 from voxtally.llm.ordered import with_total_before
 from voxtally.llm.simple8b import pack, unpack
-from voxtally.llm.textbytes import slices, utf8
+from voxtally.llm.textbytes import give_back, slices, small_batches, utf8
 from voxtally.session import bounded_broadcast
 
 _BLOCK = ("part int, block int, tokens long, doc_ids array<bigint>, sizes array<int>, offsets array<int>, words binary")
@@ -109,6 +109,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
     ``doc_id`` come first; rows with the same one stand in order of their
     texts.  An empty table gives files without rows.
     """
+    small_batches(documents.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as f:
         vocabulary = documents.sparkSession.sparkContext.broadcast(f.read())  # one vocabulary file
     ordered = (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id")
@@ -117,8 +118,10 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
 
 
 def _decoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    _lexicon.cache_clear()  # a worker that encoded documents before would hold its words while it reads
+    give_back(at_once=True)
     for batch in batches:
-        for row in batch.to_pylist():
+        for row in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
             ids = unpack(np.frombuffer(row["words"], np.uint64)).astype("<u4")
             sizes = np.array(row["sizes"], np.int64)
             ends = np.cumsum(sizes)
@@ -126,6 +129,7 @@ def _decoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [pa.array(row["doc_ids"], pa.int64()), pa.array(row["before"] + ends - sizes, pa.int64()),
                  pa.array([ids[e - n:e].tobytes() for e, n in zip(ends, sizes)], pa.binary())],
                 ["doc_id", "start", "ids"])
+        give_back()
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -133,6 +137,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     ``ids`` is a binary of little-endian unsigned 32-bit integers.
     """
+    small_batches(spark)
     blocks = spark.read.schema(_BLOCK).parquet(path)
     starts = with_total_before(blocks.select("part", "block", "tokens"), [F.col("part"), F.col("block")], "tokens",
                                "before").drop("tokens")
